@@ -70,26 +70,18 @@ def parse_wall_clock(c) -> Column:
 
     Accepted: ``yyyy-MM-dd HH:mm:ss``; ISO ``yyyy-MM-ddTHH:mm:ss`` with an
     optional fraction and offset (the offset is dropped, the wall clock
-    kept); ``dd/MM/yyyy HH:mm``.  Anything else gives null.
+    kept); ``dd/MM/yyyy HH:mm``.  Anything else, or an impossible date,
+    gives null.  The shape is checked by one pattern each, then the text is
+    cast (casting to timestamp_ntz keeps the wall clock and ignores zones).
     """
     s = trim_ws(c)
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: |T)([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
-    space_only = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-    t_form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"
-    dmy = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
-
-    def g(pattern, i):
-        return F.regexp_extract(s, pattern, i).try_cast("int")
-
-    iso_ts = F.try_make_timestamp_ntz(
-        g(iso, 1), g(iso, 2), g(iso, 3), g(iso, 4), g(iso, 5), g(iso, 6).cast("decimal(16,6)")
-    )
-    dmy_ts = F.try_make_timestamp_ntz(
-        g(dmy, 3), g(dmy, 2), g(dmy, 1), g(dmy, 4), g(dmy, 5), F.lit(0).cast("decimal(16,6)")
-    )
+    space_form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    iso_form = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    dmy_form = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
     return (
-        F.when(s.rlike(space_only) | (s.rlike(t_form) & s.rlike(iso)), iso_ts)
-        .when(s.rlike(dmy), dmy_ts)
+        F.when(s.rlike(space_form), s.try_cast("timestamp_ntz"))
+        .when(s.rlike(iso_form), F.regexp_extract(s, iso_form, 1).try_cast("timestamp_ntz"))
+        .when(s.rlike(dmy_form), F.regexp_replace(s, dmy_form, "$3-$2-$1 $4:$5:00").try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -44,7 +44,8 @@ def drop_reexported_rows(raw: DataFrame, columns=None, file_col: str = "source_f
     """
     columns = ORDER_EXPORT_TEXT_COLUMNS if columns is None else columns
     keyed = raw.withColumn("_row", F.struct(*columns))
-    first = keyed.groupBy("_row").agg(F.min(file_col).alias("_first_file")).withColumnRenamed("_row", "_first_row")
+    first = raw.groupBy(*columns).agg(F.min(file_col).alias("_first_file"))
+    first = first.select(F.struct(*columns).alias("_first_row"), "_first_file")
     cond = (F.col("_row") == F.col("_first_row")) & (F.col(file_col) == F.col("_first_file"))
     return keyed.join(first, cond, "left_semi").drop("_row")
 
