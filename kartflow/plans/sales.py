@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from kartflow.operators import orders as O
 from kartflow.operators import sales as S
 from kartflow.sources.tables import read_table
+from kartflow.session import cut_lineage
 from kartflow.sources.sinks import write_table
 
 
-def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical order lines of the landed exports (lazy, not written)."""
-    return O.ingest_order_exports(read_table(spark, tables_dir, "order_export_lines"))
+def order_lines(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """Canonical order lines of the landed exports.
+
+    Lazy by default; with ``materialize`` the lines are checkpointed to the
+    shared folder once, for jobs that read them from several branches.
+    """
+    lines = O.ingest_order_exports(read_table(spark, tables_dir, "order_export_lines"))
+    return cut_lineage(lines) if materialize else lines
 
 
-def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.standardize_sales(order_lines(spark, tables_dir))
+def sales_lines(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """Sales lines (optionally checkpointed once for multi-branch jobs)."""
+    lines = S.standardize_sales(order_lines(spark, tables_dir))
+    return cut_lineage(lines) if materialize else lines
 
 
 def ingest_order_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,7 +84,7 @@ def core_kpis(spark, tables_dir):
 
 
 def metric_snapshot(spark, tables_dir):
-    return S.metric_snapshot(sales_lines(spark, tables_dir))
+    return S.metric_snapshot(sales_lines(spark, tables_dir, materialize=True))
 
 
 def period_deltas(spark, tables_dir):
@@ -112,7 +120,7 @@ def product_rank_range(spark, tables_dir):
 
 
 def product_velocity(spark, tables_dir):
-    return S.product_velocity(sales_lines(spark, tables_dir))
+    return S.product_velocity(sales_lines(spark, tables_dir, materialize=True))
 
 
 def distinct_orders(spark, tables_dir):
@@ -135,7 +143,7 @@ def sales_report(spark: SparkSession, tables_dir: str, start=None, end=None, out
     and core KPIs are written from them.
     """
     from kartflow.functions.times import ntz
-    from kartflow.session import cut_lineage, fresh_output
+    from kartflow.session import fresh_output
 
     lines = sales_lines(spark, tables_dir)
     if start is not None:
@@ -163,4 +171,4 @@ def product_pairs(spark, tables_dir):
 def association_rules(spark, tables_dir):
     from kartflow.operators.baskets import association_rules as rules
 
-    return rules(sales_lines(spark, tables_dir))
+    return rules(sales_lines(spark, tables_dir, materialize=True))
