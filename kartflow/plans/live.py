@@ -54,3 +54,35 @@ def shift_partitions(spark, tables_dir, as_of=L.DEFAULT_AS_OF):
 
 def shift_history(spark, tables_dir):
     return H.shift_history(sales_lines(spark, tables_dir), holidays(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): non-dispatch days from the holiday edits.
+HOLIDAY_CALENDAR_SQL = r"""
+WITH e AS (SELECT lower(trim(action)) AS a, start_day, end_day FROM holiday_ranges),
+added AS (
+  SELECT unnest(generate_series(start_day, end_day, INTERVAL 1 DAY))::DATE AS day FROM e WHERE a = 'add' AND end_day >= start_day
+  UNION ALL SELECT start_day AS day FROM e WHERE a = 'mark'
+),
+cleared AS (
+  SELECT unnest(generate_series(start_day, end_day, INTERVAL 1 DAY))::DATE AS day FROM e WHERE a = 'clear' AND end_day >= start_day
+)
+SELECT DISTINCT day FROM added WHERE day NOT IN (SELECT day FROM cleared)
+"""
+
+# Reference SQL (DuckDB): shift bounds for every day of 2026-01-01 .. 2026-04-30.
+SHIFT_BOUNDS_SQL = r"""
+WITH hol AS (""" + HOLIDAY_CALENDAR_SQL + r"""),
+days AS (SELECT unnest(generate_series(DATE '2026-01-01', DATE '2026-04-30', INTERVAL 1 DAY))::DATE AS day),
+b AS (
+  SELECT day, day + INTERVAL 17 HOUR + INTERVAL 30 MINUTE AS cutoff,
+    CASE WHEN isodow(day - 1) = 5 OR (day - 1) IN (SELECT day FROM hol) THEN 2 ELSE 1 END AS back
+  FROM days
+),
+s AS (SELECT day, cutoff, cutoff - back * INTERVAL 1 DAY AS shift_start FROM b)
+SELECT day, cutoff, shift_start,
+  shift_start - (CASE WHEN isodow(CAST(shift_start AS DATE) - 1) = 5
+                        OR (CAST(shift_start AS DATE) - 1) IN (SELECT day FROM hol) THEN 2 ELSE 1 END) * INTERVAL 1 DAY
+    AS previous_start,
+  (cutoff - shift_start) > INTERVAL 28 HOUR AS merged
+FROM s
+"""

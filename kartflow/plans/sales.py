@@ -172,3 +172,69 @@ def association_rules(spark, tables_dir):
     from kartflow.operators.baskets import association_rules as rules
 
     return rules(sales_lines(spark, tables_dir, materialize=True))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the canonical order lines; the queries below build on it.
+ORDER_LINES_SQL = r"""
+WITH kept AS (
+  SELECT * FROM order_export_lines
+  WHERE ((order_number IS NOT NULL)::INT + (order_date IS NOT NULL)::INT + (order_status IS NOT NULL)::INT
+       + (customer_name IS NOT NULL)::INT + (phone IS NOT NULL)::INT + (shipping_address IS NOT NULL)::INT
+       + (city IS NOT NULL)::INT + (state IS NOT NULL)::INT + (item_name IS NOT NULL)::INT + (sku IS NOT NULL)::INT
+       + (item_cost IS NOT NULL)::INT + (quantity IS NOT NULL)::INT + (order_total IS NOT NULL)::INT
+       + (payment_method IS NOT NULL)::INT + (trx_id IS NOT NULL)::INT) >= 4
+    AND NOT coalesce(regexp_matches(lower(order_number), 'total|summary|analytics|chart|metric'), false)
+),
+firsts AS (
+  SELECT *, min(source_file) OVER (PARTITION BY order_number, order_date, order_status, customer_name, phone,
+      shipping_address, city, state, item_name, sku, item_cost, quantity, order_total, payment_method, trx_id) AS first_file
+  FROM kept
+),
+deduped AS (SELECT * FROM firsts WHERE source_file = first_file),
+trimmed AS (
+  SELECT line_seq, order_number, source_file, item_cost, quantity, order_total,
+    regexp_replace(order_date, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS t,
+    nullif(regexp_replace(order_status, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS status,
+    nullif(regexp_replace(customer_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS customer_name,
+    nullif(regexp_replace(phone, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS phone,
+    nullif(regexp_replace(shipping_address, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS address,
+    nullif(regexp_replace(city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS city,
+    nullif(regexp_replace(state, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS state,
+    nullif(regexp_replace(item_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS item_name,
+    nullif(regexp_replace(sku, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS sku,
+    nullif(regexp_replace(payment_method, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS payment_method,
+    nullif(regexp_replace(trx_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS trx_id
+  FROM deduped
+)
+SELECT
+  line_seq,
+  TRY_CAST(nullif(regexp_replace(order_number, '[^0-9]', '', 'g'), '') AS BIGINT) AS order_id,
+  CASE
+    WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+      THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$')
+      THEN try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S')
+    WHEN regexp_matches(t, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$')
+      THEN try_strptime(t, '%d/%m/%Y %H:%M')
+  END AS order_ts,
+  lower(status) AS status, customer_name, phone, address, city, state, item_name, sku,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(item_cost, ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS unit_price,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(quantity, ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(12,3)), 0) AS quantity,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(order_total, ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS order_total,
+  payment_method, trx_id, source_file
+FROM trimmed
+"""
+
+# Reference SQL: order lines whose numeric order id lies in [100100, 100199].
+FILTER_ORDER_IDS_SQL = (
+    "SELECT line_seq, order_id, item_name, quantity FROM (" + ORDER_LINES_SQL + ") o "
+    "WHERE order_id BETWEEN 100100 AND 100199"
+)
+
+# Reference SQL: one row per order id with the values of its lowest line_seq row.
+DISTINCT_ORDERS_SQL = (
+    "SELECT order_id, line_seq, order_ts, status, customer_name, phone, order_total, payment_method FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY line_seq) AS rn FROM (" + ORDER_LINES_SQL + ") o "
+    "WHERE order_id IS NOT NULL) WHERE rn = 1"
+)
