@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kartflow.functions.text import normalize_phone, trim_ws
+from kartflow.functions.text import format_address_parts, format_contact, normalize_phone, trim_ws
 
 DEFAULT_TEMPLATE = (
     "Hello {salutation} {name}, thank you for your order {order_id}.\n"
@@ -72,7 +72,7 @@ def customer_messages(digest: DataFrame, template: str = DEFAULT_TEMPLATE, salut
     token is in ``salutation_words`` (caller-supplied), else
     ``default_salutation``.  Blank phones get no message.
     """
-    name = F.coalesce(F.col("customer_name"), F.lit(""))
+    name = format_contact(F.col("customer_name"))
     tokens = F.split(F.lower(name), r"\s+")
     if salutation_words:
         words = F.array(*[F.lit(w.lower()) for w in salutation_words])
@@ -87,7 +87,8 @@ def customer_messages(digest: DataFrame, template: str = DEFAULT_TEMPLATE, salut
     total = F.concat(F.round(F.col("total"), 2).cast("decimal(28,2)").cast("string"), F.when(paid, F.lit(" (PAID)")).otherwise(F.lit("")))
     msg = F.lit(template)
     for key, val in [("{name}", name), ("{salutation}", salute), ("{order_id}", F.col("order_ids")),
-                     ("{products_list}", products), ("{total}", total), ("{address}", F.coalesce(F.col("address"), F.lit("")))]:
+                     ("{products_list}", products), ("{total}", total),
+                     ("{address}", format_address_parts(F.col("address"), F.col("city")))]:
         msg = F.replace(msg, F.lit(key), val)
     phone = F.col("clean_phone")
     intl = F.when(phone.startswith("88"), phone).otherwise(F.concat(F.lit(COUNTRY_PREFIX), phone))

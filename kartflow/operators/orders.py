@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartflow.functions.text import clean_text, digits_as_bigint, first_number, parse_wall_clock
@@ -35,19 +35,22 @@ def drop_reexported_rows(raw: DataFrame, columns=None, file_col: str = "source_f
     """Keep a row only if no identical row landed in an earlier-sorting file.
 
     Copies inside one file stay (an order can list one item on two lines).
-    The exported columns are packed into one struct key (struct equality
-    treats null fields as equal); the first file of every distinct key is a
-    grouped ``min`` (partially aggregated before the shuffle, so a group of
-    many copies collapses early) and rows are kept by a semi-join on
-    (key, first file).  A single struct key also keeps the optimizer from
-    reasoning about fifteen separate null-safe equalities.
+    Landed files are ranked once (one row per file, broadcast), so the first
+    file of every distinct row is a grouped ``min`` of an integer: a hash
+    aggregate, partially aggregated before the shuffle, so a group of many
+    copies collapses early.  Rows are kept by a semi-join on a single struct
+    key (struct equality treats null fields as equal), which also keeps the
+    optimizer from reasoning about fifteen separate null-safe equalities.
     """
     columns = ORDER_EXPORT_TEXT_COLUMNS if columns is None else columns
-    keyed = raw.withColumn("_row", F.struct(*columns))
-    first = raw.groupBy(*columns).agg(F.min(file_col).alias("_first_file"))
-    first = first.select(F.struct(*columns).alias("_first_row"), "_first_file")
-    cond = (F.col("_row") == F.col("_first_row")) & (F.col(file_col) == F.col("_first_file"))
-    return keyed.join(first, cond, "left_semi").drop("_row")
+    files = raw.select(file_col).distinct()
+    files = files.withColumn("_file_rank", F.dense_rank().over(Window.orderBy(file_col)))
+    ranked = raw.join(F.broadcast(files), file_col)
+    first = ranked.groupBy(*columns).agg(F.min("_file_rank").alias("_first_rank"))
+    first = first.select(F.struct(*columns).alias("_first_row"), "_first_rank")
+    keyed = ranked.withColumn("_row", F.struct(*columns))
+    cond = (F.col("_row") == F.col("_first_row")) & (F.col("_file_rank") == F.col("_first_rank"))
+    return keyed.join(first, cond, "left_semi").drop("_row", "_file_rank")
 
 
 def conform_order_lines(raw: DataFrame) -> DataFrame:

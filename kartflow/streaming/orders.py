@@ -19,7 +19,6 @@ current table is the newest change per key across batches.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,21 +97,19 @@ def stream_order_lines(spark: SparkSession, source: str, work_dir: str) -> DataF
     return latest.select("order_id", "line_id", *LINE_VALUES)
 
 
-def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str,
-                        first_day=dt.date(2025, 1, 1), last_day=dt.date(2030, 12, 31)) -> DataFrame:
+def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str) -> DataFrame:
     """Running lines, quantity and revenue per dispatch shift day.
 
     Lines are deduplicated per (order, line) in the state store; each line's
-    shift day comes from a static calendar (one row per day of the given
-    span, broadcast), and the totals are a second grouping applied to the
-    current line table after each batch.
+    shift day comes from the shift calendar (one row per day of the span the
+    lines and holidays cover, broadcast), and the totals are a grouping of
+    the current line table once the stream has caught up.
     """
     lines = stream_order_lines(spark, source, f"{work_dir}/lines-stage")
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    cal = H.shift_calendar(holidays, days).select("day", "shift_day")
     base = lines.where(F.col("order_ts").isNotNull()).withColumn(
         "day", F.to_date(F.col("order_ts") + F.expr(H.SHIFT_DAY_OFFSET))
     )
+    cal = H.shift_calendar(holidays, base.select("day")).select("day", "shift_day")
     return base.join(F.broadcast(cal), "day").groupBy("shift_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("decimal(22,3)").alias("quantity"),

@@ -4,7 +4,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kartflow.functions.geo import extract_zone, normalize_city
-from kartflow.functions.text import first_number, normalize_phone, parse_wall_clock, split_product_name, title_case
+from kartflow.functions.text import (
+    first_number, format_contact, normalize_phone, parse_wall_clock, split_product_name, title_case,
+)
 
 
 def _one_col(spark, values, fn):
@@ -57,3 +59,9 @@ def test_split_product_name(spark):
     base, size = split_product_name(F.col("n"))
     rows = df.select(base, size).collect()
     assert [tuple(r) for r in rows] == [("Drop Shoulder - Black", "L"), ("Plain Product", "N/A"), (None, "N/A")]
+
+
+def test_format_contact(spark):
+    vals = ["john o'neil", "house 5,, road 3 ,dhaka", "dr.rahman", "mary-jane smith", "  ", None, "st."]
+    out = _one_col(spark, vals, format_contact)
+    assert out == ["John O'Neil", "House 5, Road 3, Dhaka", "Dr. Rahman", "Mary-Jane Smith", "", "", "St."]
