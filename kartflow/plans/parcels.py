@@ -83,3 +83,14 @@ def customer_digest(spark, tables_dir):
 
 def customer_messages(spark, tables_dir):
     return M.customer_messages(M.customer_digest(order_lines(spark, tables_dir, True)))
+
+
+def write_message_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every customer's text block (recipient line, then chat link) as
+    plain text, one block per customer, and return the written lines."""
+    from kartflow.session import fresh_output
+
+    blocks = M.customer_messages(M.customer_digest(order_lines(spark, tables_dir, True)))
+    path = out_dir or fresh_output(spark, "message_text")
+    blocks.select(F.col("text_block").alias("value")).write.mode("errorifexists").text(path)
+    return spark.read.text(path)
