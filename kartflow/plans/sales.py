@@ -238,3 +238,11 @@ DISTINCT_ORDERS_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY line_seq) AS rn FROM (" + ORDER_LINES_SQL + ") o "
     "WHERE order_id IS NOT NULL) WHERE rn = 1"
 )
+
+# Reference SQL: every shipped line of the 25 most recent shipped orders.
+LATEST_SHIPPED_ORDERS_SQL = (
+    "WITH o AS (" + ORDER_LINES_SQL + "), s AS (SELECT * FROM o WHERE status = 'shipped' AND order_id IS NOT NULL), "
+    "top AS (SELECT order_id FROM s GROUP BY order_id ORDER BY max(order_ts) DESC NULLS LAST, order_id DESC LIMIT 25) "
+    "SELECT line_seq, order_id, order_ts, customer_name, phone, item_name, sku, quantity, order_total "
+    "FROM s WHERE order_id IN (SELECT order_id FROM top)"
+)
