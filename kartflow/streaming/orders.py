@@ -6,7 +6,8 @@ job resumes where it left off:
 * ``stream_order_lines``  - flatten every poll and keep each (order, line)
   with the values of its earliest poll;
 * ``stream_shift_totals`` - running intake per 17:30-to-17:30 dispatch
-  shift, off days merged into the next working day;
+  shift, off days merged into the next working day (a streaming
+  aggregation over deduplicated lines);
 * ``stream_order_state``  - the latest version of every order (open orders
   never expire), refreshing shift views and KPIs after each batch.
 
@@ -97,23 +98,47 @@ def stream_order_lines(spark: SparkSession, source: str, work_dir: str) -> DataF
     return latest.select("order_id", "line_id", *LINE_VALUES)
 
 
-def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str) -> DataFrame:
-    """Running lines, quantity and revenue per dispatch shift day.
+def shift_day_of(order_ts, holiday_days) -> F.Column:
+    """Dispatch shift day of an order time: date(ts + 6h30m), moved forward
+    past Fridays and holidays.  ``holiday_days`` is an array column; a run of
+    off days is at most twice the holiday count plus a week, which bounds
+    the search exactly."""
+    start = F.to_date(order_ts + F.expr(H.SHIFT_DAY_OFFSET))
+    span = F.size(holiday_days) * 2 + 8
+    days = F.transform(F.sequence(F.lit(0), span), lambda i: F.date_add(start, i))
+    working = F.filter(days, lambda d: (F.weekday(d) != H.FRIDAY) & ~F.array_contains(holiday_days, d))
+    return F.get(working, 0)
+
 
-    Lines are deduplicated per (order, line) in the state store; each line's
-    shift day comes from the shift calendar (one row per day of the span the
-    lines and holidays cover, broadcast), and the totals are a grouping of
-    the current line table once the stream has caught up.
+def shift_totals_stream(stream: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Running (lines, quantity, revenue) per shift day over the polled stream.
+
+    Lines are deduplicated per (order, line) in the state store (values of
+    the first poll seen); each line's shift day is computed in the stream
+    from the holiday set (one broadcast row); totals per shift day are a
+    streaming aggregation in update mode.
     """
-    lines = stream_order_lines(spark, source, f"{work_dir}/lines-stage")
-    base = lines.where(F.col("order_ts").isNotNull()).withColumn(
-        "day", F.to_date(F.col("order_ts") + F.expr(H.SHIFT_DAY_OFFSET))
-    )
-    cal = H.shift_calendar(holidays, base.select("day")).select("day", "shift_day")
-    return base.join(F.broadcast(cal), "day").groupBy("shift_day").agg(
+    hol = holidays.agg(F.coalesce(F.collect_set("day"), F.array().cast("array<date>")).alias("_hol"))
+    lines = L.flatten_orders(stream).dropDuplicates(["order_id", "line_id"]).where(F.col("order_ts").isNotNull())
+    lines = lines.withColumn("_k", F.lit(1)).join(F.broadcast(hol.withColumn("_k", F.lit(1))), "_k")
+    lines = lines.withColumn("shift_day", shift_day_of(F.col("order_ts"), F.col("_hol")))
+    return lines.groupBy("shift_day").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("decimal(22,3)").alias("quantity"),
-        F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(31,7)").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"),
+    )
+
+
+def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str) -> DataFrame:
+    """Run (or resume) the running shift totals to the end of the landed
+    data and return the current totals per shift day."""
+    out = f"{work_dir}/totals"
+    _run(shift_totals_stream(order_stream(spark, source), holidays), f"{work_dir}/checkpoint-totals", out)
+    latest = _latest(spark, out, ["shift_day"], [])
+    return latest.select(
+        "shift_day", "lines",
+        F.col("quantity").cast("decimal(22,3)").alias("quantity"),
+        F.col("revenue").cast("decimal(31,7)").alias("revenue"),
     )
 
 
