@@ -74,19 +74,13 @@ def association_rules(sales: DataFrame, product_col: str = "base_product") -> Da
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("product").cast("string").alias("product"), "n")
     )
-    # Two one-row totals, attached through a broadcast join on a constant key.
-    totals = (
-        basket_metrics(sales).select(F.col("total_orders").alias("N"), F.lit(1).alias("_k"))
-        .join(multi.agg(F.count(F.lit(1)).alias("M")).withColumn("_k", F.lit(1)), "_k")
-    )
+    # The two totals are scalar subqueries: computed once, no join.
+    n_all = basket_metrics(sales).select("total_orders").scalar()
+    m = multi.agg(F.count(F.lit(1))).scalar()
     a = items.select(F.col("product").alias("product_a"), F.col("n").alias("fA"))
     b = items.select(F.col("product").alias("product_b"), F.col("n").alias("fB"))
-    joined = (
-        pairs.join(a, "product_a").join(b, "product_b")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(totals), "_k")
-    )
-    f, n_all, m = F.col("frequency"), F.col("N"), F.col("M")
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    f = F.col("frequency")
     fa, fb = F.col("fA"), F.col("fB")
     lift = (f / m) / F.greatest((fa / m) * (fb / m), F.lit(0.001))
     return joined.select(

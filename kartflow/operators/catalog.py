@@ -86,10 +86,9 @@ def relevant_products(products: DataFrame, wanted_skus: DataFrame, wanted_titles
     by_sku = variable.join(prefixes, _norm(F.col("sku")) == F.col("k"), "left_semi")
     by_title = variable.join(titles, _norm(F.col("name")) == F.col("t"), "left_semi")
     wanted_count = (
-        skus.select(F.lit(1).alias("x")).unionByName(titles.select(F.lit(1).alias("x")))
-        .agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
+        skus.select(F.lit(1).alias("x")).unionByName(titles.select(F.lit(1).alias("x"))).agg(F.count(F.lit(1))).scalar()
     )
-    no_wish = variable.withColumn("_k", F.lit(1)).join(F.broadcast(wanted_count), "_k").where(F.col("_n") == 0).select(*base.columns)
+    no_wish = variable.where(wanted_count == 0)
     others = base.where(F.col("type").isNull() | (F.col("type") != "variable"))
     return others.unionByName(by_sku).unionByName(by_title).unionByName(no_wish).distinct()
 
@@ -215,13 +214,12 @@ def bundle_availability(pairs: DataFrame, snapshot: DataFrame, top: int = 5) ->
     a_in = F.coalesce(F.col("sa") > 0, F.lit(False))
     b_in = F.coalesce(F.col("sb") > 0, F.lit(False))
     orphan = F.when(a_in & ~b_in, F.col("product_a")).when(b_in & ~a_in, F.col("product_b"))
-    stats = j.agg(
+    products = snapshot.agg(F.count_distinct("base_product")).scalar()
+    one = j.agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(a_in & b_in).alias("_full"),
         F.count_distinct(orphan).alias("_orphans"),
-    ).withColumn("_k", F.lit(1))
-    products = snapshot.agg(F.count_distinct("base_product").alias("_products")).withColumn("_k", F.lit(1))
-    one = stats.join(F.broadcast(products), "_k")
+    ).withColumn("_products", products)
     full_pct = F.when(F.col("pairs") > 0, F.lit(100.0) * F.col("_full") / F.col("pairs")).otherwise(F.lit(0.0))
     return one.select(
         F.col("pairs").cast("int").alias("pairs"),

@@ -53,17 +53,16 @@ def filter_or_all(df: DataFrame, predicate) -> DataFrame:
     """Rows where ``predicate`` holds; every row when it holds for none or
     cannot be evaluated (e.g. it names a missing column).
 
-    Whether anything matched is one boolean aggregate, attached to the rows
-    through a broadcast join of its single row.
+    Whether anything matched is one boolean aggregate, used as a scalar
+    subquery.
     """
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
     try:
         flagged = df.withColumn("_hit", F.coalesce(pred.cast("boolean"), F.lit(False)))
     except AnalysisException:
         return df
-    any_hit = flagged.agg(F.bool_or("_hit").alias("_any")).withColumn("_k", F.lit(1))
-    kept = flagged.withColumn("_k", F.lit(1)).join(F.broadcast(any_hit), "_k")
-    return kept.where(F.col("_hit") | ~F.coalesce(F.col("_any"), F.lit(False))).drop("_hit", "_any", "_k")
+    any_hit = flagged.agg(F.bool_or("_hit")).scalar()
+    return flagged.where(F.col("_hit") | ~F.coalesce(any_hit, F.lit(False))).drop("_hit")
 
 
 def _parses_as_date(c) -> Column:

@@ -99,9 +99,12 @@ def merge_order_feeds(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def shift_partitions(feed: DataFrame, bounds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active / previous / backlog flags of each live line (they may overlap).
 
-    ``bounds`` is the one shift_bounds row of ``as_of``'s date.
+    ``bounds`` is the one shift_bounds row of ``as_of``'s date; its values
+    enter as scalar subqueries.
     """
-    j = feed.withColumn("_k", F.lit(1)).join(F.broadcast(bounds.withColumn("_k", F.lit(1))), "_k")
+    j = feed.withColumns(
+        {c: bounds.select(c).scalar() for c in ["cutoff", "shift_start", "previous_start"]}
+    )
     ts, st = F.col("order_ts"), F.col("status")
     cut15 = F.col("cutoff") + F.expr("INTERVAL '15' MINUTE")
     cut30 = F.col("cutoff") + F.expr("INTERVAL '30' MINUTE")

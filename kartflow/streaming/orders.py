@@ -118,10 +118,9 @@ def shift_totals_stream(stream: DataFrame, holidays: DataFrame) -> DataFrame:
     from the holiday set (one broadcast row); totals per shift day are a
     streaming aggregation in update mode.
     """
-    hol = holidays.agg(F.coalesce(F.collect_set("day"), F.array().cast("array<date>")).alias("_hol"))
+    hol = holidays.agg(F.coalesce(F.collect_set("day"), F.array().cast("array<date>"))).scalar()
     lines = L.flatten_orders(stream).dropDuplicates(["order_id", "line_id"]).where(F.col("order_ts").isNotNull())
-    lines = lines.withColumn("_k", F.lit(1)).join(F.broadcast(hol.withColumn("_k", F.lit(1))), "_k")
-    lines = lines.withColumn("shift_day", shift_day_of(F.col("order_ts"), F.col("_hol")))
+    lines = lines.withColumn("_hol", hol).withColumn("shift_day", shift_day_of(F.col("order_ts"), F.col("_hol")))
     return lines.groupBy("shift_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
@@ -181,9 +180,12 @@ def stream_order_state(spark: SparkSession, source: str, holidays: DataFrame, wo
         kpis = flags.agg(
             F.count_if("active").alias("active_orders"), F.count_if("previous").alias("previous_orders"),
             F.count_if("backlog").alias("backlog_orders"),
-        ).withColumn("_k", F.lit(1)).join(
-            current.agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue")).withColumn("_k", F.lit(1)), "_k"
-        ).drop("_k")
+        ).withColumns(
+            {
+                "orders": current.agg(F.count(F.lit(1))).scalar(),
+                "revenue": current.agg(F.sum("order_total")).scalar(),
+            }
+        )
         kpis.write.mode("append").parquet(view_path)
 
     q = (
