@@ -246,3 +246,51 @@ LATEST_SHIPPED_ORDERS_SQL = (
     "SELECT line_seq, order_id, order_ts, customer_name, phone, item_name, sku, quantity, order_total "
     "FROM s WHERE order_id IN (SELECT order_id FROM top)"
 )
+
+
+def _reference_sql(name: str) -> str:
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), name), encoding="utf-8") as fh:
+        return fh.read()
+
+
+# Reference SQL: sales lines (classification, split names, amount).
+SALES_LINES_SQL = _reference_sql("sales_reference.sql").replace("__ORDER_LINES__", ORDER_LINES_SQL)
+
+# Reference SQL: quantity and amount by category and sub-category.
+CATEGORY_SUMMARY_SQL = (
+    "SELECT category, sub_category, sum(quantity) AS quantity, sum(amount) AS amount FROM ("
+    + SALES_LINES_SQL + ") s GROUP BY category, sub_category"
+)
+
+# Reference SQL: quantity and amount by category, sub-category and unit price.
+PRICE_DRILLDOWN_SQL = (
+    "SELECT category, sub_category, unit_price, sum(quantity) AS quantity, sum(amount) AS amount FROM ("
+    + SALES_LINES_SQL + ") s GROUP BY category, sub_category, unit_price"
+)
+
+# Reference SQL: revenue, quantity and distinct orders per day.
+DAILY_TREND_SQL = (
+    "SELECT CAST(order_ts AS DATE) AS day, sum(amount) AS revenue, sum(quantity) AS quantity, "
+    "count(DISTINCT order_id) AS orders, CASE WHEN count(DISTINCT order_id) > 0 "
+    "THEN sum(amount)::DOUBLE / count(DISTINCT order_id) ELSE 0 END AS revenue_per_order FROM ("
+    + SALES_LINES_SQL + ") s WHERE order_ts IS NOT NULL GROUP BY CAST(order_ts AS DATE)"
+)
+
+# Reference SQL: average basket size and value, order count, attachment rate.
+BASKET_METRICS_SQL = (
+    "WITH o AS (SELECT order_id, phone, sum(quantity) AS q, sum(amount) AS v, count(item_name) AS n FROM ("
+    + SALES_LINES_SQL + ") s WHERE order_id IS NOT NULL AND phone IS NOT NULL GROUP BY order_id, phone) "
+    "SELECT coalesce(avg(q)::DOUBLE, 0) AS avg_basket_qty, coalesce(avg(v)::DOUBLE, 0) AS avg_basket_value, "
+    "count(*) AS total_orders, coalesce(100.0 * count(*) FILTER (WHERE n > 1) / nullif(count(*), 0), 0) AS attachment_rate FROM o"
+)
+
+# Reference SQL: pairs of distinct base products in multi-line orders.
+PRODUCT_PAIRS_SQL = (
+    "WITH s AS (SELECT * FROM (" + SALES_LINES_SQL + ") x WHERE order_id IS NOT NULL), "
+    "m AS (SELECT order_id FROM s GROUP BY order_id HAVING count(*) > 1), "
+    "b AS (SELECT DISTINCT order_id, base_product AS p FROM s WHERE order_id IN (SELECT order_id FROM m)) "
+    "SELECT x.p AS product_a, y.p AS product_b, count(*) AS frequency FROM b x JOIN b y "
+    "ON x.order_id = y.order_id AND x.p::BLOB < y.p::BLOB GROUP BY x.p, y.p"
+)
