@@ -294,3 +294,58 @@ PRODUCT_PAIRS_SQL = (
     "SELECT x.p AS product_a, y.p AS product_b, count(*) AS frequency FROM b x JOIN b y "
     "ON x.order_id = y.order_id AND x.p::BLOB < y.p::BLOB GROUP BY x.p, y.p"
 )
+
+# Reference SQL: items and revenue over all lines; orders and average basket over keyed orders.
+CORE_KPIS_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), o AS (SELECT order_id, phone, sum(amount) AS v FROM s "
+    "WHERE order_id IS NOT NULL AND phone IS NOT NULL GROUP BY order_id, phone) "
+    "SELECT (SELECT coalesce(sum(quantity), 0) FROM s) AS items, (SELECT coalesce(sum(amount), 0) FROM s) AS revenue, "
+    "(SELECT count(*) FROM o) AS orders, (SELECT coalesce(avg(v)::DOUBLE, 0) FROM o) AS avg_basket_value"
+)
+
+# Reference SQL: category totals by quantity, then the grand-total row.
+SUMMARY_WITH_TOTAL_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), c AS (SELECT category, sum(quantity) AS quantity, sum(amount) AS amount "
+    "FROM s GROUP BY category), r AS (SELECT row_number() OVER (ORDER BY quantity DESC, category) AS position, "
+    "category, quantity, amount FROM c) "
+    "SELECT position, category, quantity, amount FROM r UNION ALL "
+    "SELECT (SELECT count(*) FROM c) + 1, 'TOTAL SALES (Summary)', sum(quantity), sum(amount) FROM s"
+)
+
+# Reference SQL: products by revenue with the category of their first line.
+PRODUCT_RANKING_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), p AS (SELECT item_name, sku, sum(quantity) AS quantity, sum(amount) AS amount, "
+    "arg_min(category, line_seq) AS category, arg_min(sub_category, line_seq) AS sub_category FROM s GROUP BY item_name, sku) "
+    "SELECT row_number() OVER (ORDER BY amount DESC, item_name, sku)::INT AS rank, item_name, sku, category, sub_category, "
+    "quantity, amount FROM p"
+)
+
+# Reference SQL: the ten best products by revenue.
+TOP_PRODUCTS_SQL = (
+    "SELECT rank AS position, item_name, sku, category, quantity, amount FROM (" + PRODUCT_RANKING_SQL + ") r WHERE rank <= 10"
+)
+
+# Reference SQL: products ranked 11 to 20.
+PRODUCT_RANK_RANGE_SQL = (
+    "SELECT rank, item_name, sku, category, quantity, amount FROM (" + PRODUCT_RANKING_SQL + ") r WHERE rank BETWEEN 11 AND 20"
+)
+
+# Reference SQL: lines of 2026-04-01 through 2026-04-30.
+FILTER_DATE_RANGE_SQL = (
+    "SELECT line_seq, order_id, order_ts, item_name, category, quantity, amount FROM (" + SALES_LINES_SQL + ") s "
+    "WHERE order_ts >= TIMESTAMP '2026-04-01 00:00:00' AND order_ts < TIMESTAMP '2026-05-01 00:00:00'"
+)
+
+# Reference SQL: (Jeans or Drop Shoulder) in sizes M and L.
+FILTER_HIERARCHY_SQL = (
+    "SELECT line_seq, category, sub_category, identity, size, quantity, amount FROM (" + SALES_LINES_SQL + ") s "
+    "WHERE (category IN ('Jeans') OR sub_category IN ('Drop Shoulder')) AND size IN ('M', 'L')"
+)
+
+# Reference SQL: a label naming the covered period.
+TIMEFRAME_LABEL_SQL = (
+    "WITH b AS (SELECT min(order_ts) AS lo, max(order_ts) AS hi FROM (" + SALES_LINES_SQL + ") s) "
+    "SELECT CASE WHEN lo IS NULL THEN '' WHEN date_trunc('month', lo) = date_trunc('month', hi) "
+    "THEN strftime(lo, '%B') || '_' || strftime(lo, '%Y') "
+    "ELSE strftime(lo, '%d%b') || '_to_' || strftime(hi, '%d%b') || '_' || strftime(hi, '%y') END AS label FROM b"
+)
