@@ -6,7 +6,7 @@ Series are the daily revenue of every SKU.
 from __future__ import annotations
 
 from kartflow.operators import timeseries as T
-from kartflow.plans.sales import sales_lines
+from kartflow.plans.sales import SALES_LINES_SQL, sales_lines
 
 
 def sku_series(spark, tables_dir):
@@ -63,3 +63,32 @@ def forecast_top_models(spark, tables_dir):
 
 def series_outlook(spark, tables_dir):
     return T.series_outlook(sku_series(spark, tables_dir))
+
+
+
+
+# Reference SQL (DuckDB): daily revenue per SKU with positions.
+SKU_SERIES_SQL = (
+    "WITH d AS (SELECT sku, CAST(order_ts AS DATE) AS day, sum(amount)::DOUBLE AS y FROM (" + SALES_LINES_SQL + ") s "
+    "WHERE order_ts IS NOT NULL GROUP BY sku, CAST(order_ts AS DATE)) "
+    "SELECT sku, day, (row_number() OVER (PARTITION BY sku ORDER BY day) - 1)::INT AS x, y, "
+    "count(*) OVER (PARTITION BY sku)::INT AS n FROM d"
+)
+
+# Reference SQL: trailing 3- and 7-point means (the first value until the window fills).
+ROLLING_MEANS_SQL = (
+    "SELECT sku, day, x, y, "
+    "CASE WHEN x >= 2 THEN avg(y) OVER (PARTITION BY sku ORDER BY x ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) "
+    "ELSE first_value(y) OVER (PARTITION BY sku ORDER BY x) END AS mean3, "
+    "CASE WHEN x >= 6 THEN avg(y) OVER (PARTITION BY sku ORDER BY x ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) "
+    "ELSE first_value(y) OVER (PARTITION BY sku ORDER BY x) END AS mean7 FROM (" + SKU_SERIES_SQL + ") s"
+)
+
+# Reference SQL: days with |z| > 1.5 in series of at least five points.
+DAILY_ANOMALIES_SQL = (
+    "WITH s AS (SELECT *, avg(y) OVER (PARTITION BY sku) AS m, "
+    "CASE WHEN stddev_samp(y) OVER (PARTITION BY sku) = 0 THEN 1.0 ELSE stddev_samp(y) OVER (PARTITION BY sku) END AS sd "
+    "FROM (" + SKU_SERIES_SQL + ") q) "
+    "SELECT sku, day, y AS value, CASE WHEN y > m THEN 'High' ELSE 'Low' END AS type, abs((y - m) / sd) AS score "
+    "FROM s WHERE n >= 5 AND abs((y - m) / sd) > 1.5"
+)

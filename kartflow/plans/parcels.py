@@ -10,6 +10,7 @@ from kartflow.functions.text import normalize_phone
 from kartflow.operators import gazetteer as G
 from kartflow.operators import messaging as M
 from kartflow.operators import parcels as P
+from kartflow.plans.sales import ORDER_LINES_SQL as _ORDER_LINES_SQL
 from kartflow.plans.sales import order_lines
 from kartflow.sources.sinks import write_table
 from kartflow.sources.tables import read_table
@@ -94,3 +95,21 @@ def write_message_text(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = out_dir or fresh_output(spark, "message_text")
     blocks.select(F.col("text_block").alias("value")).write.mode("errorifexists").text(path)
     return spark.read.text(path)
+
+
+# Reference SQL (DuckDB): each (parcel, order) once through its first line.
+PARCEL_ORDERS_SQL = (
+    "WITH l AS (SELECT *, coalesce(phone, 'order:' || CAST(order_id AS VARCHAR)) AS parcel_key FROM ("
+    + _ORDER_LINES_SQL + ") o) "
+    "SELECT parcel_key, order_id, min(line_seq) AS first_seq, arg_min_null(order_total, line_seq) AS order_total, "
+    "arg_min_null(payment_method, line_seq) AS payment_method, "
+    "coalesce(regexp_matches(lower(arg_min_null(payment_method, line_seq)), 'pay online|ssl|bkash'), false) AS paid "
+    "FROM l GROUP BY parcel_key, order_id"
+)
+
+# Reference SQL: cash to collect over unpaid orders and the order ids, per parcel.
+PARCEL_AMOUNTS_SQL = (
+    "SELECT parcel_key, greatest(coalesce(sum(order_total) FILTER (WHERE NOT paid), 0), 0) AS amount_to_collect, "
+    "coalesce(string_agg(CAST(order_id AS VARCHAR), ', ' ORDER BY first_seq) FILTER (WHERE order_id IS NOT NULL), '') "
+    "AS merchant_order_ids FROM (" + PARCEL_ORDERS_SQL + ") p GROUP BY parcel_key"
+)
