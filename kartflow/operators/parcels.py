@@ -41,16 +41,27 @@ def _is_paid(method) -> F.Column:
 
 
 def _orders(keyed: DataFrame) -> DataFrame:
-    """Each (parcel, order) once, through its lowest-line_seq row."""
+    """Each (parcel, order) once, through its lowest-line_seq row, with the
+    order's non-empty transaction ids."""
+    trx = trim_ws(F.col("trx_id"))
     first = keyed.groupBy("parcel_key", "order_id").agg(
-        F.min(F.struct("line_seq", "order_total", "payment_method")).alias("_f")
+        F.min(F.struct("line_seq", "order_total", "payment_method")).alias("_f"),
+        F.collect_set(F.when(trx != "", F.col("trx_id"))).alias("trx_ids"),
     )
     return first.select(
         "parcel_key", "order_id", F.col("_f.line_seq").alias("first_seq"),
         F.col("_f.order_total").alias("order_total"), F.col("_f.payment_method").alias("payment_method"),
+        "trx_ids",
     ).withColumn("paid", _is_paid(F.col("payment_method")))
 
 
+def _on_parcel(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join per-parcel tables on the parcel key, a null key matching itself
+    (lines with neither phone nor order id form one parcel)."""
+    r = right.withColumnRenamed("parcel_key", "_pk")
+    return left.join(r, left["parcel_key"].eqNullSafe(r["_pk"]), how).drop("_pk")
+
+
 def _ordered_join(pairs, sep: str) -> F.Column:
     """Join the ``v`` field of (k, v) structs in ``k`` order."""
     return F.array_join(F.transform(F.array_sort(pairs), lambda s: s["v"]), sep)
@@ -74,14 +85,10 @@ def parcel_amounts(keyed: DataFrame) -> DataFrame:
 def parcel_payment_note(keyed: DataFrame) -> DataFrame:
     orders = _orders(keyed)
     label = F.when(F.lower(F.col("payment_method")).contains("bkash"), F.lit(BKASH_LABEL)).otherwise(F.lit(SSL_LABEL))
-    labels = orders.groupBy("parcel_key").agg(
-        F.array_join(F.array_sort(F.collect_set(F.when(F.col("paid"), label))), " / ").alias("labels")
-    )
-    trx = trim_ws(F.col("trx_id"))
-    ids = keyed.groupBy("parcel_key").agg(
-        F.array_join(F.array_sort(F.collect_set(F.when(trx != "", F.col("trx_id")))), ", ").alias("ids")
+    j = orders.groupBy("parcel_key").agg(
+        F.array_join(F.array_sort(F.collect_set(F.when(F.col("paid"), label))), " / ").alias("labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("trx_ids")))), ", ").alias("ids"),
     )
-    j = labels.join(ids, "parcel_key", "full")
     lab, idv = F.coalesce(F.col("labels"), F.lit("")), F.coalesce(F.col("ids"), F.lit(""))
     note = (
         F.when((lab != "") & (idv != ""), F.concat(lab, F.lit(" - "), idv))
@@ -114,7 +121,7 @@ def parcel_description(keyed: DataFrame, notes: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("_first.seq").alias("seq"), F.col("_first.item").alias("item"))).alias("_first"),
     )
     totals = rows.groupBy("parcel_key").agg(F.sum("quantity").cast("bigint").alias("total"))
-    j = per_parcel.join(totals, "parcel_key").join(notes, "parcel_key", "left")
+    j = _on_parcel(_on_parcel(per_parcel, totals), notes, "left")
     note = F.coalesce(F.col("payment_note"), F.lit(""))
     single = F.when(note != "", F.concat(F.col("_first.item"), F.lit("; "), note)).otherwise(F.col("_first.item"))
     tail = F.when(note != "", F.concat(F.lit(" - "), note)).otherwise(F.lit(""))
@@ -170,7 +177,7 @@ def courier_manifest(lines: DataFrame, gazetteer: DataFrame, store_name: str = D
     first = first_rows(keyed)
     name = trim_ws(F.col("customer_name"))
     recipient = F.when(name.isNull() | (F.lower(name) == "nan"), F.lit("Customer")).otherwise(title_case(name))
-    j = amounts.join(desc, "parcel_key").join(dest, "parcel_key").join(first, "parcel_key")
+    j = _on_parcel(_on_parcel(_on_parcel(amounts, desc), dest), first)
     return j.select(
         "parcel_key",
         F.lit("Parcel").alias("item_type"),

@@ -113,3 +113,25 @@ PARCEL_AMOUNTS_SQL = (
     "coalesce(string_agg(CAST(order_id AS VARCHAR), ', ' ORDER BY first_seq) FILTER (WHERE order_id IS NOT NULL), '') "
     "AS merchant_order_ids FROM (" + PARCEL_ORDERS_SQL + ") p GROUP BY parcel_key"
 )
+
+# Reference SQL: per parcel, sorted paid labels and transaction ids.
+PARCEL_PAYMENT_NOTE_SQL = (
+    "WITH p AS (" + PARCEL_ORDERS_SQL + "), "
+    "lab AS (SELECT parcel_key, coalesce(string_agg(DISTINCT CASE WHEN contains(lower(payment_method), 'bkash') "
+    "THEN 'Paid by Bkash' ELSE 'Paid by SSL' END, ' / ' ORDER BY CASE WHEN contains(lower(payment_method), 'bkash') "
+    "THEN 'Paid by Bkash' ELSE 'Paid by SSL' END) FILTER (WHERE paid), '') AS labels FROM p GROUP BY parcel_key), "
+    "l AS (SELECT *, coalesce(phone, 'order:' || CAST(order_id AS VARCHAR)) AS parcel_key FROM (" + _ORDER_LINES_SQL + ") o), "
+    "ids AS (SELECT parcel_key, coalesce(string_agg(DISTINCT trx_id, ', ' ORDER BY trx_id) "
+    "FILTER (WHERE trx_id IS NOT NULL AND trim(trx_id) <> ''), '') AS ids FROM l GROUP BY parcel_key) "
+    "SELECT lab.parcel_key, CASE WHEN labels <> '' AND ids <> '' THEN labels || ' - ' || ids "
+    "WHEN labels <> '' THEN labels ELSE ids END AS payment_note "
+    "FROM lab JOIN ids ON lab.parcel_key IS NOT DISTINCT FROM ids.parcel_key"
+)
+
+# Reference SQL: digits-only phone keys.
+NORMALIZE_PHONES_SQL = (
+    "WITH v AS (SELECT DISTINCT phone FROM (" + _ORDER_LINES_SQL + ") o), "
+    "d AS (SELECT phone, coalesce(regexp_replace(phone, '\\P{Nd}', '', 'g'), '') AS digits FROM v) "
+    "SELECT phone, CASE WHEN digits = '' THEN '' WHEN starts_with(digits, '0') OR starts_with(digits, '88') THEN digits "
+    "ELSE '0' || digits END AS clean_phone FROM d"
+)
