@@ -349,3 +349,39 @@ TIMEFRAME_LABEL_SQL = (
     "THEN strftime(lo, '%B') || '_' || strftime(lo, '%Y') "
     "ELSE strftime(lo, '%d%b') || '_to_' || strftime(hi, '%d%b') || '_' || strftime(hi, '%y') END AS label FROM b"
 )
+
+# Reference SQL: sorted filter choices per facet.
+FACET_OPTIONS_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), o AS ("
+    "SELECT DISTINCT 'category' AS facet, NULL::VARCHAR AS parent, category AS value FROM s WHERE category IS NOT NULL "
+    "UNION SELECT DISTINCT 'sub_category', category, sub_category FROM s WHERE sub_category IS NOT NULL "
+    "AND sub_category NOT IN ('All', 'N/A') AND sub_category <> category "
+    "UNION SELECT DISTINCT 'identity', NULL, identity FROM s WHERE identity IS NOT NULL "
+    "UNION SELECT DISTINCT 'size', NULL, size FROM s WHERE size IS NOT NULL) "
+    "SELECT facet, parent, value, row_number() OVER (PARTITION BY facet, parent ORDER BY value::BLOB)::INT AS position FROM o"
+)
+
+# Reference SQL: row volume, amount per row, cancellation share and top district.
+BUSINESS_INSIGHTS_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), t AS (SELECT count(*) AS n, sum(amount) AS a, "
+    "count(*) FILTER (WHERE contains(lower(status), 'cancel')) AS c FROM s), "
+    "d AS (SELECT state FROM s WHERE state IS NOT NULL GROUP BY state ORDER BY count(*) DESC, state LIMIT 1) "
+    "SELECT n AS row_count, CASE WHEN n > 0 THEN a::DOUBLE / n END AS amount_per_row, "
+    "CASE WHEN n > 0 THEN 100.0::DOUBLE * c / n END AS cancel_pct, "
+    "CASE WHEN n > 0 THEN 100.0::DOUBLE * c / n > 15 END AS cancel_warning, (SELECT state FROM d) AS top_district FROM t"
+)
+
+# Reference SQL: support, confidence both ways and lift for every pair.
+ASSOCIATION_RULES_SQL = (
+    "WITH s AS (SELECT * FROM (" + SALES_LINES_SQL + ") x WHERE order_id IS NOT NULL), "
+    "m AS (SELECT order_id FROM s GROUP BY order_id HAVING count(*) > 1), "
+    "b AS (SELECT DISTINCT order_id, base_product AS p FROM s WHERE order_id IN (SELECT order_id FROM m)), "
+    "pr AS (SELECT x.p AS product_a, y.p AS product_b, count(*) AS f FROM b x JOIN b y "
+    "ON x.order_id = y.order_id AND x.p::BLOB < y.p::BLOB GROUP BY x.p, y.p), "
+    "it AS (SELECT p, count(*) AS n FROM b GROUP BY p), "
+    "tot AS (SELECT (SELECT total_orders FROM (" + BASKET_METRICS_SQL + ") q) AS big_n, (SELECT count(*) FROM m) AS big_m) "
+    "SELECT product_a, product_b, f AS frequency, round(100.0::DOUBLE * f / big_n, 2) AS support, "
+    "round(100.0::DOUBLE * f / a.n, 2) AS confidence_ab, round(100.0::DOUBLE * f / b2.n, 2) AS confidence_ba, "
+    "round((f::DOUBLE / big_m) / greatest((a.n::DOUBLE / big_m) * (b2.n::DOUBLE / big_m), 0.001), 2) AS lift "
+    "FROM pr JOIN it a ON a.p = pr.product_a JOIN it b2 ON b2.p = pr.product_b, tot"
+)
