@@ -86,3 +86,64 @@ SELECT day, cutoff, shift_start,
   (cutoff - shift_start) > INTERVAL 28 HOUR AS merged
 FROM s
 """
+
+# Reference SQL (DuckDB): line items of each order's latest polled version.
+STORE_ORDER_LINES_SQL = r"""
+WITH m AS (SELECT id, max(polled_at) AS mp FROM store_orders GROUP BY id),
+t AS (SELECT DISTINCT ON (s.id) s.* FROM store_orders s JOIN m ON s.id = m.id AND s.polled_at = m.mp),
+e AS (SELECT t.*, unnest(range(len(line_items))) AS pos FROM t),
+x AS (SELECT e.*, regexp_replace(date_created, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS dc, line_items[pos + 1] AS it FROM e)
+SELECT id AS order_id, pos::INT AS item_pos, it.id AS line_id,
+  CASE
+    WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$')
+      THEN try_strptime(substr(dc, 1, 19), '%Y-%m-%dT%H:%M:%S')
+    WHEN regexp_matches(dc, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%d/%m/%Y %H:%M')
+  END AS order_ts,
+  status, trim(concat_ws(' ', coalesce(billing.first_name, ''), coalesce(billing.last_name, ''))) AS customer_name,
+  billing.phone AS phone, billing.state AS state, shipping.address_1 AS address, shipping.city AS city,
+  it.name AS item_name, it.sku AS sku, CAST(it.price AS DECIMAL(18,4)) AS unit_price,
+  CAST(it.quantity AS DECIMAL(12,3)) AS quantity,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(total, ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS order_total,
+  payment_method_title AS payment_method, nullif(transaction_id, '') AS trx_id, polled_at
+FROM x
+"""
+
+# Reference SQL: the live working set for 2026-04-30 20:00.
+MERGE_ORDER_FEEDS_SQL = (
+    "WITH l AS (" + STORE_ORDER_LINES_SQL + "), u AS ("
+    "SELECT *, 0 AS feed FROM l WHERE order_ts >= TIMESTAMP '2026-04-25 17:30:00' AND order_ts < TIMESTAMP '2026-05-01 00:00:00' "
+    "AND status IN ('processing', 'completed', 'shipped', 'on-hold', 'pending', 'confirmed') "
+    "UNION ALL SELECT *, 1 AS feed FROM l WHERE status IN ('on-hold', 'pending', 'confirmed')), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY order_id, item_name ORDER BY feed, item_pos) AS rn FROM u) "
+    "SELECT order_id, item_pos, order_ts, status, customer_name, phone, item_name, sku, unit_price, quantity, order_total, "
+    "payment_method, CASE WHEN feed = 0 THEN 'recent' ELSE 'open' END AS feed FROM r WHERE rn = 1"
+)
+
+# Reference SQL: banner numbers over the working set.
+STATUS_COUNTS_SQL = (
+    "SELECT count(DISTINCT order_id) AS orders, coalesce(sum(quantity * unit_price), 0) AS revenue, "
+    "count(DISTINCT order_id) FILTER (WHERE status IN ('processing', 'on-hold', 'pending')) AS open_orders FROM ("
+    + MERGE_ORDER_FEEDS_SQL + ") f"
+)
+
+# Reference SQL: age of the oldest backlog order at 2026-04-30 20:00.
+BACKLOG_AGE_SQL = (
+    "WITH b AS (SELECT min(order_ts) AS oldest_ts FROM (" + MERGE_ORDER_FEEDS_SQL + ") f "
+    "WHERE status IN ('on-hold', 'pending') OR (status = 'processing' AND order_ts > TIMESTAMP '2026-04-30 17:45:00')), "
+    "a AS (SELECT oldest_ts, date_diff('second', oldest_ts, TIMESTAMP '2026-04-30 20:00:00') AS age FROM b) "
+    "SELECT oldest_ts, age AS age_seconds, CAST(trunc(age / 3600) AS BIGINT) AS hours, "
+    "CAST(trunc((age % 3600) / 60) AS BIGINT) AS minutes, coalesce(trunc(age / 3600) >= 12, false) AS alert FROM a"
+)
+
+# Reference SQL: active / previous / backlog flags at 2026-04-30 20:00.
+SHIFT_PARTITIONS_SQL = (
+    "WITH bd AS (SELECT * FROM (" + SHIFT_BOUNDS_SQL + ") q WHERE day = DATE '2026-04-30'), f AS ("
+    + MERGE_ORDER_FEEDS_SQL + ") "
+    "SELECT order_id, item_pos, status, order_ts, "
+    "coalesce((status IN ('completed', 'shipped', 'pending') AND order_ts >= bd.shift_start AND order_ts <= bd.cutoff + INTERVAL 30 MINUTE) "
+    "OR (status = 'processing' AND order_ts <= bd.cutoff + INTERVAL 15 MINUTE) OR status = 'confirmed', false) AS active, "
+    "coalesce(status IN ('completed', 'shipped') AND order_ts >= bd.previous_start AND order_ts < bd.shift_start, false) AS previous, "
+    "coalesce(status IN ('on-hold', 'pending') OR (status = 'processing' AND order_ts > bd.cutoff + INTERVAL 15 MINUTE), false) AS backlog, "
+    "'Today' AS default_view FROM f, bd"
+)
