@@ -385,3 +385,19 @@ ASSOCIATION_RULES_SQL = (
     "round((f::DOUBLE / big_m) / greatest((a.n::DOUBLE / big_m) * (b2.n::DOUBLE / big_m), 0.001), 2) AS lift "
     "FROM pr JOIN it a ON a.p = pr.product_a JOIN it b2 ON b2.p = pr.product_b, tot"
 )
+
+# Reference SQL: category of every distinct item name (null included).
+CLASSIFY_CATEGORY_SQL = _reference_sql("category_reference.sql").replace("__ORDER_LINES__", ORDER_LINES_SQL)
+
+# Reference SQL: sub-category of every distinct (item name, category) of the sales lines.
+CLASSIFY_SUBCATEGORY_SQL = "SELECT DISTINCT item_name, category, sub_category FROM (" + SALES_LINES_SQL + ") s"
+
+# Reference SQL: base product and size of every distinct item name.
+SPLIT_PRODUCT_NAMES_SQL = (
+    "SELECT item_name, "
+    "regexp_replace(CASE WHEN strpos(item_name, ' - ') > 0 THEN regexp_extract(item_name, '(?s)^(.*) - ', 1) ELSE item_name END, "
+    "'^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS base_product, "
+    "CASE WHEN strpos(item_name, ' - ') > 0 THEN regexp_replace(regexp_extract(item_name, '(?s)^.* - (.*)$', 1), "
+    "'^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') ELSE 'N/A' END AS size "
+    "FROM (SELECT DISTINCT item_name FROM (" + ORDER_LINES_SQL + ") o) d"
+)
