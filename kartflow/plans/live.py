@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kartflow.functions.times import ntz
 from kartflow.operators import live as L
 from kartflow.operators import shifts as H
-from kartflow.plans.sales import sales_lines
+from kartflow.plans.sales import SALES_LINES_SQL, sales_lines
 from kartflow.sources.sinks import write_table
 from kartflow.sources.tables import read_table
 
@@ -147,3 +147,72 @@ SHIFT_PARTITIONS_SQL = (
     "coalesce(status IN ('on-hold', 'pending') OR (status = 'processing' AND order_ts > bd.cutoff + INTERVAL 15 MINUTE), false) AS backlog, "
     "'Today' AS default_view FROM f, bd"
 )
+
+# Reference SQL (DuckDB): every polled line once, with the values of its earliest poll.
+STREAM_ORDER_LINES_SQL = r"""
+WITH e AS (SELECT s.*, unnest(range(len(line_items))) AS pos FROM store_orders s),
+x AS (SELECT e.*, line_items[pos + 1] AS it, regexp_replace(date_created, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS dc FROM e),
+f AS (
+  SELECT id AS order_id, it.id AS line_id, pos::INT AS item_pos,
+    CASE
+      WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$')
+        THEN try_strptime(substr(dc, 1, 19), '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_matches(dc, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%d/%m/%Y %H:%M')
+    END AS order_ts,
+    status, billing.phone AS phone, it.name AS item_name, it.sku AS sku, CAST(it.price AS DECIMAL(18,4)) AS unit_price,
+    CAST(it.quantity AS DECIMAL(12,3)) AS quantity, polled_at
+  FROM x
+)
+SELECT DISTINCT ON (order_id, line_id) * FROM f ORDER BY order_id, line_id, polled_at
+"""
+
+# Reference SQL: the latest state of every order.
+STREAM_ORDER_STATE_SQL = r"""
+WITH m AS (SELECT id, max(polled_at) AS mp FROM store_orders GROUP BY id),
+t AS (SELECT DISTINCT ON (s.id) s.* FROM store_orders s JOIN m ON s.id = m.id AND s.polled_at = m.mp),
+x AS (SELECT t.*, regexp_replace(date_created, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS dc FROM t)
+SELECT id AS order_id, status,
+  CASE
+    WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_matches(dc, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$')
+      THEN try_strptime(substr(dc, 1, 19), '%Y-%m-%dT%H:%M:%S')
+    WHEN regexp_matches(dc, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$') THEN try_strptime(dc, '%d/%m/%Y %H:%M')
+  END AS order_ts,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(total, ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS order_total,
+  payment_method_title AS payment_method, len(line_items)::INT AS item_count, polled_at
+FROM x
+"""
+
+
+def _shift_calendar_sql(days_sql: str) -> str:
+    """Calendar (day -> shift day, first merged day) around the given days."""
+    return (
+        "hol AS (" + HOLIDAY_CALENDAR_SQL + "), "
+        "rng AS (SELECT min(day) - 60 AS lo, max(day) + 60 AS hi FROM (" + days_sql + ") q), "
+        "cal0 AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM rng), "
+        "cal1 AS (SELECT day, isodow(day) = 5 OR day IN (SELECT day FROM hol) AS off FROM cal0), "
+        "cal AS (SELECT day, min(CASE WHEN NOT off THEN day END) OVER (ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) "
+        "AS shift_day, max(CASE WHEN NOT off THEN day END) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+        "AS prev_work FROM cal1)"
+    )
+
+
+# Reference SQL: running totals per shift day over the streamed lines.
+STREAM_SHIFT_TOTALS_SQL = (
+    "WITH l AS (SELECT *, CAST(order_ts + INTERVAL 390 MINUTE AS DATE) AS d0 FROM (" + STREAM_ORDER_LINES_SQL + ") q "
+    "WHERE order_ts IS NOT NULL), " + _shift_calendar_sql("SELECT d0 AS day FROM l") + " "
+    "SELECT cal.shift_day, count(*) AS lines, sum(quantity) AS quantity, sum(unit_price * quantity) AS revenue "
+    "FROM l JOIN cal ON cal.day = l.d0 GROUP BY cal.shift_day"
+)
+
+# Reference SQL: orders, items and revenue per past shift, off days merged forward.
+SHIFT_HISTORY_SQL = (
+    "WITH l AS (SELECT *, CAST(order_ts + INTERVAL 390 MINUTE AS DATE) AS d0 FROM (" + SALES_LINES_SQL + ") q "
+    "WHERE order_ts IS NOT NULL), " + _shift_calendar_sql("SELECT d0 AS day FROM l") + ", "
+    "starts AS (SELECT day AS shift_day, prev_work + 1 AS first_day FROM cal WHERE shift_day = day) "
+    "SELECT c.shift_day, CAST(st.first_day AS TIMESTAMP) + INTERVAL 17 HOUR + INTERVAL 30 MINUTE - INTERVAL 1 DAY AS shift_start, "
+    "CAST(c.shift_day AS TIMESTAMP) + INTERVAL 17 HOUR + INTERVAL 30 MINUTE AS cutoff, count(DISTINCT l.order_id) AS orders, "
+    "sum(l.quantity) AS items, sum(l.amount) AS revenue "
+    "FROM l JOIN cal c ON c.day = l.d0 JOIN starts st ON st.shift_day = c.shift_day GROUP BY c.shift_day, st.first_day"
+)
