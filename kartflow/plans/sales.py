@@ -401,3 +401,32 @@ SPLIT_PRODUCT_NAMES_SQL = (
     "'^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') ELSE 'N/A' END AS size "
     "FROM (SELECT DISTINCT item_name FROM (" + ORDER_LINES_SQL + ") o) d"
 )
+
+# Reference SQL: each category's share of revenue and quantity.
+CATEGORY_SHARES_SQL = (
+    "WITH c AS (SELECT category, sum(quantity) AS quantity, sum(amount) AS amount FROM (" + SALES_LINES_SQL + ") s "
+    "GROUP BY category), t AS (SELECT sum(quantity) AS tq, sum(amount) AS ta FROM c) "
+    "SELECT category, quantity, amount, "
+    "CASE WHEN ta > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * 100 / ta, 2)::DOUBLE END AS revenue_pct, "
+    "CASE WHEN tq > 0 THEN round(CAST(quantity AS DECIMAL(38,10)) * 100 / tq, 2)::DOUBLE END AS quantity_pct FROM c, t"
+)
+
+# Reference SQL: the four KPIs of April 2026 against March 2026.
+PERIOD_DELTAS_SQL = (
+    "WITH s AS (SELECT *, CASE WHEN order_ts >= TIMESTAMP '2026-04-01' AND order_ts < TIMESTAMP '2026-05-01' THEN 'current' "
+    "WHEN order_ts >= TIMESTAMP '2026-03-01' AND order_ts < TIMESTAMP '2026-04-01' THEN 'previous' END AS period FROM ("
+    + SALES_LINES_SQL + ") x), "
+    "o AS (SELECT period, order_id, phone, sum(amount) AS v FROM s WHERE period IS NOT NULL AND order_id IS NOT NULL "
+    "AND phone IS NOT NULL GROUP BY period, order_id, phone), "
+    "k AS (SELECT p.period, (SELECT coalesce(sum(quantity), 0) FROM s WHERE s.period = p.period)::DOUBLE AS items, "
+    "(SELECT coalesce(sum(amount), 0) FROM s WHERE s.period = p.period)::DOUBLE AS revenue, "
+    "(SELECT count(*) FROM o WHERE o.period = p.period)::DOUBLE AS orders, "
+    "(SELECT coalesce(avg(v)::DOUBLE, 0) FROM o WHERE o.period = p.period) AS avg_basket_value, "
+    "(SELECT count(*) FROM s WHERE s.period = p.period) AS n FROM (VALUES ('current'), ('previous')) p(period)), "
+    "u AS (SELECT period, n, 'items' AS kpi, items AS v FROM k UNION ALL SELECT period, n, 'revenue', revenue FROM k "
+    "UNION ALL SELECT period, n, 'orders', orders FROM k UNION ALL SELECT period, n, 'avg_basket_value', avg_basket_value FROM k) "
+    "SELECT kpi, max(v) FILTER (WHERE period = 'current') AS current, "
+    "max(CASE WHEN n > 0 THEN v END) FILTER (WHERE period = 'previous') AS previous, "
+    "max(v) FILTER (WHERE period = 'current') - max(CASE WHEN n > 0 THEN v END) FILTER (WHERE period = 'previous') AS delta "
+    "FROM u GROUP BY kpi"
+)
