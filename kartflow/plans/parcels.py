@@ -135,3 +135,22 @@ NORMALIZE_PHONES_SQL = (
     "SELECT phone, CASE WHEN digits = '' THEN '' WHEN starts_with(digits, '0') OR starts_with(digits, '88') THEN digits "
     "ELSE '0' || digits END AS clean_phone FROM d"
 )
+
+# Reference SQL (DuckDB): the courier's area tree flattened, childless levels kept.
+FLATTEN_GAZETTEER_SQL = r"""
+WITH c AS (
+  SELECT city_id, regexp_replace(city_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS city,
+    CASE WHEN zones IS NULL OR len(zones) = 0 THEN [NULL] ELSE zones END AS zs
+  FROM courier_areas
+),
+z AS (SELECT city_id, city, unnest(zs) AS z FROM c),
+z2 AS (
+  SELECT city_id, city, z.zone_id AS zone_id, regexp_replace(z.zone_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS zone,
+    CASE WHEN z.areas IS NULL OR len(z.areas) = 0 THEN [NULL] ELSE z.areas END AS ar
+  FROM z
+),
+a AS (SELECT city_id, city, zone_id, zone, unnest(ar) AS a FROM z2)
+SELECT city_id, city, zone_id, zone, a.area_id AS area_id,
+  regexp_replace(a.area_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS area
+FROM a
+"""

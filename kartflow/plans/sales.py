@@ -430,3 +430,23 @@ PERIOD_DELTAS_SQL = (
     "max(v) FILTER (WHERE period = 'current') - max(CASE WHEN n > 0 THEN v END) FILTER (WHERE period = 'previous') AS delta "
     "FROM u GROUP BY kpi"
 )
+
+
+def _period_ranking_sql(start: str, end: str) -> str:
+    """Product ranking over the sales lines of one half-open period."""
+    return (
+        "WITH s AS (SELECT * FROM (" + SALES_LINES_SQL + f") x WHERE order_ts >= TIMESTAMP '{start}' "
+        f"AND order_ts < TIMESTAMP '{end}'), p AS (SELECT item_name, sku, sum(quantity) AS quantity, "
+        "sum(amount) AS amount FROM s GROUP BY item_name, sku) "
+        "SELECT row_number() OVER (ORDER BY amount DESC, item_name, sku) AS rank, item_name, sku, quantity, amount FROM p"
+    )
+
+
+# Reference SQL: April 2026 products against their best March row by SKU.
+PRODUCT_VELOCITY_SQL = (
+    "WITH c AS (" + _period_ranking_sql("2026-04-01", "2026-05-01") + "), "
+    "p AS (" + _period_ranking_sql("2026-03-01", "2026-04-01") + "), "
+    "b AS (SELECT sku, arg_min(quantity, (-amount, rank)) AS prev_quantity FROM p GROUP BY sku) "
+    "SELECT c.item_name, c.sku, c.quantity, b.prev_quantity, CASE WHEN c.quantity > b.prev_quantity THEN 'up' "
+    "WHEN c.quantity < b.prev_quantity THEN 'down' END AS velocity FROM c LEFT JOIN b USING (sku)"
+)
