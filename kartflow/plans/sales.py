@@ -450,3 +450,16 @@ PRODUCT_VELOCITY_SQL = (
     "SELECT c.item_name, c.sku, c.quantity, b.prev_quantity, CASE WHEN c.quantity > b.prev_quantity THEN 'up' "
     "WHEN c.quantity < b.prev_quantity THEN 'down' END AS velocity FROM c LEFT JOIN b USING (sku)"
 )
+
+# Reference SQL: the metrics record with per-category maps, as of 2026-05-01.
+METRIC_SNAPSHOT_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + "), o AS (SELECT order_id, phone, sum(amount) AS v FROM s "
+    "WHERE order_id IS NOT NULL AND phone IS NOT NULL GROUP BY order_id, phone), "
+    "c AS (SELECT category, sum(quantity) AS q, sum(amount) AS a FROM s GROUP BY category) "
+    "SELECT TIMESTAMP '2026-05-01 00:00:00' AS as_of, "
+    "CAST(trunc((SELECT coalesce(sum(quantity), 0) FROM s)) AS BIGINT) AS total_quantity, "
+    "(SELECT coalesce(sum(amount), 0) FROM s) AS total_revenue, (SELECT count(*) FROM o) AS total_orders, "
+    "(SELECT coalesce(round(CAST(sum(v) AS DECIMAL(38,10)) / count(*), 2)::DOUBLE, 0) FROM o) AS avg_basket_value, "
+    "(SELECT coalesce(map_from_entries(list((category, CAST(trunc(q) AS BIGINT)))), MAP {}) FROM c) AS quantity_by_category, "
+    "(SELECT coalesce(map_from_entries(list((category, round(a, 2)::DECIMAL(28,2)))), MAP {}) FROM c) AS revenue_by_category"
+)
