@@ -463,3 +463,18 @@ METRIC_SNAPSHOT_SQL = (
     "(SELECT coalesce(map_from_entries(list((category, CAST(trunc(q) AS BIGINT)))), MAP {}) FROM c) AS quantity_by_category, "
     "(SELECT coalesce(map_from_entries(list((category, round(a, 2)::DECIMAL(28,2)))), MAP {}) FROM c) AS revenue_by_category"
 )
+
+# Reference SQL: the sales report's category summary with shares (no date bounds).
+SALES_REPORT_SQL = (
+    "WITH c AS (SELECT category, sub_category, sum(quantity) AS quantity, sum(amount) AS amount FROM (" + SALES_LINES_SQL + ") s "
+    "GROUP BY category, sub_category), t AS (SELECT sum(quantity) AS tq, sum(amount) AS ta FROM c) "
+    "SELECT category, sub_category, quantity, amount, "
+    "CASE WHEN ta > 0 THEN round(CAST(amount AS DECIMAL(38,10)) * 100 / ta, 2)::DOUBLE END AS revenue_share, "
+    "CASE WHEN tq > 0 THEN round(CAST(quantity AS DECIMAL(38,10)) * 100 / tq, 2)::DOUBLE END AS quantity_share FROM c, t"
+)
+
+# Reference SQL: lines in Sylhet, or every line when there is none.
+FILTER_OR_ALL_SQL = (
+    "WITH s AS (" + SALES_LINES_SQL + ") SELECT line_seq, city, item_name, amount FROM s "
+    "WHERE city = 'Sylhet' OR NOT EXISTS (SELECT 1 FROM s WHERE city = 'Sylhet')"
+)
