@@ -154,3 +154,19 @@ SELECT city_id, city, zone_id, zone, a.area_id AS area_id,
   regexp_replace(a.area_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS area
 FROM a
 """
+
+
+def _zone_case_sql() -> str:
+    from kartflow.functions.geo import ZONES
+
+    whens = " ".join(f"WHEN regexp_matches(a, '\\b{z.lower()}\\b') THEN '{z}'" for z in ZONES)
+    return f"CASE {whens} ELSE '' END"
+
+
+# Reference SQL (DuckDB): the first listed zone named in each distinct address.
+EXTRACT_ZONES_SQL = (
+    "WITH v AS (SELECT DISTINCT address FROM (" + _ORDER_LINES_SQL + ") o), "
+    "w AS (SELECT address, lower(address) AS a FROM v) "
+    "SELECT address, CASE WHEN a IS NULL OR regexp_replace(a, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') = '' OR a = 'nan' "
+    "THEN '' ELSE " + _zone_case_sql() + " END AS zone FROM w"
+)
