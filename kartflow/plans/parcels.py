@@ -170,3 +170,36 @@ EXTRACT_ZONES_SQL = (
     "SELECT address, CASE WHEN a IS NULL OR regexp_replace(a, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') = '' OR a = 'nan' "
     "THEN '' ELSE " + _zone_case_sql() + " END AS zone FROM w"
 )
+
+# Reference SQL: a verification link per parcel with a salted reference code.
+VERIFICATION_LINKS_SQL = (
+    "WITH m AS (SELECT parcel_key, CASE WHEN merchant_order_ids = '' THEN 'N/A' ELSE merchant_order_ids END AS mid "
+    "FROM (" + PARCEL_AMOUNTS_SQL + ") a) "
+    "SELECT parcel_key, mid AS merchant_order_id, substr(sha256('salt-0|' || mid), 1, 8) AS code, "
+    "'https://verify.example.invalid/order?id=' || replace(replace(mid, ',', '%2C'), ' ', '%20') || '&code=' "
+    "|| substr(sha256('salt-0|' || mid), 1, 8) AS link FROM m"
+)
+
+
+def _district_values_sql() -> str:
+    from kartflow.functions.geo import DISTRICT_CODES
+
+    return ", ".join(f"('{code.replace('-', '')}', '{name.replace(chr(39), chr(39) * 2)}')" for code, name in DISTRICT_CODES.items())
+
+
+# Reference SQL (DuckDB): district names for the distinct state and city values.
+NORMALIZE_CITIES_SQL = (
+    "WITH o AS (" + _ORDER_LINES_SQL + "), v AS (SELECT state AS value FROM o UNION SELECT city FROM o), "
+    "codes(code, name) AS (VALUES " + _district_values_sql() + "), "
+    "t AS (SELECT value, regexp_replace(value, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS t FROM v), "
+    "x AS (SELECT t.*, lower(t) AS low, c.name AS district FROM t LEFT JOIN codes c ON c.code = replace(upper(t.t), '-', '')) "
+    "SELECT value, CASE WHEN t IS NULL OR t = '' THEN '' WHEN district IS NOT NULL THEN district "
+    "WHEN contains(low, 'brahmanbaria') THEN 'B. Baria' "
+    "WHEN contains(low, 'narsingdi') OR contains(low, 'narsinghdi') THEN 'Narshingdi' "
+    "WHEN contains(low, 'bagura') OR contains(low, 'bogura') THEN 'Bogra' "
+    "WHEN contains(low, 'chattogram') THEN 'Chittagong' "
+    "WHEN contains(low, 'cox') AND contains(low, 'bazar') THEN 'Cox''s Bazar' "
+    "WHEN contains(low, 'chapainawabganj') THEN 'Chapainawabganj' "
+    "ELSE array_to_string(list_transform(regexp_extract_all(t, '(\\p{L}+|\\P{L}+)'), "
+    "lambda r: upper(r[1]) || lower(r[2:])), '') END AS city FROM x"
+)
