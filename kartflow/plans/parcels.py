@@ -10,6 +10,7 @@ from kartflow.functions.text import normalize_phone
 from kartflow.operators import gazetteer as G
 from kartflow.operators import messaging as M
 from kartflow.operators import parcels as P
+from kartflow.plans.sales import CLASSIFY_CATEGORY_SQL as _CLASSIFY_CATEGORY_SQL
 from kartflow.plans.sales import ORDER_LINES_SQL as _ORDER_LINES_SQL
 from kartflow.plans.sales import order_lines
 from kartflow.sources.sinks import write_table
@@ -203,3 +204,25 @@ NORMALIZE_CITIES_SQL = (
     "ELSE array_to_string(list_transform(regexp_extract_all(t, '(\\p{L}+|\\P{L}+)'), "
     "lambda r: upper(r[1]) || lower(r[2:])), '') END AS city FROM x"
 )
+
+# Reference SQL: the item description printed on each parcel's label.
+PARCEL_DESCRIPTION_SQL = (
+    "WITH l AS (SELECT *, coalesce(phone, 'order:' || CAST(order_id AS VARCHAR)) AS parcel_key FROM (" + _ORDER_LINES_SQL + ") o), "
+    "cc AS (" + _CLASSIFY_CATEGORY_SQL + "), "
+    "r AS (SELECT l.parcel_key, l.line_seq, l.quantity, c.category, coalesce(l.item_name, '') || ' - ' || coalesce(l.sku, '') AS item, "
+    "CAST(trunc(l.quantity) AS BIGINT) AS cnt FROM l JOIN cc c ON c.item_name IS NOT DISTINCT FROM l.item_name), "
+    "it AS (SELECT parcel_key, category, item, sum(cnt) AS n, min(line_seq) AS seq FROM r GROUP BY parcel_key, category, item), "
+    "ca AS (SELECT parcel_key, category, sum(n) AS n, min(seq) AS seq, "
+    "string_agg(CASE WHEN n > 1 THEN item || ' (' || n || ' pcs)' ELSE item END, '; ' ORDER BY seq) AS items, "
+    "arg_min(item, seq) AS first_item FROM it GROUP BY parcel_key, category), "
+    "pp AS (SELECT parcel_key, string_agg(n || ' ' || category || ' = ' || items, '; ' ORDER BY seq) AS cats, "
+    "arg_min(first_item, seq) AS first_item FROM ca GROUP BY parcel_key), "
+    "tot AS (SELECT parcel_key, CAST(trunc(sum(quantity)) AS BIGINT) AS total FROM r GROUP BY parcel_key), "
+    "nt AS (" + PARCEL_PAYMENT_NOTE_SQL + ") "
+    "SELECT pp.parcel_key, tot.total AS item_quantity, CASE WHEN tot.total = 1 THEN pp.first_item || "
+    "CASE WHEN coalesce(nt.payment_note, '') <> '' THEN '; ' || nt.payment_note ELSE '' END "
+    "ELSE pp.cats || '; (' || tot.total || ' items' || CASE WHEN coalesce(nt.payment_note, '') <> '' "
+    "THEN ' - ' || nt.payment_note ELSE '' END || ')' END AS item_desc "
+    "FROM pp JOIN tot ON tot.parcel_key IS NOT DISTINCT FROM pp.parcel_key "
+    "LEFT JOIN nt ON nt.parcel_key IS NOT DISTINCT FROM pp.parcel_key"
+)
