@@ -16,6 +16,7 @@ FEED_SCHEMA = (
 )
 
 
+# Orders, phones and products in these tests are made up for the tests.
 def _feed_row(order, pos, ts, status, name="Tee"):
     return (order, pos, ts, status, "A", "017", name, "S", Decimal(10), Decimal(1), Decimal(10), "cash")
 

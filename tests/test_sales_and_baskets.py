@@ -13,6 +13,7 @@ LINE_SCHEMA = (
 )
 
 
+# Customer names, phones and addresses in these tests are made up for the tests.
 def _line(seq, order, name, qty=1, price=100, phone="01000000001", ts=dt.datetime(2026, 4, 2, 10, 0), sku="S1",
           status="completed", total=100, method="Cash on delivery", trx=None):
     return (seq, order, ts, status, "A B", phone, "House 1", "Dhaka", "BD-13", name, sku,
