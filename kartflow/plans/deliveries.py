@@ -25,3 +25,38 @@ def extract_deliveries_loose(spark, tables_dir):
 def extract_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every pasted document and write the delivery-record table."""
     return write_table(D.extract_deliveries(documents(spark, tables_dir)), spark, "deliveries", out_dir)
+
+
+# Reference SQL (DuckDB): loose delivery records, fields found by pattern in each record's text.
+EXTRACT_DELIVERIES_LOOSE_SQL = r"""
+WITH r AS (
+  SELECT doc_id, regexp_extract_all(text, '(DD[0-9]{6}[A-Z0-9]+)', 1) AS ids,
+    string_split_regex(text, 'DD[0-9]{6}[A-Z0-9]+') AS parts FROM delivery_dumps
+),
+e AS (SELECT doc_id, unnest(range(len(ids))) AS i, ids, parts FROM r),
+b AS (SELECT doc_id, i::INT AS record_no, ids[i + 1] AS consignment_id, trim(parts[i + 2]) AS body FROM e),
+f AS (
+  SELECT *, regexp_extract(body, '\b([0-9]{6})\b', 1) AS order_id,
+    regexp_extract(body, '(Northwind Online|w NORTHWIND CITY OUTLET|c NORTHWIND EAST OUTLET)', 1) AS store FROM b
+),
+g AS (
+  SELECT *, list_filter(list_transform(string_split_regex(body, '\r?\n'), lambda x: trim(x)), lambda l:
+    l <> '' AND NOT regexp_matches(l, '^01[0-9]{9}') AND NOT regexp_matches(l, '^\p{Nd}+$')
+    AND NOT list_contains(['At Delivery Hub', 'Paid Return', 'Urgent Delivery Requested', 'Returned'], l)
+    AND NOT (contains(lower(l), 'type:') OR contains(lower(l), 'parcel') OR contains(lower(l), 'cod')
+      OR contains(lower(l), 'charge') OR contains(lower(l), 'discount') OR contains(lower(l), 'paid')
+      OR contains(lower(l), 'unpaid') OR contains(lower(l), 'view pod') OR contains(lower(l), 'action')
+      OR contains(lower(l), 'updated on'))
+    AND NOT (store <> '' AND contains(lower(l), lower(store)))
+    AND NOT (order_id <> '' AND contains(lower(l), order_id))) AS info FROM f
+)
+SELECT doc_id, record_no, consignment_id, order_id, store, coalesce(info[1], '') AS recipient_name,
+  array_to_string(info[2:], ', ') AS address, regexp_extract(body, '(01[0-9]{9})', 1) AS phone,
+  regexp_extract(body, '(At Delivery Hub|Paid Return|Urgent Delivery Requested|Returned)', 1) AS delivery_status,
+  regexp_extract(body, 'Updated on\s*([0-9/]+)', 1) AS status_updated_on,
+  coalesce(TRY_CAST(nullif(replace(regexp_extract(body, 'COD\s*৳?\s*([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', ''), '') AS DECIMAL(18,4)), 0) AS cod_amount,
+  coalesce(TRY_CAST(nullif(replace(regexp_extract(body, 'Charge\s*৳?\s*([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', ''), '') AS DECIMAL(18,4)), 0) AS charge,
+  coalesce(TRY_CAST(nullif(replace(regexp_extract(body, 'Discount\s*৳?\s*([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', ''), '') AS DECIMAL(18,4)), 0) AS discount,
+  CASE WHEN contains(body, 'Paid') AND NOT contains(body, 'Unpaid') THEN 'Paid' ELSE 'Unpaid' END AS payment_status
+FROM g
+"""
