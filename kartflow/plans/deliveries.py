@@ -60,3 +60,49 @@ SELECT doc_id, record_no, consignment_id, order_id, store, coalesce(info[1], '')
   CASE WHEN contains(body, 'Paid') AND NOT contains(body, 'Unpaid') THEN 'Paid' ELSE 'Unpaid' END AS payment_status
 FROM g
 """
+
+# Reference SQL (DuckDB): strict delivery records read by line position.
+EXTRACT_DELIVERIES_STRICT_SQL = r"""
+WITH l AS (
+  SELECT doc_id, unnest(string_split_regex(text, '\r?\n')) AS raw, unnest(range(len(string_split_regex(text, '\r?\n')))) AS pos
+  FROM delivery_dumps
+),
+k AS (
+  SELECT doc_id, pos, trim(raw) AS line FROM l
+  WHERE trim(raw) <> '' AND trim(raw) NOT IN ('Cons. ID', 'Order ID', 'Store', 'Recipient Info', 'Delivery Status', 'Amount', 'Payment', 'Action')
+),
+n AS (
+  SELECT *, sum(CASE WHEN regexp_matches(line, '^[A-Z]{2}[0-9]{6}[A-Z0-9]+$') THEN 1 ELSE 0 END)
+    OVER (PARTITION BY doc_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec FROM k
+),
+g AS (SELECT doc_id, rec, list(line ORDER BY pos) AS ls FROM n WHERE rec > 0 GROUP BY doc_id, rec),
+b AS (
+  SELECT doc_id, (rec - 1)::INT AS record_no, ls[1] AS consignment_id,
+    CASE WHEN starts_with(coalesce(ls[2], ''), 'Type') THEN ls[3:] ELSE ls[2:] END AS b FROM g
+),
+a AS (SELECT *, b[7:] AS after FROM b),
+u AS (SELECT *, coalesce(list_position(list_transform(after, lambda x: starts_with(x, 'Updated on')), true), 0) AS u FROM a),
+v AS (
+  SELECT *, CASE WHEN u > 0 THEN after[1:u - 1] ELSE after END AS st,
+    CASE WHEN u > 0 THEN after[u + 1:] ELSE [] END AS tl,
+    CASE WHEN u > 0 THEN trim(substr(after[u], 11)) ELSE '' END AS upd FROM u
+)
+SELECT doc_id, record_no, consignment_id, coalesce(b[1], '') AS type, coalesce(b[2], '') AS order_id,
+  coalesce(b[3], '') AS store, coalesce(b[4], '') AS recipient_name, coalesce(b[5], '') AS address,
+  coalesce(b[6], '') AS phone, array_to_string(st, '; ') AS delivery_status, upd AS status_updated_on,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(tl[1], ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS cod_amount,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(tl[2], ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS charge,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(tl[3], ',', ''), '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)', 0), '') AS DECIMAL(18,4)), 0) AS discount,
+  coalesce(tl[4], '') AS payment_status,
+  array_to_string(list_filter(tl[5:], lambda x: NOT starts_with(x, 'Type')), ', ') AS action
+FROM v
+"""
+
+# Reference SQL: strict records per document, loose ones where strict finds none.
+EXTRACT_DELIVERIES_SQL = (
+    "WITH s AS (SELECT * FROM (" + EXTRACT_DELIVERIES_STRICT_SQL + ") a), lo AS (SELECT * FROM (" + EXTRACT_DELIVERIES_LOOSE_SQL
+    + ") b) SELECT doc_id, record_no, 'strict' AS parser, consignment_id, type, order_id, store, recipient_name, address, "
+    "phone, delivery_status, status_updated_on, cod_amount, charge, discount, payment_status, action FROM s UNION ALL "
+    "SELECT doc_id, record_no, 'loose', consignment_id, '', order_id, store, recipient_name, address, phone, delivery_status, "
+    "status_updated_on, cod_amount, charge, discount, payment_status, '' FROM lo WHERE doc_id NOT IN (SELECT doc_id FROM s)"
+)
