@@ -33,7 +33,7 @@ SHINGLE = 5
 BUCKETS = 1 << 18
 #: Bits of the filter that tells the sets to verify.
 FILTER_BITS = 1 << 25
-SET = pa.struct([("set_id", pa.int64()), ("n_shingles", pa.int64())])
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MEMBERS = pa.struct([("set_id", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -53,8 +53,11 @@ def shingle_set(text: bytes, hashes: WordCache) -> np.ndarray:
     width = min(SHINGLE, len(words))
     keys = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + ids[i: len(ids) - width + 1 + i])
-    return np.unique(keys)
+        keys *= MULTIPLIER
+        keys += ids[i: len(ids) - width + 1 + i]
+    keys = _mix(keys)
+    keys.sort()
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -71,7 +74,7 @@ def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_from: int) -> t
     if rare > spare:
         return ordered[: spare + 1], np.arange(spare + 1)
     extended = ordered[rare: rare + 2 * (spare - rare) + 3]
-    pairs = _mix(extended[:-1] * np.uint64(0x9E3779B97F4A7C15) + extended[1:])
+    pairs = _mix(extended[:-1] * MULTIPLIER + extended[1:])
     return np.concatenate([ordered[:rare], pairs]), np.concatenate([np.arange(rare), np.full(len(pairs), rare)])
 
 
@@ -79,22 +82,39 @@ def _word_hashes() -> WordCache:
     return WordCache(xxhash.xxh3_64_intdigest)
 
 
-def _count_loads(texts: DataFrame) -> np.ndarray:
-    """How many distinct sets' shingles fall into each bucket: an array of fixed length, summed by Spark."""
+def _survey(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, set_id, n_shingles`` of each document and, in rows of their own, ``bucket, n``: counts of distinct sets' shingles."""
 
-    def count(batches):
+    def survey(batches):
         total, hashes, seen = np.zeros(BUCKETS, np.int64), _word_hashes(), set()
         for batch in batches:
+            keys, lengths, buckets = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), hashes)
-                key = set_id(shingles)
-                if key not in seen:
-                    seen.add(key)
-                    np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
+                keys.append(set_id(shingles))
+                lengths.append(len(shingles))
+                if keys[-1] not in seen:
+                    seen.add(keys[-1])
+                    buckets.append((shingles % np.uint64(BUCKETS)).astype(np.int32))
+                if len(buckets) == 256:
+                    total += np.bincount(np.concatenate(buckets), minlength=BUCKETS)
+                    buckets = []
+            if buckets:
+                total += np.bincount(np.concatenate(buckets), minlength=BUCKETS)
+            none = pa.nulls(len(keys), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(lengths, pa.int64()), none, none], names=names)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(used), pa.array(total[used])], names=names)
+
+    names = ["doc_id", "set_id", "n_shingles", "bucket", "n"]
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
+    return texts.mapInArrow(survey, ", ".join(f"{name} long" for name in names))
+
 
-    table = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+def _loads(survey: DataFrame) -> np.ndarray:
+    """The counts as an array of fixed length."""
+    table = survey.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     loads = np.zeros(BUCKETS, np.int64)
     loads[table["bucket"].to_numpy()] = table["n"].to_numpy()
     return loads
@@ -126,22 +146,19 @@ def _index(texts: DataFrame, loads: np.ndarray) -> DataFrame:
     return texts.mapInArrow(entries, "key long, set_id long, n int, before int")
 
 
-def _may_link(n: str, before: str, other_n: str, other_before: str):
-    """Whether the shingles from here on can still make 80 % of the union."""
-    return 9 * F.least(F.col(n) - F.col(before), F.col(other_n) - F.col(other_before)) >= 4 * (F.col(n) + F.col(other_n))
+def _may_link(n: str, before: str, other_n: str, other_rest: str):
+    """Whether the shingles from here on, ``other_rest`` on the other side, can still make 80 % of the union."""
+    return 9 * F.least(F.col(n) - F.col(before), F.col(other_rest)) >= 4 * (F.col(n) + F.col(other_n))
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets have 80 % of their union in common."""
-    pairs = write_table(pairs, pairs.sparkSession, "set-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    slots = ids.select(F.pmod("id", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.floor(F.col("slot") / 63).alias("word")).agg(
+def _members(ids: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
+    """``set_id, shingles`` of the sets in ``ids`` and of few others: a bit filter of fixed size tells tasks which to return."""
+    spark = documents.sparkSession
+    slots = ids.select(F.pmod("set_id", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.floor(F.col("slot") / 63).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot % 63)))").alias("bits")).toArrow()
-    if not slots.num_rows:
-        return pairs
-    wanted = np.zeros(FILTER_BITS // 63 + 1, np.int64)
-    wanted[slots["word"].to_numpy()] = slots["bits"].to_numpy()
-    wanted = pairs.sparkSession.sparkContext.broadcast(wanted)
+    bits = np.zeros(FILTER_BITS // 63 + 1, np.int64)
+    bits[slots["word"].to_numpy()] = slots["bits"].to_numpy()
+    wanted = spark.sparkContext.broadcast(bits)
 
     def start():
         hashes = _word_hashes()
@@ -150,21 +167,27 @@ def _verified(pairs: DataFrame, documents: DataFrame, text_col: str) -> DataFram
             shingles = shingle_set(text, hashes)
             key = set_id(shingles)
             at = key % FILTER_BITS
-            return (key, shingles.tobytes()) if wanted.value[at // 63] >> (at % 63) & 1 else (None, None)
+            return (key, shingles.tobytes()) if int(wanted.value[at // 63]) >> (at % 63) & 1 else (None, None)
 
         return of_text
 
     members = documents.select(text_function(MEMBERS, start)(text_bytes(text_col)).alias("m")).where("m.set_id is not null").select("m.*")
-    members = write_table(members.groupBy("set_id").agg(F.first("shingles").alias("shingles")), pairs.sparkSession, "set-members")
+    return write_table(members.groupBy("set_id").agg(F.first("shingles").alias("shingles")), spark, "set-members")
+
+
+def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets have 80 % of their union in common."""
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         verdicts = []
         for a, b in zip(left, right):
             x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            verdicts.append(100 * both >= 80 * (len(x) + len(y) - both))
-        return pa.array(verdicts)
+            total = np.concatenate([x, y])
+            total.sort(kind="stable")
+            both = int((total[1:] == total[:-1]).sum())
+            verdicts.append(100 * both >= 80 * (len(total) - both))
+        return pa.array(verdicts, pa.bool_())
 
     return pairs.join(members.toDF("a", "shingles_a"), "a").join(members.toDF("b", "shingles_b"), "b").where(
         linked("shingles_a", "shingles_b")).select("a", "b")
@@ -183,43 +206,36 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     pairs that are left between different classes.
     """
     spark = documents.sparkSession
-    texts = documents.select(text_bytes(text_col).alias("text"))
-
-    def start():
-        hashes = _word_hashes()
-
-        def of_text(text: bytes):
-            shingles = shingle_set(text, hashes)
-            return set_id(shingles), len(shingles)
-
-        return of_text
-
-    sets = write_table(documents.select(F.col(id_col).alias("doc_id"), text_function(SET, start)(text_bytes(text_col)).alias("s"))
-                       .select("doc_id", "s.*"), spark, "document-sets")
+    survey = write_table(_survey(documents, id_col, text_col), spark, "document-sets")
+    sets = survey.where("bucket is null").select("doc_id", "set_id", "n_shingles")
     by_key = Window.partitionBy("key")
     least_changed = by_key.orderBy(F.col("before") / F.col("n"), "n", "set_id")
-    shared = write_table(
-        _index(texts, _count_loads(texts)).withColumn("entries", F.count("*").over(by_key))
-        .withColumn("first", F.first(F.struct("set_id", "n", "before")).over(least_changed))
-        .where("entries > 1").select("key", "set_id", "n", "before", F.col("first.set_id").alias("first_id"),
-                                     F.col("first.n").alias("first_n"), F.col("first.before").alias("first_before")),
-        spark, "shared-keys")
-    best = shared.where((F.col("set_id") != F.col("first_id")) & _may_link("n", "before", "first_n", "first_before"))
+    shared = (
+        _index(documents.select(text_bytes(text_col).alias("text")), _loads(survey))
+        .withColumn("entries", F.count("*").over(by_key)).withColumn("most_left", F.max(F.col("n") - F.col("before")).over(by_key))
+        .withColumn("least_n", F.min("n").over(by_key)).withColumn("first", F.first(F.struct("set_id", "n", "before")).over(least_changed))
+        .where((F.col("entries") > 1) & _may_link("n", "before", "least_n", "most_left")))
+    shared = write_table(shared.select(
+        "key", "set_id", "n", "before", F.col("first.set_id").alias("first_id"), F.col("first.n").alias("first_n"),
+        (F.col("first.n") - F.col("first.before")).alias("first_rest")), spark, "shared-keys")
+    members = _members(shared.select("set_id").union(shared.select("first_id")), documents, text_col)
+
+    best = shared.where((F.col("set_id") != F.col("first_id")) & _may_link("n", "before", "first_n", "first_rest"))
     best = best.groupBy("set_id", "first_id").count().groupBy("set_id").agg(F.max_by("first_id", F.struct("count", "first_id")).alias("first_id"))
-    links = write_table(_verified(best.select(F.least("set_id", "first_id").alias("a"), F.greatest("set_id", "first_id").alias("b")).distinct(),
-                                  documents, text_col), spark, "set-links")
+    pairs = best.select(F.least("set_id", "first_id").alias("a"), F.greatest("set_id", "first_id").alias("b")).distinct()
+    links = write_table(_verified(pairs, members), spark, "set-links")
     classes = connected_components(links)
 
     class_of = lambda column: F.coalesce(column, F.col("set_id"))
     placed = shared.join(classes.toDF("set_id", "class"), "set_id", "left").withColumn("class", class_of(F.col("class")))
     placed = placed.join(classes.toDF("first_id", "first_class"), "first_id", "left").withColumn(
         "first_class", F.coalesce("first_class", "first_id"))
-    apart = placed.where("class <> first_class").select("key", F.col("set_id").alias("other_id"), F.col("n").alias("other_n"),
-                                                        F.col("before").alias("other_before"), F.col("class").alias("other_class"))
-    left = apart.join(placed, "key").where((F.col("class") != F.col("other_class")) & _may_link("n", "before", "other_n", "other_before"))
+    apart = placed.where("class <> first_class").select(
+        "key", F.col("set_id").alias("other_id"), F.col("n").alias("other_n"), (F.col("n") - F.col("before")).alias("other_rest"),
+        F.col("class").alias("other_class"))
+    left = apart.join(placed, "key").where((F.col("class") != F.col("other_class")) & _may_link("n", "before", "other_n", "other_rest"))
     left = left.select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
-    more = _verified(left, documents, text_col)
-    classes = connected_components(links.union(more))
+    classes = connected_components(links.union(_verified(left, members)))
 
     in_class = sets.join(classes.toDF("set_id", "class"), "set_id", "left").withColumn("class", class_of(F.col("class")))
     smallest = in_class.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))

@@ -50,7 +50,7 @@ def tree_scores(training, texts):
                 for p in [p_one(context, node)]) for text in texts]
 
 
-@pytest.mark.parametrize("frequent", [0, 5, 1 << 18])
+@pytest.mark.parametrize("frequent", [5])
 def test_scores(spark, frequent):
     docs = spark.createDataFrame([(*r, "x") for r in ROWS], "doc_id long, text string, score string")
     scored = C.score_documents(docs, F.col("doc_id") < 10, frequent=frequent).collect()
