@@ -85,7 +85,7 @@ def association_rules(sales: DataFrame, product_col: str = "base_product") -> Da
     lift = (f / m) / F.greatest((fa / m) * (fb / m), F.lit(0.001))
     return joined.select(
         "product_a", "product_b", "frequency",
-        F.round(F.lit(100.0) * f / n_all, 2).alias("support"),
+        F.round(F.try_divide(F.lit(100.0) * f, n_all), 2).alias("support"),
         F.round(F.lit(100.0) * f / fa, 2).alias("confidence_ab"),
         F.round(F.lit(100.0) * f / fb, 2).alias("confidence_ba"),
         F.round(lift, 2).alias("lift"),

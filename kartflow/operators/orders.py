@@ -35,22 +35,12 @@ def drop_reexported_rows(raw: DataFrame, columns=None, file_col: str = "source_f
     """Keep a row only if no identical row landed in an earlier-sorting file.
 
     Copies inside one file stay (an order can list one item on two lines).
-    Landed files are ranked once (one row per file, broadcast), so the first
-    file of every distinct row is a grouped ``min`` of an integer: a hash
-    aggregate, partially aggregated before the shuffle, so a group of many
-    copies collapses early.  Rows are kept by a semi-join on a single struct
-    key (struct equality treats null fields as equal), which also keeps the
-    optimizer from reasoning about fifteen separate null-safe equalities.
+    One window per distinct row holds its first file: one scan, one shuffle.
+    The hash comes first among the keys so that sorting seldom compares texts.
     """
     columns = ORDER_EXPORT_TEXT_COLUMNS if columns is None else columns
-    files = raw.select(file_col).distinct()
-    files = files.withColumn("_file_rank", F.dense_rank().over(Window.orderBy(file_col)))
-    ranked = raw.join(F.broadcast(files), file_col)
-    first = ranked.groupBy(*columns).agg(F.min("_file_rank").alias("_first_rank"))
-    first = first.select(F.struct(*columns).alias("_first_row"), "_first_rank")
-    keyed = ranked.withColumn("_row", F.struct(*columns))
-    cond = (F.col("_row") == F.col("_first_row")) & (F.col("_file_rank") == F.col("_first_rank"))
-    return keyed.join(first, cond, "left_semi").drop("_row", "_file_rank")
+    same_row = Window.partitionBy(F.xxhash64(*columns), *columns)
+    return raw.withColumn("_first_file", F.min(file_col).over(same_row)).where(F.col("_first_file") == F.col(file_col)).drop("_first_file")
 
 
 def conform_order_lines(raw: DataFrame) -> DataFrame:

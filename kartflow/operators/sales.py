@@ -138,7 +138,7 @@ def basket_metrics(sales: DataFrame) -> DataFrame:
         F.coalesce(F.avg("qty").cast("double"), F.lit(0.0)).alias("avg_basket_qty"),
         F.coalesce(F.avg("value").cast("double"), F.lit(0.0)).alias("avg_basket_value"),
         F.count(F.lit(1)).alias("total_orders"),
-        F.coalesce(F.lit(100.0) * F.count_if(F.col("lines") > 1) / F.count(F.lit(1)), F.lit(0.0)).alias(
+        F.coalesce(F.try_divide(F.lit(100.0) * F.count_if(F.col("lines") > 1), F.count(F.lit(1))), F.lit(0.0)).alias(
             "attachment_rate"
         ),
     )
@@ -357,16 +357,22 @@ def timeframe_label(sales: DataFrame) -> DataFrame:
 
 def facet_options(sales: DataFrame) -> DataFrame:
     """Sorted filter choices: categories, sub-categories (under their category),
-    identities and sizes."""
-    cat = sales.select(F.lit("category").alias("facet"), F.lit(None).cast("string").alias("parent"), F.col("category").alias("value"))
-    sub = sales.where(
-        ~F.col("sub_category").isin("All", "N/A") & (F.col("sub_category") != F.col("category"))
-    ).select(F.lit("sub_category").alias("facet"), F.col("category").alias("parent"), F.col("sub_category").alias("value"))
-    ident = sales.select(F.lit("identity").alias("facet"), F.lit(None).cast("string").alias("parent"), F.col("identity").alias("value"))
-    size = sales.select(F.lit("size").alias("facet"), F.lit(None).cast("string").alias("parent"), F.col("size").alias("value"))
-    options = cat.unionByName(sub).unionByName(ident).unionByName(size).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("facet", "parent").orderBy(F.col("value").cast("binary"))
-    return options.withColumn("position", F.row_number().over(w).cast("int"))
+    identities and sizes.
+
+    One pass over the lines yields all four.  The choices are numbered across
+    tasks and then from 1 in each list, so a long list is no single task's work.
+    """
+    own_sub = ~F.col("sub_category").isin("All", "N/A") & (F.col("sub_category") != F.col("category"))
+    choice = lambda facet, value, parent=F.lit(None): F.struct(
+        F.lit(facet).alias("facet"), parent.cast("string").alias("parent"), value.alias("value"))
+    choices = F.array(
+        choice("category", F.col("category")), choice("sub_category", F.when(own_sub, F.col("sub_category")), F.col("category")),
+        choice("identity", F.col("identity")), choice("size", F.col("size")))
+    options = sales.select(F.inline(choices)).where(F.col("value").isNotNull()).distinct()
+    ranked = global_row_number(options, [F.col("facet"), F.col("parent"), F.col("value").cast("binary")], "position")
+    lists = ranked.groupBy("facet", "parent").agg(F.min("position").alias("first")).withColumnsRenamed({"facet": "list_facet", "parent": "list_parent"})
+    same_list = (F.col("facet") == F.col("list_facet")) & F.col("parent").eqNullSafe(F.col("list_parent"))
+    return ranked.join(lists, same_list).select("facet", "parent", "value", (F.col("position") - F.col("first") + 1).alias("position"))
 
 
 def top_products(ranking: DataFrame, k: int = 10, direction: str = "top") -> DataFrame:

@@ -13,7 +13,8 @@ from kartflow.streaming import orders as ST
 
 
 def _source(tables_dir: str) -> str:
-    return tables_dir.rstrip("/") + "::store_orders.parquet"
+    # A pattern, since a stream's plain path must be a folder; this also matches a table that is one file.
+    return tables_dir.rstrip("/") + "/store_orders.parque[t]"
 
 
 def stream_order_lines(spark, tables_dir, work_dir=None):

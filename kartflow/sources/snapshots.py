@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,7 @@ class SnapshotStore:
 
 
 class HistoryStore:
-    """Append-only JSON records (one folder per append); reading a missing or
-    unreadable history gives an empty table."""
+    """Append-only JSON records, one folder per append."""
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
@@ -53,9 +53,11 @@ class HistoryStore:
         df.write.mode("errorifexists").json(f"{self.root}/append={part}")
 
     def read(self, schema) -> DataFrame:
+        """All records ever appended.  A record that does not fit the schema and
+        any storage fault raise; only a history never written to is empty."""
         try:
-            df = self.spark.read.schema(schema).option("mode", "DROPMALFORMED").json(f"{self.root}/append=*")
-            df.limit(1).collect()
-            return df
-        except Exception:
+            return self.spark.read.schema(schema).option("mode", "FAILFAST").json(f"{self.root}/append=*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)

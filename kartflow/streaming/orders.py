@@ -6,22 +6,19 @@ job resumes where it left off:
 * ``stream_order_lines``  - flatten every poll and keep each (order, line)
   with the values of its earliest poll;
 * ``stream_shift_totals`` - running intake per 17:30-to-17:30 dispatch
-  shift, off days merged into the next working day (a streaming
-  aggregation over deduplicated lines);
+  shift, off days merged into the next working day, over those lines;
 * ``stream_order_state``  - the latest version of every order (open orders
   never expire), refreshing shift views and KPIs after each batch.
 
 Stateful steps keep per-key state in the state store and emit only changed
 keys (update mode).  Each micro-batch's changes are written to a folder
-named by its batch id; a batch replayed after a restart finds its folder
-committed and is skipped, so the output never holds a batch twice.  The
+named by its batch id; a batch replayed after a restart replaces its folder,
+so the output never holds a batch twice.  The
 current table is the newest change per key across batches.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,31 +29,20 @@ from kartflow.sources.tables import SCHEMAS
 LINE_VALUES = ["item_pos", "order_ts", "status", "phone", "item_name", "sku", "unit_price", "quantity", "polled_at"]
 
 
-def order_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
     """Landed order pages as a stream, with the declared document schema.
 
-    ``source`` is the landing folder, optionally ``folder::file-glob`` to
-    pick the order-page files among others.
+    ``source`` is the landing folder or a pattern of folders and files.
     """
-    folder, _, pattern = source.partition("::")
-    reader = spark.readStream.schema(SCHEMAS["store_orders"]).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
-
-
-def _committed(path: str) -> bool:
-    return os.path.exists(os.path.join(path.replace("file:", ""), "_SUCCESS"))
+    return spark.readStream.schema(SCHEMAS["store_orders"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _batch_writer(out_dir: str):
-    """foreachBatch body: write the batch's changes once under its batch id."""
+    """foreachBatch body: the batch's changes under its own id.  A replayed
+    batch writes its folder again, so no storage ever holds it twice."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out_dir}/batch_id={batch_id}"
-        if _committed(path):
-            return
-        batch.write.mode("append").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
@@ -110,35 +96,33 @@ def shift_day_of(order_ts, holiday_days) -> F.Column:
     return F.get(working, 0)
 
 
-def shift_totals_stream(stream: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Running (lines, quantity, revenue) per shift day over the polled stream.
+def shift_totals(lines: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Lines, quantity and revenue per shift day.
 
-    Lines are deduplicated per (order, line) in the state store (values of
-    the first poll seen); each line's shift day is computed in the stream
-    from the holiday set (one broadcast row); totals per shift day are a
-    streaming aggregation in update mode.
+    Each distinct order day finds its shift day once, from the holiday set (a
+    one-row subquery); the lines join that short calendar.
     """
+    offset = F.expr(H.SHIFT_DAY_OFFSET)
+    timed = lines.where(F.col("order_ts").isNotNull()).withColumn("day", F.to_date(F.col("order_ts") + offset))
+    per_day = timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
     hol = holidays.agg(F.coalesce(F.collect_set("day"), F.array().cast("array<date>"))).scalar()
-    lines = L.flatten_orders(stream).dropDuplicates(["order_id", "line_id"]).where(F.col("order_ts").isNotNull())
-    lines = lines.withColumn("_hol", hol).withColumn("shift_day", shift_day_of(F.col("order_ts"), F.col("_hol")))
-    return lines.groupBy("shift_day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"),
-    )
+    start_of_day = F.col("day").cast("timestamp_ntz") - offset
+    shifts = per_day.withColumn("_hol", hol).withColumn("shift_day", shift_day_of(start_of_day, F.col("_hol")))
+    return shifts.groupBy("shift_day").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").cast("decimal(22,3)").alias("quantity"),
+        F.sum("revenue").cast("decimal(31,7)").alias("revenue"))
 
 
 def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str) -> DataFrame:
-    """Run (or resume) the running shift totals to the end of the landed
-    data and return the current totals per shift day."""
-    out = f"{work_dir}/totals"
-    _run(shift_totals_stream(order_stream(spark, source), holidays), f"{work_dir}/checkpoint-totals", out)
-    latest = _latest(spark, out, ["shift_day"], [])
-    return latest.select(
-        "shift_day", "lines",
-        F.col("quantity").cast("decimal(22,3)").alias("quantity"),
-        F.col("revenue").cast("decimal(31,7)").alias("revenue"),
-    )
+    """Run (or resume) the line-ingest stream to the end of the landed data and
+    return the current totals per shift day.
+
+    The totals follow the line table, so a line counts with the values of its
+    earliest poll even if that poll arrives after a later one.
+    """
+    return shift_totals(stream_order_lines(spark, source, work_dir), holidays)
 
 
 STATE_VALUES = ["status", "order_ts", "order_total", "payment_method", "item_count", "polled_at"]
@@ -152,41 +136,31 @@ def latest_order_state(stream: DataFrame) -> DataFrame:
         F.col("payment_method_title").alias("payment_method"),
         F.size("line_items").cast("int").alias("item_count"),
         "polled_at",
+        F.aggregate("line_items", F.lit(0).cast("long"), lambda n, line: n + F.coalesce(line["quantity"], F.lit(0))).alias("items"),
     )
     agg = docs.groupBy("order_id").agg(
-        F.max_by(F.struct(*STATE_VALUES), F.struct("polled_at", "status", "order_total")).alias("_v")
+        F.max_by(F.struct(*STATE_VALUES, "items"), F.struct("polled_at", "status", "order_total")).alias("_v")
     )
-    return agg.select("order_id", *[F.col("_v." + c).alias(c) for c in STATE_VALUES])
+    return agg.select("order_id", *[F.col("_v." + c).alias(c) for c in [*STATE_VALUES, "items"]])
 
 
 def stream_order_state(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str,
                        as_of=L.DEFAULT_AS_OF) -> DataFrame:
     """Maintain the latest state of every order; after each batch refresh the
-    shift partitions and core KPIs of the current state (written beside the
-    state under the batch id).  Returns the current state table."""
+    shift partitions and the four core KPIs of the current state (written beside
+    the state under the batch id).  Returns the current state table."""
     out = f"{work_dir}/state"
-    views = f"{work_dir}/views"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _batch_writer(out)(batch, batch_id)
-        view_path = f"{views}/batch_id={batch_id}"
-        if _committed(view_path):
-            return
         current = _latest(spark, out, ["order_id"], ["polled_at"])
         day = spark.range(1).select(F.to_date(L.ntz(as_of)).alias("day"))
-        bounds = H.shift_bounds(holidays, day)
         feed = current.select("order_id", F.lit(0).alias("item_pos"), "status", "order_ts")
-        flags = L.shift_partitions(feed, bounds, as_of)
-        kpis = flags.agg(
-            F.count_if("active").alias("active_orders"), F.count_if("previous").alias("previous_orders"),
-            F.count_if("backlog").alias("backlog_orders"),
-        ).withColumns(
-            {
-                "orders": current.agg(F.count(F.lit(1))).scalar(),
-                "revenue": current.agg(F.sum("order_total")).scalar(),
-            }
-        )
-        kpis.write.mode("append").parquet(view_path)
+        _batch_writer(f"{work_dir}/partitions")(L.shift_partitions(feed, H.shift_bounds(holidays, day), as_of), batch_id)
+        kpis = current.agg(
+            F.coalesce(F.sum("items"), F.lit(0)).alias("items"), F.coalesce(F.sum("order_total"), F.lit(0)).alias("revenue"),
+            F.count(F.lit(1)).alias("orders"), F.coalesce(F.avg("order_total").cast("double"), F.lit(0.0)).alias("avg_basket_value"))
+        _batch_writer(f"{work_dir}/kpis")(kpis, batch_id)
 
     q = (
         latest_order_state(order_stream(spark, source)).writeStream.foreachBatch(on_batch)
