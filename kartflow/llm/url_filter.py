@@ -66,7 +66,7 @@ def fit_urls(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ordinal.Ord
     parts = labelled.where("blocked is not null").select(
         _address(host_of(F.col("url")), path_of(F.col("url"))).alias("text"), F.col("blocked").cast("int").alias("grade"))
     sample = ordinal.bounded_sample(parts.distinct(), sample_rows, "text", "grade")
-    return ordinal.fit_sample(sample.select("grade", text_bytes().alias("text")), _features, 2, BUCKETS, l2=1e-5)
+    return ordinal.fit_sample(sample.select("grade", text_bytes().alias("text")), _features, 2, BUCKETS, l2=1e-4)
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], model: ordinal.OrdinalModel, id_col: str = "page_id",
