@@ -96,18 +96,21 @@ def gram_scores(grams: DataFrame) -> DataFrame:
         F.struct((F.shiftright(symbol, 8 - k) + (1 << k)).cast("int").alias("node"), F.shiftright(symbol, 7 - k).bitwiseAND(1).alias("bit"))
         for k in range(8)])
     bits = grams.select("gram", "n_train", F.shiftright("gram", 8).alias("context"), F.inline(decisions))
-    # from the deepest contexts to the empty one: counts, estimate and weighted probability of each node
-    levels = {DEPTH: bits.groupBy("context", "node").agg(
+    # From the deepest contexts to the empty one: counts, estimate and weighted probability of each node.  Every
+    # level is read again on the way back, so each is written once.
+    spark = grams.sparkSession
+    leaves = bits.groupBy("context", "node").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("n_train")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n_train")).otherwise(0)).alias("ones"),
-    ).withColumn("log_kt", log_kt).withColumn("weighted", F.col("log_kt")).withColumn("stop", F.lit(1.0))}
+        F.sum(F.when(F.col("bit") == 1, F.col("n_train")).otherwise(0)).alias("ones"))
+    leaves = leaves.withColumn("log_kt", log_kt).withColumn("weighted", F.col("log_kt")).withColumn("stop", F.lit(1.0))
+    levels = {DEPTH: write_table(leaves, spark, "context-level")}
     for depth in range(DEPTH - 1, -1, -1):
         longer = levels[depth + 1].groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "node").agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split"))
         most, least = F.greatest("log_kt", "split"), F.least("log_kt", "split")
-        levels[depth] = longer.withColumn("log_kt", log_kt).withColumn(
+        levels[depth] = write_table(longer.withColumn("log_kt", log_kt).withColumn(
             "weighted", math.log(0.5) + most + F.log1p(F.exp(least - most))).withColumn(
-            "stop", F.exp(math.log(0.5) + F.col("log_kt") - F.col("weighted")))
+            "stop", F.exp(math.log(0.5) + F.col("log_kt") - F.col("weighted"))), spark, "context-level")
     # and back: each depth adds its estimate with the weight of stopping there
     one = (ones + 0.5) / (zeros + ones + 1.0)
     mixed = levels[0].select("context", "node", (F.col("stop") * one).alias("p_one"), (1 - F.col("stop")).alias("rest"))
