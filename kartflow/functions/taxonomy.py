@@ -216,77 +216,29 @@ def _rule_condition(n: Column, rule: Rule) -> Column:
     return cond
 
 
-# Legacy sales rulebook: any keyword of a rule selects its label.
-SALES_RULEBOOK = [
-    Rule("Boxer", [["boxer"]]),
-    Rule("Tank Top", [["tank top", "tanktop", "tank", "top"]]),
-    Rule("Jeans", [["jeans"]]),
-    Rule("Denim Shirt", [["denim"]]),
-    Rule("Flannel Shirt", [["flannel"]]),
-    Rule("Polo Shirt", [["polo"]]),
-    Rule("Panjabi", [["panjabi", "punjabi"]]),
-    Rule("Trousers", [["trousers", "pant", "cargo", "trouser", "joggers", "track pant", "jogger"]]),
-    Rule("Twill Chino", [["twill chino"]]),
-    Rule("Mask", [["mask"]]),
-    Rule("Water Bottle", [["water bottle"]]),
-    Rule("Contrast Shirt", [["contrast"]]),
-    Rule("Turtleneck", [["turtleneck", "mock neck"]]),
-    Rule("Drop Shoulder", [["drop", "shoulder"]]),
-    Rule("Wallet", [["wallet"]]),
-    Rule("Kaftan Shirt", [["kaftan"]]),
-    Rule("Active Wear", [["active wear"]]),
-    Rule("Jersy", [["jersy"]]),
-    Rule("Sweatshirt", [["sweatshirt", "hoodie", "pullover"]]),
-    Rule("Jacket", [["jacket", "outerwear", "coat"]]),
-    Rule("Belt", [["belt"]]),
-    Rule("Sweater", [["sweater", "cardigan", "knitwear"]]),
-    Rule("Passport Holder", [["passport holder"]]),
-    Rule("Cap", [["cap"]]),
-    Rule("Leather Bag", [["bag", "backpack"]]),
+# Sales by department of the shop: who buys for it and where it is shown.
+DEPARTMENT_RULEBOOK = [
+    Rule("Gift Sets", [["bundle", "combo", "gift", "choose any"]]),
+    Rule("Festive Wear", [["panjabi", "kaftan", "embroidered"]]),
+    Rule("Sportswear", [["active wear", "jersey", "joggers"]]),
+    Rule("Underwear", [["boxer", "tank top"]]),
+    Rule("Winter Wear", [["hoodie", "sweatshirt", "sweater", "sweeter", "cardigan", "knitwear", "pullover", "turtleneck"]]),
+    Rule("Bottoms", [["jeans", "jeens", "trouser", "pant", "chino"]]),
+    Rule("T-Shirts", [["t-shirt", "tee", "polo", "drop shoulder"]]),
+    Rule("Shirts", [["shirt"]]),
+    Rule("Accessories", [["wallet", "holder", "belt", "bag", "backpack", "bottle", "mask"]]),
 ]
 
-# Legacy stock-count rulebook with all-of, any-of and none-of terms.
-STOCK_RULEBOOK = [
-    Rule("Jeans Slim Fit", [["jeans"], ["slim fit"]]),
-    Rule("Jeans Regular Fit", [["jeans"], ["regular fit"]]),
-    Rule("Jeans Straight Fit", [["jeans"], ["straight fit"]]),
-    Rule("Panjabi", [["panjabi"]]),
-    Rule("Active Wear", [["active wear"]]),
-    Rule("T-shirt Basic Full", [["t-shirt"], ["full sleeve"]]),
-    Rule("T-shirt Drop-Shoulder", [["t-shirt"], ["drop-shoulder", "drop shoulder"]]),
-    Rule("T-shirt Basic Half", [["t-shirt"]], ["full sleeve", "drop-shoulder", "drop shoulder"]),
-    Rule("Sweatshirt", [["sweatshirt"]]),
-    Rule("Turtle-Neck", [["turtle-neck", "turtleneck"]]),
-    Rule("Tank-Top", [["tank-top", "tank top"]]),
-    Rule("Trousers Cotton Fabric", [["trouser", "jogger", "pant"], ["twill", "chino", "cotton"]]),
-    Rule("Trousers Terry Fabric", [["trouser", "jogger", "pant"]]),
-    Rule("Polo", [["polo"]]),
-    Rule("Kaftan Shirt", [["kaftan"]]),
-    Rule("Contrast Stich", [["contrast stitch", "contrast stich"]]),
-    Rule("Denim Shirt", [["denim"], ["shirt"]]),
-    Rule("Flannel Shirt", [["flannel"], ["shirt"]]),
-    Rule(
-        "Casual Shirt Full",
-        [["shirt"], ["full sleeve"]],
-        ["denim", "flannel", "kaftan", "contrast", "stitch", "stich", "polo", "sweatshirt"],
-    ),
-    Rule(
-        "Casual Shirt Half",
-        [["shirt"]],
-        ["full sleeve", "denim", "flannel", "kaftan", "contrast", "stitch", "stich", "polo", "t-shirt", "sweatshirt"],
-    ),
-    Rule("Belt", [["belt"]]),
-    Rule("Wallet Bifold", [["wallet"], ["bifold"]]),
-    Rule("Wallet Trifold", [["wallet"], ["trifold"]]),
-    Rule("Wallet Long", [["wallet"], ["long"]]),
-    Rule("Passport Holder", [["passport holder"]]),
-    Rule("Mask", [["mask"]]),
-    Rule("Card Holder", [["card holder"]]),
-    Rule("Water Bottle", [["water bottle"]]),
-    Rule("Boxer", [["boxer"]]),
-    Rule("Bag", [["bag"]]),
+# Stock by the way it is stored.
+STORAGE_RULEBOOK = [
+    Rule("Packed Sets", [["bundle", "combo", "gift"]]),
+    Rule("Small Parts Drawer", [["wallet", "holder", "belt", "mask"]]),
+    Rule("Open Shelf", [["bottle", "bag", "backpack"]]),
+    Rule("Hanging Rail", [["panjabi", "kaftan", "shirt"]], ["t-shirt", "sweatshirt", "tee"]),
+    Rule("Heavy Shelf", [["jeans", "jeens", "denim", "hoodie", "sweater", "sweeter", "cardigan", "knitwear", "pullover", "sweatshirt"]]),
+    Rule("Folded Shelf", [["t-shirt", "tee", "polo", "jersey", "trouser", "pant", "chino", "joggers", "boxer", "tank top", "turtleneck", "active wear"]]),
 ]
-RULEBOOKS = {"sales": SALES_RULEBOOK, "stock": STOCK_RULEBOOK}
+RULEBOOKS = {"sales": DEPARTMENT_RULEBOOK, "stock": STORAGE_RULEBOOK}
 
 
 def classify_by_rulebook(name, rulebook="sales", default: str = DEFAULT_CATEGORY) -> Column:

@@ -139,47 +139,19 @@ def base_product(c) -> Column:
     return split_product_name(c)[0]
 
 
-def _capitalized(c) -> Column:
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
-
-
-def _capitalize_word(w) -> Column:
-    """Capitalize a word, part by part across hyphens, else apostrophes, else
-    inner dots (``o'neil`` -> ``O'Neil``, ``a.b`` -> ``A. B``)."""
-
-    def parts(sep_regex: str, joiner: str) -> Column:
-        return F.array_join(F.transform(F.split(w, sep_regex), _capitalized), joiner)
-
-    return (
-        F.when(w.contains("-"), parts("-", "-"))
-        .when(w.contains("'"), parts("'", "'"))
-        .when(w.contains(".") & ~w.endswith("."), parts(r"\.", ". "))
-        .otherwise(_capitalized(w))
-    )
-
-
-def _words(text) -> Column:
-    return F.array_join(
-        F.transform(F.filter(F.split(text, r"(?U)\s+"), lambda t: t != ""), _capitalize_word), " "
-    )
-
-
 def format_contact(c) -> Column:
     """Tidy a name or address for a message.
 
-    With commas: each non-empty comma part trimmed and word-capitalized,
-    rejoined with ', '.  Without: a space is put after inner dots and every
-    word capitalized.  Null or blank gives ''.
+    White space and repeated commas become single ones.  Words typed in one
+    case only get a capital first letter; words in mixed case stay as their
+    owner writes them.  Null or blank gives ''.
     """
-    t = trim_ws(col_(c))
-    comma = F.array_join(
-        F.transform(F.filter(F.transform(F.split(t, ","), lambda p: trim_ws(p)), lambda p: p != ""), _words), ", "
-    )
-    plain = _words(F.regexp_replace(t, r"\.(\w)", ". $1"))
-    return F.when(t.isNull() | (t == ""), F.lit("")).when(t.contains(","), comma).otherwise(plain)
+    text = F.regexp_replace(F.coalesce(col_(c), F.lit("")), r"(?U)\s*,[\s,]*", ", ")
+    words = F.filter(F.split(text, r"(?U)\s+"), lambda w: w != "")
+    tidy = lambda w: F.when((w == F.lower(w)) | (w == F.upper(w)), F.initcap(w)).otherwise(w)
+    return F.trim(F.array_join(F.transform(words, tidy), " "), F.lit(", "))
 
 
 def format_address_parts(*parts) -> Column:
     """Formatted non-blank address parts, one per line."""
-    formatted = F.array(*[format_contact(p) for p in parts])
-    return F.array_join(F.filter(formatted, lambda p: p != ""), "\n")
+    return F.array_join(F.filter(F.array(*map(format_contact, parts)), lambda p: p != ""), "\n")

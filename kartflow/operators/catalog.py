@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kartflow.functions.taxonomy import STOCK_RULEBOOK, classify_by_rulebook, classify_category, classify_subcategory
+from kartflow.functions.taxonomy import STORAGE_RULEBOOK, classify_by_rulebook, classify_category, classify_subcategory
 from kartflow.functions.text import first_number, split_product_name, trim_ws
 
 LOW_STOCK_UNITS = 10
@@ -164,13 +164,13 @@ def stock_risk(ranking: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def stock_audit(products: DataFrame, variations: DataFrame, rulebook=None) -> DataFrame:
-    """Legacy stock audit over simple products and variations.
+    """Stock audit over simple products and variations.
 
     Rows of section ``category``: stock total per rulebook label, every label
     listed (0 when nothing matched).  Rows of section ``unmatched``: stocked
     items that no rule matches.
     """
-    rules = STOCK_RULEBOOK if rulebook is None else rulebook
+    rules = STORAGE_RULEBOOK if rulebook is None else rulebook
     stock = build_stock_table(products, variations)
     simple_ids = products.where(F.col("type") == "simple").select(F.col("id").alias("item_id"))
     var_ids = variations.select(F.col("id").alias("item_id"))

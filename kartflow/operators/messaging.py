@@ -63,22 +63,20 @@ def url_component(c) -> F.Column:
     return enc
 
 
-def customer_messages(digest: DataFrame, template: str = DEFAULT_TEMPLATE, salutation_words=None,
-                      salutations=("Madam", "Sir"), default_salutation: str = "Customer") -> DataFrame:
+def customer_messages(digest: DataFrame, template: str = DEFAULT_TEMPLATE, salutations: dict[str, list[str]] | None = None,
+                      default_salutation: str = "Customer") -> DataFrame:
     """Fill the template per digest; add a chat link and a text block.
 
     Placeholders: {name}, {salutation}, {order_id}, {products_list},
-    {total}, {address}.  The salutation is ``salutations[0]`` when a name
-    token is in ``salutation_words`` (caller-supplied), else
+    {total}, {address}.  ``salutations`` maps each salutation to the name words
+    that call for it; the first that fits is used, else
     ``default_salutation``.  Blank phones get no message.
     """
     name = format_contact(F.col("customer_name"))
     tokens = F.split(F.lower(name), r"\s+")
-    if salutation_words:
-        words = F.array(*[F.lit(w.lower()) for w in salutation_words])
-        salute = F.when(F.arrays_overlap(tokens, words), F.lit(salutations[0])).otherwise(F.lit(default_salutation))
-    else:
-        salute = F.lit(default_salutation)
+    salute = F.lit(default_salutation)
+    for salutation, words in reversed((salutations or {}).items()):
+        salute = F.when(F.arrays_overlap(tokens, F.array(*[F.lit(w.lower()) for w in words])), F.lit(salutation)).otherwise(salute)
     products = F.array_join(
         F.transform("items", lambda s: F.format_string("- %s x %s @ %s", s["product"], s["quantity"].cast("bigint").cast("string"), F.format_number(s["unit_price"], 2))),
         "\n",

@@ -34,5 +34,5 @@ def test_rulebooks(spark):
     df = spark.createDataFrame([("Slim Fit Jeans",), ("Denim Shirt",), ("Tote",)], "n string")
     sales = [r[0] for r in df.select(classify_by_rulebook(F.col("n"), "sales")).collect()]
     stock = [r[0] for r in df.select(classify_by_rulebook(F.col("n"), "stock")).collect()]
-    assert sales == ["Jeans", "Denim Shirt", "Others"]
-    assert stock == ["Jeans Slim Fit", "Denim Shirt", "Others"]
+    assert sales == ["Bottoms", "Shirts", "Others"]
+    assert stock == ["Heavy Shelf", "Hanging Rail", "Others"]

@@ -62,6 +62,6 @@ def test_split_product_name(spark):
 
 
 def test_format_contact(spark):
-    vals = ["john o'neil", "house 5,, road 3 ,dhaka", "dr.rahman", "mary-jane smith", "  ", None, "st."]
+    vals = ["john  smith", "HOUSE 5,, road 3 ,dhaka", "Rahim McDonald", " , ", "  ", None, "st."]
     out = _one_col(spark, vals, format_contact)
-    assert out == ["John O'Neil", "House 5, Road 3, Dhaka", "Dr. Rahman", "Mary-Jane Smith", "", "", "St."]
+    assert out == ["John Smith", "House 5, Road 3, Dhaka", "Rahim McDonald", "", "", "", "St."]
