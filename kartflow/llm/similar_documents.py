@@ -65,17 +65,17 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)))
 
 
-def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a set and, for each, how many of its shingles come before any that a pair found here shares."""
+def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of a set and, for each, how many of its shingles come before it: all of them, and the frequent ones."""
     load = loads[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
     order = np.lexsort((shingles, load))
     ordered, rare = shingles[order], int((load < frequent_from).sum())
     spare = len(shingles) // 5
     if rare > spare:
-        return ordered[: spare + 1], np.arange(spare + 1)
+        return ordered[: spare + 1], np.arange(spare + 1), np.zeros(spare + 1, np.int64)
     extended = ordered[rare: rare + 2 * (spare - rare) + 3]
     pairs = _mix(extended[:-1] * MULTIPLIER + extended[1:])
-    return np.concatenate([ordered[:rare], pairs]), np.concatenate([np.arange(rare), np.full(len(pairs), rare)])
+    return np.concatenate([ordered[:rare], pairs]), np.arange(rare + len(pairs)), np.maximum(0, np.arange(rare + len(pairs)) - rare)
 
 
 def _word_hashes() -> WordCache:
@@ -121,7 +121,7 @@ def _loads(survey: DataFrame) -> np.ndarray:
 
 
 def _index(texts: DataFrame, loads: np.ndarray) -> DataFrame:
-    """``key, set_id, n, before``: the index entries of each distinct set."""
+    """``key, set_id, n, before, frequent``: the index entries of each distinct set."""
     usual = loads.mean()
     frequent_from = int(usual + 6 * np.sqrt(usual) + 16)
 
@@ -135,20 +135,26 @@ def _index(texts: DataFrame, loads: np.ndarray) -> DataFrame:
                 if len(shingles) < 4 or key in seen:  # smaller sets are similar to equal ones only
                     continue
                 seen.add(key)
-                keys, before = index_keys(shingles, loads, frequent_from)
-                rows.append((keys.view(np.int64), np.full(len(keys), key), np.full(len(keys), len(shingles)), before))
+                keys, before, frequent = index_keys(shingles, loads, frequent_from)
+                rows.append((keys.view(np.int64), np.full(len(keys), key), np.full(len(keys), len(shingles)), before, frequent))
             if rows:
                 columns = [np.concatenate(c) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32))],
-                    names=["key", "set_id", "n", "before"])
+                    [pa.array(columns[0]), pa.array(columns[1]), *(pa.array(c.astype(np.int32)) for c in columns[2:])],
+                    names=["key", "set_id", "n", "before", "frequent"])
 
-    return texts.mapInArrow(entries, "key long, set_id long, n int, before int")
+    return texts.mapInArrow(entries, "key long, set_id long, n int, before int, frequent int")
 
 
-def _may_link(n: str, before: str, other_n: str, other_rest: str):
-    """Whether the shingles from here on, ``other_rest`` on the other side, can still make 80 % of the union."""
-    return 9 * F.least(F.col(n) - F.col(before), F.col(other_rest)) >= 4 * (F.col(n) + F.col(other_n))
+def _may_link(other_n: str, other_rest: str, other_frequent: str):
+    """Whether two sets whose first common key this is can still have 80 % of their union in common.
+
+    At most what is left of the shorter rest is shared, and of the frequent
+    shingles before the key a third: between two shared ones there is always
+    one that only one set has, or they would have been a common key before.
+    """
+    rest = F.least(F.col("n") - F.col("before"), F.col(other_rest))
+    return 27 * rest + 9 * (F.col("frequent") + F.col(other_frequent)) >= 12 * (F.col("n") + F.col(other_n))
 
 
 def _members(ids: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
@@ -209,18 +215,19 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     survey = write_table(_survey(documents, id_col, text_col), spark, "document-sets")
     sets = survey.where("bucket is null").select("doc_id", "set_id", "n_shingles")
     by_key = Window.partitionBy("key")
-    least_changed = by_key.orderBy(F.col("before") / F.col("n"), "n", "set_id")
+    least_changed = by_key.orderBy((F.col("before") - F.col("frequent")) / F.col("n"), "n", "set_id")
     shared = (
         _index(documents.select(text_bytes(text_col).alias("text")), _loads(survey))
         .withColumn("entries", F.count("*").over(by_key)).withColumn("most_left", F.max(F.col("n") - F.col("before")).over(by_key))
-        .withColumn("least_n", F.min("n").over(by_key)).withColumn("first", F.first(F.struct("set_id", "n", "before")).over(least_changed))
-        .where((F.col("entries") > 1) & _may_link("n", "before", "least_n", "most_left")))
+        .withColumn("least_n", F.min("n").over(by_key)).withColumn("most_frequent", F.max("frequent").over(by_key))
+        .withColumn("first", F.first(F.struct("set_id", "n", "before", "frequent")).over(least_changed))
+        .where((F.col("entries") > 1) & _may_link("least_n", "most_left", "most_frequent")))
     shared = write_table(shared.select(
-        "key", "set_id", "n", "before", F.col("first.set_id").alias("first_id"), F.col("first.n").alias("first_n"),
-        (F.col("first.n") - F.col("first.before")).alias("first_rest")), spark, "shared-keys")
+        "key", "set_id", "n", "before", "frequent", F.col("first.set_id").alias("first_id"), F.col("first.n").alias("first_n"),
+        F.col("first.frequent").alias("first_frequent"), (F.col("first.n") - F.col("first.before")).alias("first_rest")), spark, "shared-keys")
     members = _members(shared.select("set_id").union(shared.select("first_id")), documents, text_col)
 
-    best = shared.where((F.col("set_id") != F.col("first_id")) & _may_link("n", "before", "first_n", "first_rest"))
+    best = shared.where((F.col("set_id") != F.col("first_id")) & _may_link("first_n", "first_rest", "first_frequent"))
     best = best.groupBy("set_id", "first_id").count().groupBy("set_id").agg(F.max_by("first_id", F.struct("count", "first_id")).alias("first_id"))
     pairs = best.select(F.least("set_id", "first_id").alias("a"), F.greatest("set_id", "first_id").alias("b")).distinct()
     links = write_table(_verified(pairs, members), spark, "set-links")
@@ -232,8 +239,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         "first_class", F.coalesce("first_class", "first_id"))
     apart = placed.where("class <> first_class").select(
         "key", F.col("set_id").alias("other_id"), F.col("n").alias("other_n"), (F.col("n") - F.col("before")).alias("other_rest"),
-        F.col("class").alias("other_class"))
-    left = apart.join(placed, "key").where((F.col("class") != F.col("other_class")) & _may_link("n", "before", "other_n", "other_rest"))
+        F.col("frequent").alias("other_frequent"), F.col("class").alias("other_class"))
+    left = apart.join(placed, "key").where((F.col("class") != F.col("other_class")) & _may_link("other_n", "other_rest", "other_frequent"))
     left = left.select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
     classes = connected_components(links.union(_verified(left, members)))
 
