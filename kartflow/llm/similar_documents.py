@@ -12,8 +12,8 @@ their ordered lists must share something:
   is extended by two shingles for each that may differ.
 
 Every pair that shares an index key and may still reach the similarity by its
-positions is verified on whole sets, unless both sides are known to be in one
-class already.
+positions and its parity bits is verified on whole sets, unless both sides are
+known to be in one class already.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ BUCKETS = 1 << 18
 #: Bits of the filter that tells the sets to verify.
 FILTER_BITS = 1 << 25
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MEMBERS = pa.struct([("set_id", pa.int64()), ("shingles", pa.binary())])
+#: Sets are verified on so many leading bytes of each shingle's hash: two shingles agree in them with a chance of 2 ** -48.
+KEPT_BYTES = 6
+#: 256 parity bits of a set, in words of 64.
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
+MEMBERS = pa.struct([("set_id", pa.int64()), ("shingles", pa.binary()), *((name, pa.int64()) for name in PARITY)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -65,6 +69,28 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The leading bytes of sorted hashes."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES:].tobytes()
+
+
+def unpacked(data: pa.Buffer | bytes) -> np.ndarray:
+    kept = np.frombuffer(data, np.uint8).reshape(-1, KEPT_BYTES)
+    whole = np.zeros((len(kept), 8), np.uint8)
+    whole[:, 8 - KEPT_BYTES:] = kept
+    return whole.view("<u8").ravel()
+
+
+def parity(shingles: np.ndarray) -> list[int]:
+    """For each of 256 classes of shingles, whether the set holds an odd number of them.
+
+    Each shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) & 255, minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_from: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index keys of a set and, for each, how many of its shingles come before it: all of them, and the frequent ones."""
     load = loads[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
@@ -157,8 +183,18 @@ def _may_link(other_n: str, other_rest: str, other_frequent: str):
     return 27 * rest + 9 * (F.col("frequent") + F.col(other_frequent)) >= 12 * (F.col("n") + F.col(other_n))
 
 
+def _same_parity(other: str):
+    """Whether the parity bits allow 80 % of the union in common: then at most a ninth of both sizes together differs."""
+    differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(other + name))) for name in PARITY), F.lit(0))
+    return 9 * differing <= F.col("n") + F.col(other + "n")
+
+
 def _members(ids: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
-    """``set_id, shingles`` of the sets in ``ids`` and of few others: a bit filter of fixed size tells tasks which to return."""
+    """``set_id, shingles`` and parity bits of the sets in ``ids`` and of few others.
+
+    A bit filter of fixed size tells tasks which to return.  A task returns a
+    set once; sets that several tasks have seen are still repeated.
+    """
     spark = documents.sparkSession
     slots = ids.select(F.pmod("set_id", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.floor(F.col("slot") / 63).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot % 63)))").alias("bits")).toArrow()
@@ -167,18 +203,22 @@ def _members(ids: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
     wanted = spark.sparkContext.broadcast(bits)
 
     def start():
-        hashes = _word_hashes()
+        hashes, seen = _word_hashes(), set()
+        none = (None,) * len(MEMBERS)
 
         def of_text(text: bytes):
             shingles = shingle_set(text, hashes)
             key = set_id(shingles)
             at = key % FILTER_BITS
-            return (key, shingles.tobytes()) if int(wanted.value[at // 63]) >> (at % 63) & 1 else (None, None)
+            if key in seen or not int(wanted.value[at // 63]) >> (at % 63) & 1:
+                return none
+            seen.add(key)
+            return key, packed(shingles), *parity(shingles)
 
         return of_text
 
     members = documents.select(text_function(MEMBERS, start)(text_bytes(text_col)).alias("m")).where("m.set_id is not null").select("m.*")
-    return write_table(members.groupBy("set_id").agg(F.first("shingles").alias("shingles")), spark, "set-members")
+    return write_table(members, spark, "set-members")
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -188,13 +228,13 @@ def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         verdicts = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            total = np.concatenate([x, y])
+            total = np.concatenate([unpacked(a.as_buffer()), unpacked(b.as_buffer())])
             total.sort(kind="stable")
             both = int((total[1:] == total[:-1]).sum())
             verdicts.append(100 * both >= 80 * (len(total) - both))
         return pa.array(verdicts, pa.bool_())
 
+    members = members.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     return pairs.join(members.toDF("a", "shingles_a"), "a").join(members.toDF("b", "shingles_b"), "b").where(
         linked("shingles_a", "shingles_b")).select("a", "b")
 
@@ -218,10 +258,11 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     least_changed = by_key.orderBy((F.col("before") - F.col("frequent")) / F.col("n"), "n", "set_id")
     shared = (
         _index(documents.select(text_bytes(text_col).alias("text")), _loads(survey))
-        .withColumn("entries", F.count("*").over(by_key)).withColumn("most_left", F.max(F.col("n") - F.col("before")).over(by_key))
+        .withColumn("several", F.min("set_id").over(by_key) < F.max("set_id").over(by_key))
+        .withColumn("most_left", F.max(F.col("n") - F.col("before")).over(by_key))
         .withColumn("least_n", F.min("n").over(by_key)).withColumn("most_frequent", F.max("frequent").over(by_key))
         .withColumn("first", F.first(F.struct("set_id", "n", "before", "frequent")).over(least_changed))
-        .where((F.col("entries") > 1) & _may_link("least_n", "most_left", "most_frequent")))
+        .where(F.col("several") & _may_link("least_n", "most_left", "most_frequent")))
     shared = write_table(shared.select(
         "key", "set_id", "n", "before", "frequent", F.col("first.set_id").alias("first_id"), F.col("first.n").alias("first_n"),
         F.col("first.frequent").alias("first_frequent"), (F.col("first.n") - F.col("first.before")).alias("first_rest")), spark, "shared-keys")
@@ -234,14 +275,17 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(links)
 
     class_of = lambda column: F.coalesce(column, F.col("set_id"))
-    placed = shared.join(classes.toDF("set_id", "class"), "set_id", "left").withColumn("class", class_of(F.col("class")))
-    placed = placed.join(classes.toDF("first_id", "first_class"), "first_id", "left").withColumn(
-        "first_class", F.coalesce("first_class", "first_id"))
-    apart = placed.where("class <> first_class").select(
-        "key", F.col("set_id").alias("other_id"), F.col("n").alias("other_n"), (F.col("n") - F.col("before")).alias("other_rest"),
-        F.col("frequent").alias("other_frequent"), F.col("class").alias("other_class"))
-    left = apart.join(placed, "key").where((F.col("class") != F.col("other_class")) & _may_link("other_n", "other_rest", "other_frequent"))
-    left = left.select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
+    placed = shared.select("key", "set_id", "n", "before", "frequent").join(classes.toDF("set_id", "class"), "set_id", "left")
+    placed = (
+        placed.withColumn("class", class_of(F.col("class"))).withColumn("apart", F.col("class") != F.first("class").over(least_changed))
+        .withColumn("mixed", F.max("apart").over(by_key)).where("mixed").dropDuplicates(["key", "set_id"]))
+    bits = members.groupBy("set_id").agg(*(F.first(name).alias(name) for name in PARITY))
+    placed = write_table(placed.withColumn("rest", F.col("n") - F.col("before")).join(bits, "set_id"), spark, "mixed-keys")
+    other = placed.where("apart").select("key", *(F.col(name).alias("other_" + name) for name in ["set_id", "n", "rest", "frequent", "class", *PARITY]))
+    left = other.join(placed, "key").where(
+        (F.col("class") != F.col("other_class")) & (~F.col("apart") | (F.col("set_id") < F.col("other_set_id")))
+        & _may_link("other_n", "other_rest", "other_frequent") & _same_parity("other_"))
+    left = left.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
     classes = connected_components(links.union(_verified(left, members)))
 
     in_class = sets.join(classes.toDF("set_id", "class"), "set_id", "left").withColumn("class", class_of(F.col("class")))

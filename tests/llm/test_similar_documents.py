@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from kartflow.llm import similar_documents as S
@@ -77,3 +78,14 @@ def test_one_document_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert S.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rnd = np.random.default_rng(3)
+    for n in [0, 1, 7, 300, 5000]:
+        both = rnd.integers(0, 1 << 63, n, np.uint64)
+        one, other = (np.unique(np.concatenate([both, rnd.integers(0, 1 << 63, extra, np.uint64)])) for extra in (3, n // 9))
+        bits = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(S.parity(one), S.parity(other)))
+        assert bits <= len(np.setxor1d(one, other))
+        kept = S.unpacked(S.packed(one))
+        assert (kept == one >> np.uint64(16) << np.uint64(16)).all()
