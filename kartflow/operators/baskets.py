@@ -3,49 +3,29 @@
 A basket is the set of distinct base products of one order.  Lines are first
 reduced to distinct (order, product) rows (partially aggregated before the
 shuffle), so a basket's size is bounded by the catalog, not by how many
-lines an order has; pairs are then generated per basket and counted with a
-grouped aggregate.
+lines an order has.  Those rows are joined to themselves on the order, so a
+very large basket can be split over tasks, and the pairs are counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartflow.operators.sales import basket_metrics
 
 
-def baskets(sales: DataFrame, product_col: str = "base_product") -> DataFrame:
-    """One row per order id: number of lines and sorted distinct products."""
-    return (
-        sales.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.array_sort(F.collect_set(F.col(product_col).cast("binary"))).alias("products"),
-        )
-    )
-
-
-def _pairs_of(products) -> F.Column:
-    """All (a, b) with a before b in a sorted array, as an array of structs."""
-    return F.flatten(
-        F.transform(
-            products,
-            lambda a, i: F.transform(
-                F.slice(products, i + 2, F.greatest(F.size(products) - i - 1, F.lit(1))),
-                lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
+def basket_items(sales: DataFrame, product_col: str = "base_product") -> DataFrame:
+    """``order_id, product`` of every order with more than one line, each product once."""
+    items = sales.where(F.col("order_id").isNotNull()).groupBy("order_id", F.col(product_col).alias("product")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    in_order = F.sum("lines").over(Window.partitionBy("order_id"))
+    return items.withColumn("lines", in_order).where("lines > 1").select("order_id", "product")
 
 
-def _pair_rows(multi: DataFrame) -> DataFrame:
-    pairs = multi.where(F.size("products") > 1).select(F.explode(_pairs_of(F.col("products"))).alias("p"))
-    return pairs.select(
-        F.col("p.product_a").cast("string").alias("product_a"),
-        F.col("p.product_b").cast("string").alias("product_b"),
-    )
+def _pair_counts(items: DataFrame) -> DataFrame:
+    pairs = items.toDF("order_id", "product_a").join(items.toDF("order_id", "product_b"), "order_id").where("product_a < product_b")
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("frequency"))
 
 
 def product_pairs(sales: DataFrame, product_col: str = "base_product") -> DataFrame:
@@ -54,8 +34,7 @@ def product_pairs(sales: DataFrame, product_col: str = "base_product") -> DataFr
     Products are compared and ordered as binary strings; ``product_a`` sorts
     first.  Repeats of a product inside one order count once.
     """
-    multi = baskets(sales, product_col).where(F.col("lines") > 1)
-    return _pair_rows(multi).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("frequency"))
+    return _pair_counts(basket_items(sales, product_col))
 
 
 def association_rules(sales: DataFrame, product_col: str = "base_product") -> DataFrame:
@@ -66,17 +45,12 @@ def association_rules(sales: DataFrame, product_col: str = "base_product") -> Da
     support = 100 f / N, confidence = 100 f / fA (and / fB),
     lift = (f / M) / max((fA / M) (fB / M), 0.001); two decimals each.
     """
-    multi = baskets(sales, product_col).where(F.col("lines") > 1)
-    pairs = _pair_rows(multi).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("frequency"))
-    items = (
-        multi.select(F.explode("products").alias("product"))
-        .groupBy("product")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("product").cast("string").alias("product"), "n")
-    )
+    multi = basket_items(sales, product_col)
+    pairs = _pair_counts(multi)
+    items = multi.where(F.col("product").isNotNull()).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     # The two totals are scalar subqueries: computed once, no join.
     n_all = basket_metrics(sales).select("total_orders").scalar()
-    m = multi.agg(F.count(F.lit(1))).scalar()
+    m = multi.agg(F.count_distinct("order_id")).scalar()
     a = items.select(F.col("product").alias("product_a"), F.col("n").alias("fA"))
     b = items.select(F.col("product").alias("product_b"), F.col("n").alias("fB"))
     joined = pairs.join(a, "product_a").join(b, "product_b")

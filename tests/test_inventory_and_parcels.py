@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def test_dispatch_greedy_example(spark):
         for prio, loc in enumerate(["L1", "L2", "L3"]):
             rows.append((seq, loc, prio, stock[loc].get(key, 0)))
     per_loc = spark.createDataFrame(rows, "line_seq bigint, location string, priority int, qty bigint")
-    out = {r["line_seq"]: r["dispatch_from"] for r in I.suggest_dispatch(status, per_loc, lines, 3).collect()}
+    out = {r["line_seq"]: r["dispatch_from"] for r in I.suggest_dispatch(status, per_loc, lines).collect()}
     assert out == {1: "L2", 2: "L2", 3: "L3", 4: I.NO_STOCK_LOCATION, 5: I.NO_ORDER_LOCATION}
 
 
@@ -31,10 +32,41 @@ def test_single_location_covering_order_wins_by_priority(spark):
     per_loc = spark.createDataFrame(
         [(s, loc, p, 3) for s in (1, 2) for p, loc in enumerate(["X", "Y"])], "line_seq bigint, location string, priority int, qty bigint"
     )
-    out = {r["line_seq"]: r["dispatch_from"] for r in I.suggest_dispatch(status, per_loc, lines, 2).collect()}
+    out = {r["line_seq"]: r["dispatch_from"] for r in I.suggest_dispatch(status, per_loc, lines).collect()}
     assert out == {1: "X", 2: "X"}
 
 
+def _greedy(covers):
+    """Plain greedy choice for one order; ``covers`` holds the locations of each line."""
+    open_lines, out = dict(covers), {}
+    while True:
+        places = {p for c in open_lines.values() for p in c}
+        if not places:
+            return out | {line: I.NO_STOCK_LOCATION for line in open_lines}
+        best = min(places, key=lambda p: (-sum(p in c for c in open_lines.values()), p))
+        taken = [line for line, c in open_lines.items() if best in c]
+        out |= {line: f"L{best}" for line in taken}
+        for line in taken:
+            del open_lines[line]
+
+
+def test_dispatch_equals_plain_greedy_choice(spark):
+    rng = random.Random(3)
+    orders, seq = {}, 0
+    for order in range(60):
+        orders[order] = {}
+        for _ in range(rng.randint(1, 12)):
+            seq += 1
+            orders[order][seq] = {p for p in range(5) if rng.random() < 0.35}
+    lines = spark.createDataFrame([(s, o) for o, c in orders.items() for s in c], "line_seq bigint, order_id bigint")
+    status = lines.selectExpr("line_seq", "'x' AS item_key", "2L AS requested")
+    per_loc = spark.createDataFrame(
+        [(s, f"L{p}", p, 2 if p in c else 1) for o in orders.values() for s, c in o.items() for p in range(5)],
+        "line_seq bigint, location string, priority int, qty bigint")
+    got = {r["line_seq"]: r["dispatch_from"] for r in I.suggest_dispatch(status, per_loc, lines).collect()}
+    assert got == {line: place for covers in orders.values() for line, place in _greedy(covers).items()}
+
+
 def test_item_keys_and_quantities(spark):
     df = spark.createDataFrame(
         [("Panjabi Teal - M", "M"), ("Tee", "M.0"), ("Tee", "no size"), ("  ", "M"), ("Bag", None)], "t string, s string"
