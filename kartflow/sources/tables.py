@@ -19,6 +19,9 @@ ORDER_EXPORT_TEXT_COLUMNS = [
     "quantity", "order_total", "payment_method", "trx_id",
 ]
 
+# What the CSV reader puts into empty cells before it makes them null; not a text that a cell could hold.
+EMPTY_CELL = "\u0001empty\u0001"
+
 SCHEMAS = {
     "order_export_lines": T.StructType(
         [T.StructField("line_seq", T.LongType())]
@@ -113,18 +116,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_export_csv(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV exports with a header row, every column as text.
+def read_export_files(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """Order exports landed as CSV files with header rows, as raw export lines.
 
-    Adds ``source_file`` from the file each row came from, so later steps can
-    tell re-exported rows apart.
-    """
-    from pyspark.sql import functions as F
+    Each export has its own folder ``source_file=<name>`` below ``folder``, so a
+    line knows its export from where it was read.  Every cell is read as text and
+    unchanged; an empty cell is null, a quoted empty one is empty text.
 
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", False)
-    df = reader.csv(paths)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    A file can be split over tasks only with ``multi_line=False``, for exports
+    whose cells hold no line breaks.
+    """
+    schema = SCHEMAS["order_export_lines"]
+    reader = spark.read.schema(T.StructType([T.StructField(name, S) for name in schema.names]))
+    cells = reader.csv(folder, header=True, enforceSchema=False, escape='"', multiLine=multi_line, nullValue=EMPTY_CELL, emptyValue="")
+    return cells.withColumn("line_seq", cells["line_seq"].cast("long"))

@@ -1,12 +1,14 @@
 """Structured Streaming over the polled order feed.
 
-Three continuous jobs, each checkpointed in the shared folder so a stopped
+Four continuous jobs, each checkpointed in the shared folder so a stopped
 job resumes where it left off:
 
 * ``stream_order_lines``  - flatten every poll and keep each (order, line)
   with the values of its earliest poll;
 * ``stream_shift_totals`` - running intake per 17:30-to-17:30 dispatch
   shift, off days merged into the next working day, over those lines;
+* ``stream_intake_by_hour`` - the current shift's intake per hour, refreshed
+  after each batch;
 * ``stream_order_state``  - the latest version of every order (open orders
   never expire), refreshing shift views and KPIs after each batch.
 
@@ -125,6 +127,44 @@ def stream_shift_totals(spark: SparkSession, source: str, holidays: DataFrame, w
     return shift_totals(stream_order_lines(spark, source, work_dir), holidays)
 
 
+def intake_by_hour(lines: DataFrame, shift: DataFrame) -> DataFrame:
+    """Orders, lines, quantity and revenue per hour of one shift, counted from its start.
+
+    ``shift`` is its one row of shift bounds.  Missing numbers count as 0.
+    """
+    timed = lines.withColumn("start", shift.select("shift_start").scalar()).withColumn("cutoff", shift.select("cutoff").scalar())
+    timed = timed.where((F.col("order_ts") >= F.col("start")) & (F.col("order_ts") < F.col("cutoff")))
+    passed = F.col("order_ts") - F.col("start")
+    hour = F.extract(F.lit("DAY"), passed) * 24 + F.extract(F.lit("HOUR"), passed)
+    quantity, revenue = F.sum("quantity"), F.sum(F.col("unit_price") * F.col("quantity"))
+    return timed.groupBy((F.col("start") + F.make_dt_interval(hours=hour)).alias("hour_start")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.coalesce(quantity, F.lit(0)).cast("decimal(22,3)").alias("quantity"),
+        F.coalesce(revenue, F.lit(0)).cast("decimal(31,7)").alias("revenue"))
+
+
+def stream_intake_by_hour(spark: SparkSession, source: str, holidays: DataFrame, work_dir: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
+    """Run (or resume) the line-ingest stream to the end of the landed data,
+    writing the current shift's hourly intake after each batch; returns the last.
+
+    A line counts with the values of its earliest poll, even if that arrives last.
+    """
+    out = f"{work_dir}/lines"
+    shift = H.shift_bounds(holidays, spark.range(1).select(F.to_date(L.ntz(as_of)).alias("day")))
+
+    def current() -> DataFrame:
+        return intake_by_hour(_latest(spark, out, ["order_id", "line_id"], []), shift)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(out)(batch, batch_id)
+        _batch_writer(f"{work_dir}/hours")(current(), batch_id)
+
+    values = earliest_lines(order_stream(spark, source)).select("order_id", "line_id", "order_ts", "unit_price", "quantity")
+    values.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work_dir}/checkpoint-hours").outputMode(
+        "update").trigger(availableNow=True).start().awaitTermination()
+    return current()
+
+
 STATE_VALUES = ["status", "order_ts", "order_total", "payment_method", "item_count", "polled_at"]
 
 
