@@ -3,14 +3,18 @@
 Each byte is eight binary decisions, and every decision has a tree of contexts:
 the 0 to ``DEPTH`` bytes before it.  A tree node predicts by the
 Krichevsky-Trofimov estimate of its counts; all depths are mixed by the weights
-that the training texts give them.  Counting, weighting and mixing are grouped
-aggregations, so the model may grow with the corpus.
+that the training texts give them.  Counts are grouped by the ``NEAR`` bytes
+next to the predicted one: all longer contexts of such a group are weighted
+together in one task, so the model may grow with the corpus.  The contexts
+shorter than that are few whatever the corpus, and are weighted in one place.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,11 +25,17 @@ from pyspark.sql import functions as F
 from kartflow.llm.texts import CACHED_WORDS, text_bytes, text_function
 from kartflow.sources.sinks import write_table
 
-DEPTH = 4
+#: On 170 MB of text, unseen texts take 6 % fewer bits with 6 bytes than with 4, and 2 % fewer than with 5; a 7th
+#: saves another 0.5 % but triples the model.
+DEPTH = 6
+NEAR = 3
+#: Grams that a task weights at a time, or one group of them if it is larger.
+GRAMS_AT_ONCE = 1 << 18
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
-#: Entries of each kind that every task gets in memory: the most frequent ones; the others are joined.
-FREQUENT = 1 << 18
+#: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
+FREQUENT = 1 << 22
+FREQUENT_WORDS = 1 << 18
 #: A word's pseudo-count in the unigram baseline.
 SMOOTHING = 0.1
 ENTRY = pa.struct([("key", pa.string()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -33,11 +43,11 @@ ENTRY = pa.struct([("key", pa.string()), ("n", pa.int64()), ("n_tokens", pa.int6
 
 
 def byte_grams(text: bytes) -> np.ndarray:
-    """For every byte of the lower-cased text and its end: the ``DEPTH`` bytes before it and itself, as one number."""
+    """For every byte of the lower-cased text and its end: the ``DEPTH`` bytes before it, the nearest first, and itself, as one number."""
     data = np.frombuffer(EDGE * DEPTH + text.lower() + EDGE, dtype=np.uint8).astype(np.int64)
     grams = data[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        grams |= data[DEPTH - back: len(data) - back] << (8 * back)
+        grams |= data[DEPTH - back: len(data) - back] << (8 * (DEPTH + 1 - back))
     return grams
 
 
@@ -76,52 +86,130 @@ def count_corpus(documents: DataFrame, training: Column, text_col: str = "text")
     return counted.groupBy("word", "gram").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series from x + 3 on, taken back to x."""
     y = x + 3
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3)))
-    return series - F.log(x * (x + 1) * (x + 2))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return series - np.log(x * (x + 1) * (x + 2))
+
+
+class Level(NamedTuple):
+    """The nodes of all trees at one depth; ``nodes`` holds their context and, in its last byte, their decision.
+
+    ``stop`` is the weight of a node's own estimate against those of longer
+    contexts, ``shorter`` the node's place in the level of one byte less.
+    """
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray
+    shorter: np.ndarray
+
+
+def _shorten(nodes: np.ndarray) -> np.ndarray:
+    """The same decisions after contexts without their farthest byte."""
+    return nodes >> 16 << 8 | nodes & 255
+
+
+def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None, n_levels: int) -> list[Level]:
+    """``n_levels`` levels from the given nodes to shorter contexts.
+
+    ``split`` is the log probability that the longer contexts give to the nodes' counts; None if there are none.
+    """
+    levels = []
+    while True:
+        log_kt = np.where(zeros + ones == 0, 0.0, _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
+                          - math.log(math.pi))
+        weighted = log_kt if split is None else math.log(0.5) + np.logaddexp(log_kt, split)
+        stop = np.ones(len(nodes)) if split is None else np.exp(math.log(0.5) + log_kt - weighted)
+        above, shorter = np.unique(_shorten(nodes), return_inverse=True)
+        levels.append(Level(nodes, zeros, ones, weighted, stop, shorter))
+        if len(levels) == n_levels:
+            return levels
+        nodes = above
+        zeros, ones, split = (np.bincount(shorter, x, len(nodes)) for x in (zeros, ones, weighted))
+
+
+def mix(levels: list[Level], p_one: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add each level's estimate, the shortest contexts first, with the weight of stopping there.
+
+    ``p_one`` and ``rest``, the probability so far of a one and the weight left
+    for longer contexts, are given for the last level's nodes and returned for the first one's.
+    """
+    for i, level in enumerate(reversed(levels)):
+        if i:
+            p_one, rest = p_one[level.shorter], rest[level.shorter]
+        p_one = p_one + rest * level.stop * (level.ones + 0.5) / (level.zeros + level.ones + 1.0)
+        rest = rest * (1 - level.stop)
+    return p_one, rest
+
+
+def _decisions(grams: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
+    """For each of a byte's eight decisions: every gram's bit, its place in the longest contexts' level, and the levels down to ``NEAR``.
+
+    ``grams`` are in order, so equal nodes of the longest contexts are neighbours.
+    """
+    symbol = grams & 255
+    for k in range(8):
+        nodes, bit = grams >> 8 << 8 | 1 << k | symbol >> (8 - k), symbol >> (7 - k) & 1
+        first = np.append(True, nodes[1:] != nodes[:-1])
+        place = np.cumsum(first) - 1
+        yield bit, place, weigh(nodes[first], np.bincount(place, n * (1 - bit)), np.bincount(place, n * bit), None, DEPTH - NEAR + 1)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Ordered grams in pieces that never part those with the same ``NEAR`` bytes."""
+    waiting, size, limit = [], 0, GRAMS_AT_ONCE
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= limit:
+            table = pa.Table.from_batches(waiting)
+            near = table["gram"].to_numpy() >> 8 * (DEPTH + 1 - NEAR)
+            cut = int(np.searchsorted(near, near[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            waiting, size = table.slice(cut).to_batches(), size - cut
+            limit = max(GRAMS_AT_ONCE, 2 * size)
+    if size:
+        yield pa.Table.from_batches(waiting)
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """``gram, score``: the log10 probability of each gram's last byte after the bytes before it.
+    """``gram, n_all, score``: the log10 probability of each gram's last byte after the bytes before it.
 
     ``grams`` has every gram to score with its count ``n_train`` in the training texts, which may be 0.
     """
-    zeros, ones = F.col("zeros"), F.col("ones")
-    log_kt = F.when(zeros + ones == 0, 0.0).otherwise(
-        _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi))
-    symbol = F.col("gram").bitwiseAND(255)
-    decisions = F.array(*[
-        F.struct((F.shiftright(symbol, 8 - k) + (1 << k)).cast("int").alias("node"), F.shiftright(symbol, 7 - k).bitwiseAND(1).alias("bit"))
-        for k in range(8)])
-    bits = grams.select("gram", "n_train", F.shiftright("gram", 8).alias("context"), F.inline(decisions))
-    # From the deepest contexts to the empty one: counts, estimate and weighted probability of each node.  Every
-    # level is read again on the way back, so each is written once.
-    spark = grams.sparkSession
-    leaves = bits.groupBy("context", "node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n_train")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n_train")).otherwise(0)).alias("ones"))
-    leaves = leaves.withColumn("log_kt", log_kt).withColumn("weighted", F.col("log_kt")).withColumn("stop", F.lit(1.0))
-    levels = {DEPTH: write_table(leaves, spark, "context-level")}
-    for depth in range(DEPTH - 1, -1, -1):
-        longer = levels[depth + 1].groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split"))
-        most, least = F.greatest("log_kt", "split"), F.least("log_kt", "split")
-        levels[depth] = write_table(longer.withColumn("log_kt", log_kt).withColumn(
-            "weighted", math.log(0.5) + most + F.log1p(F.exp(least - most))).withColumn(
-            "stop", F.exp(math.log(0.5) + F.col("log_kt") - F.col("weighted"))), spark, "context-level")
-    # and back: each depth adds its estimate with the weight of stopping there
-    one = (ones + 0.5) / (zeros + ones + 1.0)
-    mixed = levels[0].select("context", "node", (F.col("stop") * one).alias("p_one"), (1 - F.col("stop")).alias("rest"))
-    for depth in range(1, DEPTH + 1):
-        shorter = mixed.select(F.col("context").alias("shorter"), "node", F.col("p_one").alias("p_above"), F.col("rest").alias("rest_above"))
-        mixed = levels[depth].withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)).join(
-            shorter, ["shorter", "node"]).select(
-            "context", "node", (F.col("p_above") + F.col("rest_above") * F.col("stop") * one).alias("p_one"),
-            (F.col("rest_above") * (1 - F.col("stop"))).alias("rest"))
-    chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(1 - F.col("p_one"))
-    return bits.join(mixed, ["context", "node"]).groupBy("gram").agg(F.sum(F.log10(F.greatest(chance, F.lit(1e-300)))).alias("score"))
+
+    def fold(batches):
+        for table in _whole_groups(batches):
+            for _, _, levels in _decisions(table["gram"].to_numpy(), table["n_train"].to_numpy()):
+                last = levels[-1]
+                nodes = np.unique(_shorten(last.nodes))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes), *(pa.array(np.bincount(last.shorter, x, len(nodes))) for x in (last.zeros, last.ones, last.weighted))],
+                    names=["node", "zeros", "ones", "split"])
+
+    grouped = grams.repartition(F.shiftright("gram", 8 * (DEPTH + 1 - NEAR))).sortWithinPartitions("gram")
+    short = grouped.select("gram", "n_train").mapInArrow(fold, "node long, zeros double, ones double, split double").groupBy("node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("split").alias("split")).toArrow().sort_by("node")
+    levels = weigh(*(short[name].to_numpy() for name in ("node", "zeros", "ones", "split")), NEAR)
+    root = len(levels[-1].nodes)
+    known = grams.sparkSession.sparkContext.broadcast((levels[0].nodes, *mix(levels, np.zeros(root), np.ones(root))))
+
+    def score(batches):
+        nodes, p_short, rest_short = known.value
+        for table in _whole_groups(batches):
+            total = np.zeros(table.num_rows)
+            for bit, place, levels in _decisions(table["gram"].to_numpy(), table["n_train"].to_numpy()):
+                at = np.searchsorted(nodes, _shorten(levels[-1].nodes))
+                p_one = mix(levels, p_short[at], rest_short[at])[0][place]
+                total += np.log10(np.maximum(np.where(bit == 1, p_one, 1 - p_one), 1e-300))
+            yield from table.select(["gram", "n_all"]).append_column("score", pa.array(total)).to_batches()
+
+    return grouped.select("gram", "n_train", "n_all").mapInArrow(score, "gram long, n_all long, score double")
 
 
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
@@ -147,8 +235,9 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     and ``bits_per_byte`` of the latter.  A null text is an empty one: only its
     end is scored.  Without any training text all words are equally likely.
 
-    Tasks look up the ``frequent`` most frequent words and grams in memory;
-    the others are summed per document and joined with the whole model.
+    Tasks look up the ``frequent`` most frequent grams, and as many words but
+    no more than ``FREQUENT_WORDS``, in memory; the others are summed per
+    document and joined with the whole model.
     """
     spark = documents.sparkSession
     counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
@@ -156,17 +245,18 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
     spread = total + SMOOTHING * (distinct + 1)
     grams = counts.where("gram is not null").select("gram", "n_train", "n_all")
-    scores = write_table(grams.select("gram", "n_all").join(gram_scores(grams), "gram"), spark, "gram-scores")
+    scores = write_table(gram_scores(grams), spark, "gram-scores")
 
-    top_words = _most_frequent(words, frequent).select("word", "n_train").toArrow()
+    top_words = _most_frequent(words, min(frequent, FREQUENT_WORDS)).select("word", "n_train").toArrow()
     top_grams = _most_frequent(scores, frequent).select("gram", "score").toArrow()
     known_words = spark.sparkContext.broadcast({
         w.encode(): n for w, n in zip(top_words["word"].to_pylist(), top_words["n_train"].to_pylist())})
-    known_grams = spark.sparkContext.broadcast((top_grams["gram"].to_numpy(), top_grams["score"].to_numpy()))
+    # the index hashes its grams at the first look-up and keeps that for the worker's later tasks
+    known_grams = spark.sparkContext.broadcast((pd.Index(top_grams["gram"].to_numpy()), np.append(top_grams["score"].to_numpy(), 0.0)))
 
     def start():
         found = {w: (math.log10((n + SMOOTHING) / spread), int(n > 0)) for w, n in known_words.value.items()}
-        index, values = pd.Index(known_grams.value[0]), np.append(known_grams.value[1], 0.0)
+        index, values = known_grams.value
 
         def of_text(text: bytes):
             tokens = Counter(text.lower().split())

@@ -1,6 +1,7 @@
 """Context-tree scores against a plain recursive computation, and on texts never seen."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -68,5 +69,20 @@ def test_scores(spark, frequent):
     assert [x for g in got for x in g[4:]] == pytest.approx([x for w in sorted(wanted) for x in w[4:]], rel=1e-4)
 
 
+def test_unseen_texts_gain_from_long_contexts(spark):
+    # made-up words that end alike: only the fifth byte back tells which two words may follow
+    rnd, letters = random.Random(4), "bcdfghjklmnpqrstvwxz"
+    texts = []
+    for _ in range(400):
+        at = [rnd.randrange(20)]
+        while len(at) < 30:
+            at.append((3 * at[-1] + rnd.randrange(2)) % 20)
+        texts.append(" ".join(letters[i] + "ing" for i in at))
+    assert not set(texts[300:]) & set(texts[:300])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    unseen = C.score_documents(docs, F.col("doc_id") < 300).where("doc_id >= 300").collect()
+    assert len(unseen) == 100 and all(r["score"] > r["base_score"] for r in unseen)
+
+
 def test_empty_table(spark):
     assert C.score_documents(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).collect() == []
