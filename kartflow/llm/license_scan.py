@@ -48,7 +48,7 @@ LICENSES = [
     ("eupl-1.2", r"(?:eupl|european union public licen[cs]e) (?:version |v)?1 2", "eu"),
     ("artistic-1", r"artistic(?: license)? 1(?: 0)?", "artistic"),
     ("artistic-2", r"artistic(?: license)? 2(?: 0)?", "artistic"),
-    ("bsl-1", r"(?:boost software license|bsl 1 0)", "bs"),
+    ("bsl-1", r"(?:boost software license|bsl 1 0)", "b"),
     ("zlib", r"zlib(?: libpng)?", "zlib"),
     ("wtfpl", r"wtfpl", "wtfpl"),
     ("unlicense", r"unlicense", "unlicense"),

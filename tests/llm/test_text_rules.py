@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from re import _parser
 
 from kartflow.llm import decontamination, license_scan, quality_rules
 
@@ -40,6 +41,32 @@ def test_longer_and_earlier_rules_win(spark):
     assert len(license_scan.signature_rules()) > 200
 
 
+def _forms(pattern):
+    """Every text that a pattern of letters, choices and optional parts matches."""
+    forms = [""]
+    for kind, value in pattern:
+        if kind is _parser.LITERAL:
+            parts = [chr(value)]
+        elif kind is _parser.IN:
+            parts = [chr(letter) for _, letter in value]
+        elif kind is _parser.BRANCH:
+            parts = [form for branch in value[1] for form in _forms(branch)]
+        elif kind is _parser.SUBPATTERN:
+            parts = _forms(value[-1])
+        else:
+            assert kind is _parser.MAX_REPEAT and value[:2] == (0, 1)
+            parts = ["", *_forms(value[2])]
+        forms = [form + part for form in forms for part in parts]
+    return forms
+
+
+def test_every_form_of_a_license_name_has_its_keyword(spark):
+    assert [(label, form) for label, name, keyword in license_scan.LICENSES for form in _forms(_parser.parse(name)) if keyword not in form] == []
+    docs = _docs(spark, ["Licensed under the Boost Software License"])
+    scanned = license_scan.summarize(license_scan.scan_licenses(docs, license_scan.signature_rules()), {})
+    assert [r["labels"] for r in scanned.collect()] == ["bsl-1"]
+
+
 def test_quality_statistics(spark):
     rnd = random.Random(2)
     texts = ["".join(rnd.choices(["aé", "b", "$#", "A|", " ", " ", "\n", "\t"], k=rnd.randrange(150))) for _ in range(200)] + ODD
