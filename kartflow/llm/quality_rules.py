@@ -16,12 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartflow.llm import ordinal
 from kartflow.llm.texts import WordCache, keep_where, text_bytes, text_function
 
 BUCKETS = 1 << 16
-#: Trusted documents that the target multinomial is counted from, at most.
-TRUSTED_ROWS = 10_000
 #: Weight of the raw frequencies in the target multinomial, in n-grams.
 PRIOR_NGRAMS = 20_000
 KEEP_FROM = -0.35
@@ -76,15 +73,13 @@ def count_ngrams(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts
 
 
-def fit_ratio(documents: DataFrame, trusted: DataFrame, rows: int = TRUSTED_ROWS) -> np.ndarray:
+def fit_ratio(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw frequency per bucket.
 
-    The raw side covers every document; the target side at most ``rows`` of
-    the documents whose ``doc_id`` is in ``trusted``.  Without trusted texts
-    every ratio is 0.
+    The raw side covers every document; the target side every document whose
+    ``doc_id`` is in ``trusted``.  Without trusted texts every ratio is 0.
     """
-    chosen = ordinal.bounded_sample(trusted.select("doc_id").where("doc_id is not null").distinct(), rows, "doc_id")
-    target = count_ngrams(documents.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    target = count_ngrams(documents.join(trusted.select("doc_id"), "doc_id", "left_semi"))
     if not target.any():
         return np.zeros(BUCKETS, np.float32)
     raw = count_ngrams(documents)

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from re import _parser
 
+import numpy as np
+
 from kartflow.llm import decontamination, license_scan, quality_rules
 
 PHRASES = {"under the mit license": "mit", "cc by nc": "cc-by-nc"}
@@ -67,6 +69,14 @@ def test_every_form_of_a_license_name_has_its_keyword(spark):
     assert [r["labels"] for r in scanned.collect()] == ["bsl-1"]
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('w', id, ' and') as text")
+    counts = quality_rules.count_ngrams(docs)
+    prior = (counts + 1) / (counts + 1).sum()
+    wanted = np.log((counts + quality_rules.PRIOR_NGRAMS * prior) / (counts.sum() + quality_rules.PRIOR_NGRAMS) / prior)
+    assert np.allclose(quality_rules.fit_ratio(docs, docs), wanted, atol=1e-5)
+
+
 def test_quality_statistics(spark):
     rnd = random.Random(2)
     texts = ["".join(rnd.choices(["aé", "b", "$#", "A|", " ", " ", "\n", "\t"], k=rnd.randrange(150))) for _ in range(200)] + ODD
