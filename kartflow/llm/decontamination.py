@@ -2,8 +2,8 @@
 
 Windows as long as an item are fingerprinted with SimHash.  A multi-index over
 the items' fingerprints returns every item within the Hamming radius: split into
-eight blocks, two fingerprints that differ in at most 15 bits have one block
-that differs in at most one.  The weighted similarity of the 5-word shingles
+eight blocks, two fingerprints that differ in at most 23 bits have one block
+that differs in at most two.  The weighted similarity of the 5-word shingles
 then decides.
 """
 
@@ -23,8 +23,10 @@ from kartflow.llm.texts import keep_where, text_bytes, text_function
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 BLOCKS = 8
+#: What a block's value is changed by to reach all values that differ in at most two bits.
+FLIPS = sorted({1 << i | 1 << j for i in range(8) for j in range(8)} | {0})
 #: Items that a task holds at a time; a larger benchmark is searched for in blocks, one pass over the documents each.
 ITEMS_AT_ONCE = 20_000
 MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()), ("n_words", pa.int64()), ("similarity", pa.float64())]))
@@ -80,7 +82,7 @@ class ItemIndex:
     def within(self, fingerprint: int) -> list[int]:
         """The positions of all items within the Hamming radius."""
         near = {i for block, value in zip(self.blocks, fingerprint.to_bytes(BLOCKS, "big"))
-                for flip in (0, 1, 2, 4, 8, 16, 32, 64, 128) for i in block.get(value ^ flip, ())}
+                for flip in FLIPS for i in block.get(value ^ flip, ())}
         return sorted(i for i in near if (self.items[i][1] ^ fingerprint).bit_count() <= RADIUS)
 
     def find(self, text: bytes) -> list[tuple[int, int, int, float]]:

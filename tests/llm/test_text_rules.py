@@ -77,6 +77,17 @@ def test_all_trusted_documents_count(spark):
     assert np.allclose(quality_rules.fit_ratio(docs, docs), wanted, atol=1e-5)
 
 
+def test_edited_passages_are_found():
+    rnd, missed = random.Random(5), 0
+    for _ in range(1500):
+        words = [f"w{rnd.randrange(500)}" for _ in range(rnd.randrange(49, 60))]
+        edited = list(words)
+        edited[rnd.randrange(8, 40)] = "w500"  # changes five shingles, which leaves a similarity of 0.8 or more
+        index = decontamination.ItemIndex([(1, " ".join(words).encode()), (2, b"w500 w501 w502 w503 w504")])
+        missed += [m[0] for m in index.find(" ".join(edited).encode())] != [1]
+    assert missed == 0
+
+
 def test_quality_statistics(spark):
     rnd = random.Random(2)
     texts = ["".join(rnd.choices(["aé", "b", "$#", "A|", " ", " ", "\n", "\t"], k=rnd.randrange(150))) for _ in range(200)] + ODD
