@@ -117,14 +117,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def filter_by_profile(df: DataFrame, profile_rows, spec: dict) -> DataFrame:
     """Apply date ranges, value lists and inclusive numeric ranges, only on
-    columns the profile labelled with the matching kind.
+    columns the profile labelled with the matching kind.  The filters apply
+    one after the other; one that matches none of the rows left is passed over.
 
     ``profile_rows`` is the small (one row per column) output of
     ``profile_columns`` as ``[(column, kind)]``; ``spec`` maps a column to
     ``("date", start, end)``, ``("values", [..])`` or ``("numeric", lo, hi)``.
     """
     kinds = dict(profile_rows)
-    cond = F.lit(True)
     for col, rule in spec.items():
         kind = kinds.get(col)
         if rule[0] == "date" and kind == "date":
@@ -132,9 +132,9 @@ def filter_by_profile(df: DataFrame, profile_rows, spec: dict) -> DataFrame:
                 parse_wall_clock(F.col(col)), trim_ws(F.col(col)).try_cast("date").cast("timestamp_ntz")
             )
             day = F.to_date(ts)
-            cond = cond & day.between(day_literal(rule[1]), day_literal(rule[2]))
+            df = filter_or_all(df, day.between(day_literal(rule[1]), day_literal(rule[2])))
         elif rule[0] == "values" and kind == "categorical":
-            cond = cond & F.col(col).isin(list(rule[1]))
+            df = filter_or_all(df, F.col(col).isin(list(rule[1])))
         elif rule[0] == "numeric" and kind == "numeric":
-            cond = cond & F.col(col).between(rule[1], rule[2])
-    return df.where(F.coalesce(cond, F.lit(False)))
+            df = filter_or_all(df, F.col(col).between(rule[1], rule[2]))
+    return df

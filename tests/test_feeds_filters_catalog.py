@@ -46,6 +46,15 @@ def test_backlog_age(spark):
     assert r["oldest_ts"] is None and r["alert"] is False
 
 
+def test_profile_filters_without_a_match_are_passed_over(spark):
+    df = spark.createDataFrame([(1, "Dhaka"), (2, "Dhaka"), (3, "Sylhet")], "a int, city string")
+    kinds = [("a", "numeric"), ("city", "categorical")]
+    kept = lambda spec: sorted(r["a"] for r in FL.filter_by_profile(df, kinds, spec).collect())
+    assert kept({"city": ("values", ["Khulna"])}) == [1, 2, 3]
+    assert kept({"city": ("values", ["Khulna"]), "a": ("numeric", 2, 3)}) == [2, 3]
+    assert kept({"city": ("values", ["Dhaka"]), "a": ("numeric", 2, 3)}) == [2]
+
+
 def test_filter_or_all_falls_back(spark):
     df = spark.createDataFrame([(1, "Dhaka"), (2, None), (3, "Sylhet")], "a bigint, city string")
     assert sorted(r["a"] for r in FL.filter_or_all(df, F.col("city") == "Sylhet").collect()) == [3]
