@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartflow.llm import (
-    context_tree, decontamination, license_scan, quality_rating, quality_rules, sharding, similar_documents as similar, token_trie,
-    toxicity, url_filter,
+    context_tree, dataset_manifest, decontamination, license_scan, quality_rating, quality_rules, secret_scan, sharding,
+    similar_documents as similar, source_audit, token_trie, toxicity, url_filter,
 )
 
 SHARDS = 16
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -91,3 +93,33 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens and digests of the ids and of the decoded text of all documents."""
     return token_trie.digest(token_trie.encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file()))
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every document against a manifest of all of them.
+
+    A third of the documents, by the CRC-32 of their id, is presented with a
+    lower-cased text; those that had capitals must not verify.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    changed = {"text": F.translate("text", CAPITALS, CAPITALS.lower())}
+    presented = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                       dataset_manifest.row_digest(*(changed.get(c, F.col(c)) for c in MANIFEST_COLUMNS)))
+    manifest = dataset_manifest.build_manifest(documents, MANIFEST_COLUMNS, keep={"presented": presented})
+    proven = dataset_manifest.prove(manifest, manifest.leaves.select("branch", "rank", F.struct("id", "leaf", "presented").alias("asked")))
+    root = F.lit(manifest.root).cast("string")
+    folded = dataset_manifest.fold(F.coalesce("asked.presented", "asked.leaf"), F.col("proof"))
+    return proven.select(
+        F.col("asked.id").alias("doc_id"), "asked.leaf", "subroot", root.alias("root"), dataset_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in all documents."""
+    documents = _table(spark, tables_dir, "documents")
+    return secret_scan.summarize(secret_scan.scan_secrets(documents, secret_scan.word_ranks(documents)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -55,6 +56,45 @@ def texts_function(result: pa.DataType, start: Callable[[], Callable[[list[bytes
     return apply.asNondeterministic()
 
 
+def count_words(documents: DataFrame, letters: bytes, by: list[str], text_col: str = "text") -> DataFrame:
+    """``*by, word, n, texts``: how often each word occurs and in how many texts, in partial sums still to be added up.
+
+    ``letters`` translates a text's bytes so that blanks part its words.  For
+    every value of the string columns ``by`` there is also a row with a null word and counts of 0.
+    """
+
+    def rows(counts):
+        columns = [[] for _ in range(len(by) + 3)]
+        for group, (n, texts) in counts.items():
+            words = [None, *(w.decode("utf-8", "replace") for w in n)]
+            for column, values in zip(columns, [*([value] * len(words) for value in group), words, [0, *n.values()], [0, *map(texts.__getitem__, n)]]):
+                column.extend(values)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:-2]), *(pa.array(c, pa.int64()) for c in columns[-2:])],
+                                         names=[*by, "word", "n", "texts"])
+
+    def count(batches):
+        counts, added = defaultdict(lambda: (Counter(), Counter())), 0
+        for batch in batches:
+            groups = zip(*(batch.column(name).to_pylist() for name in by)) if by else iter(tuple, None)
+            for text, group in zip(batch.column("text"), groups):
+                words = text.as_py().translate(letters).split()
+                distinct = set(words)
+                n, texts = counts[group]
+                n.update(words)
+                texts.update(distinct)
+                added += len(distinct)
+                if added > CACHED_WORDS:
+                    added = sum(len(n) for n, _ in counts.values())
+                    if added > CACHED_WORDS // 2:
+                        yield from rows(counts)
+                        counts.clear()
+                        added = 0
+        yield from rows(counts)
+
+    return documents.select(*by, text_bytes(text_col).alias("text")).mapInArrow(
+        count, ", ".join([*(f"{name} string" for name in by), "word string, n long, texts long"]))
+
+
 def keep_where(documents: DataFrame, verdict: Column, field: str = "kept") -> DataFrame:
     """The documents, all their columns unchanged, whose ``verdict`` struct has a true ``field``."""
     name = "verdict"
