@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kartflow.functions.text import first_number
+from kartflow.functions.text import first_number, trim_ws
+from kartflow.operators.parcels import is_paid
 
 # Column headers the portal puts at the top of a copied list.
 HEADER_LINES = ["Cons. ID", "Order ID", "Store", "Recipient Info", "Delivery Status", "Amount", "Payment", "Action"]
@@ -38,7 +39,7 @@ LOOSE_COLUMNS = [c for c in STRICT_COLUMNS if c not in ("type", "action")]
 
 def _lines(docs: DataFrame) -> DataFrame:
     exploded = docs.select("doc_id", F.posexplode(F.split(F.col("text"), "\r?\n")).alias("pos", "raw"))
-    line = F.trim(F.col("raw"))
+    line = trim_ws("raw")
     return exploded.select("doc_id", "pos", line.alias("line")).where(
         (F.col("line") != "") & ~F.col("line").isin(HEADER_LINES)
     )
@@ -74,7 +75,7 @@ def extract_deliveries_strict(docs: DataFrame) -> DataFrame:
     u = F.array_position(F.transform(a, lambda x: x.startswith("Updated on")), True)
     status_lines = F.when(u > 0, F.slice(a, 1, F.greatest(u - 1, F.lit(0)))).otherwise(a)
     tail = F.when(u > 0, _rest(a, u + 1)).otherwise(F.array().cast("array<string>"))
-    updated = F.when(u > 0, F.trim(F.substring(F.get(a, u - 1), len("Updated on") + 1, 1 << 30))).otherwise(F.lit(""))
+    updated = F.when(u > 0, trim_ws(F.substring(F.get(a, u - 1), len("Updated on") + 1, 1 << 30))).otherwise(F.lit(""))
     r = r.select("*", status_lines.alias("st"), tail.alias("tl"), updated.alias("upd"))
     tl = F.col("tl")
     actions = F.filter(_rest(tl, 5), lambda x: ~x.startswith("Type"))
@@ -112,7 +113,7 @@ def extract_deliveries_loose(docs: DataFrame, stores=None) -> DataFrame:
                 _rest(F.split(text, LOOSE_ID), 2).alias("body"),
             )
         ).alias("record_no", "r"),
-    ).select("doc_id", F.col("record_no").cast("int"), F.col("r.cid").alias("consignment_id"), F.trim(F.col("r.body")).alias("body"))
+    ).select("doc_id", F.col("record_no").cast("int"), F.col("r.cid").alias("consignment_id"), trim_ws("r.body").alias("body"))
     body = F.col("body")
     order_id = F.regexp_extract(body, r"\b([0-9]{6})\b", 1)
     store = F.regexp_extract(body, _alternation(stores), 1)
@@ -131,7 +132,7 @@ def extract_deliveries_loose(docs: DataFrame, stores=None) -> DataFrame:
             & ~F.array_contains(statuses, line) & ~ignored
         )
 
-    info = F.filter(F.transform(F.split(body, "\r?\n"), lambda x: F.trim(x)), keep)
+    info = F.filter(F.transform(F.split(body, "\r?\n"), trim_ws), keep)
     recs = recs.select("*", info.alias("info"))
     paid = body.contains("Paid") & ~body.contains("Unpaid")
     return recs.select(
@@ -158,3 +159,24 @@ def extract_deliveries(docs: DataFrame, stores=None) -> DataFrame:
         F.lit("loose").alias("parser"), *[F.lit("").alias(c) if c in ("type", "action") else F.col(c) for c in STRICT_COLUMNS]
     )
     return a.unionByName(b).select("doc_id", "record_no", "parser", *STRICT_COLUMNS[2:])
+
+
+def reconcile_deliveries(records: DataFrame, documents: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each consignment's cash on delivery against what its orders still owe.
+
+    Of a consignment that was pasted several times, the record of the latest
+    paste counts.  ``order_id`` may name several orders.  Paid orders owe
+    nothing; ``amount_due`` and ``difference`` are null where no order is known.
+    """
+    values = ["order_id", "delivery_status", "payment_status", "cod_amount", "charge"]
+    pasted = records.join(documents.select("doc_id", "pasted_at"), "doc_id")
+    latest = pasted.groupBy("consignment_id").agg(
+        F.max_by(F.struct(*values), F.struct("pasted_at", "doc_id", "record_no")).alias("_r")).select("consignment_id", "_r.*")
+    numbers = F.transform(F.regexp_extract_all("order_id", F.lit("([0-9]+)"), 1), lambda n: n.try_cast("bigint"))
+    named = latest.select("consignment_id", F.explode(F.array_distinct(numbers)).alias("order_id"))
+    owed = F.when(~is_paid(F.col("payment_method")), F.col("order_total"))
+    due = named.join(orders.select("order_id", owed.alias("owed")), "order_id").groupBy("consignment_id").agg(
+        F.count(F.lit(1)).alias("orders_found"), F.greatest(F.coalesce(F.sum("owed"), F.lit(0)), F.lit(0)).cast("decimal(28,4)").alias("amount_due"))
+    return latest.join(due, "consignment_id", "left").select(
+        "consignment_id", *values, F.coalesce("orders_found", F.lit(0).cast("bigint")).alias("orders_found"), "amount_due",
+        (F.col("cod_amount") - F.col("amount_due")).alias("difference"))

@@ -76,8 +76,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     Native types decide first.  Text columns with identifier-like names are
     skipped; other text is a date when over 70% of its values parse as one,
-    else categorical when it has few distinct values.  All text statistics
-    come from one aggregate over the table.
+    else categorical when it has few distinct values.
     """
     labels, text_cols = {}, []
     for field in df.schema.fields:
@@ -92,27 +91,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, T.StringType):
             if not any(w in low for w in IDENTIFIER_WORDS):
                 text_cols.append(name)
-    spark = df.sparkSession
-    fixed = spark.createDataFrame([(k, v) for k, v in labels.items()], "column_name string, kind string")
+    fixed = df.sparkSession.createDataFrame([(k, v) for k, v in labels.items()], "column_name string, kind string")
     if not text_cols:
         return fixed
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(text_cols):
-        aggs += [
-            F.count(F.col(c)).alias(f"n{i}"),
-            F.count_if(_parses_as_date(F.col(c))).alias(f"d{i}"),
-            F.count_distinct(F.col(c)).alias(f"u{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.col("_rows")
-    limit = F.least(F.lit(MAX_CATEGORIES), F.greatest(F.lit(2), F.floor(rows * 0.3)))
-    kinds = []
-    for i, c in enumerate(text_cols):
-        n, d, u = F.col(f"n{i}"), F.col(f"d{i}"), F.col(f"u{i}")
-        kind = F.when((n > 0) & (d > n * DATE_SHARE), F.lit("date")).when(u < limit, F.lit("categorical"))
-        kinds.append(F.struct(F.lit(c).alias("column_name"), kind.alias("kind")))
-    text = stats.select(F.explode(F.array(*kinds)).alias("_k")).select("_k.*").where(F.col("kind").isNotNull())
-    return fixed.unionByName(text)
+    # every column's values in one pass: each distinct value is counted once and read as a date once
+    stacked = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols))))
+    values = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.when(F.col("value").isNotNull(), F.col("n"))
+    stats = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(filled), F.lit(0)).alias("filled"), F.count("value").alias("distinct"),
+        F.coalesce(F.sum(F.when(_parses_as_date(F.col("value")), F.col("n"))), F.lit(0)).alias("dates"))
+    limit = F.least(F.lit(MAX_CATEGORIES), F.greatest(F.lit(2), F.floor(F.col("rows") * 0.3)))
+    kind = F.when((F.col("filled") > 0) & (F.col("dates") > F.col("filled") * DATE_SHARE), F.lit("date")).when(
+        F.col("distinct") < limit, F.lit("categorical"))
+    # a table without rows has no value to count: all its text columns are categorical
+    empty = df.sparkSession.createDataFrame([(c,) for c in text_cols], "column_name string").join(stats, "column_name", "left")
+    return fixed.unionByName(empty.select("column_name", F.when(F.col("rows").isNull(), F.lit("categorical")).otherwise(kind).alias("kind")).where(
+        F.col("kind").isNotNull()))
 
 
 def filter_by_profile(df: DataFrame, profile_rows, spec: dict) -> DataFrame:
@@ -124,17 +119,36 @@ def filter_by_profile(df: DataFrame, profile_rows, spec: dict) -> DataFrame:
     ``profile_columns`` as ``[(column, kind)]``; ``spec`` maps a column to
     ``("date", start, end)``, ``("values", [..])`` or ``("numeric", lo, hi)``.
     """
-    kinds = dict(profile_rows)
+    kinds, conditions = dict(profile_rows), []
     for col, rule in spec.items():
         kind = kinds.get(col)
         if rule[0] == "date" and kind == "date":
             ts = F.col(col) if not isinstance(df.schema[col].dataType, T.StringType) else F.coalesce(
                 parse_wall_clock(F.col(col)), trim_ws(F.col(col)).try_cast("date").cast("timestamp_ntz")
             )
-            day = F.to_date(ts)
-            df = filter_or_all(df, day.between(day_literal(rule[1]), day_literal(rule[2])))
+            conditions.append(F.to_date(ts).between(day_literal(rule[1]), day_literal(rule[2])))
         elif rule[0] == "values" and kind == "categorical":
-            df = filter_or_all(df, F.col(col).isin(list(rule[1])))
+            conditions.append(F.col(col).isin(list(rule[1])))
         elif rule[0] == "numeric" and kind == "numeric":
-            df = filter_or_all(df, F.col(col).between(rule[1], rule[2]))
-    return df
+            conditions.append(F.col(col).between(rule[1], rule[2]))
+    return filter_each_or_all(df, conditions)
+
+
+def filter_each_or_all(df: DataFrame, conditions: list[Column]) -> DataFrame:
+    """Apply the conditions one after the other, passing over those that none of the rows left meets.
+
+    Which ones those are follows from the combinations of conditions that rows
+    meet, so the table is read once for all conditions and once for the rows.
+    """
+    if not conditions:
+        return df
+    marked = df.withColumn("_met", F.array(*(F.coalesce(c, F.lit(False)) for c in conditions)))
+    start = F.struct(F.col("left"), F.array().cast("array<int>").alias("used"))
+
+    def apply(state, i):
+        met = F.filter(state["left"], lambda combination: F.get(combination, i))
+        return F.when(F.size(met) > 0, F.struct(met.alias("left"), F.concat(state["used"], F.array(i)).alias("used"))).otherwise(state)
+
+    numbers = F.array(*(F.lit(i) for i in range(len(conditions))))
+    used = marked.agg(F.collect_set("_met").alias("left")).select(F.aggregate(numbers, start, apply, lambda state: state["used"])).scalar()
+    return marked.withColumn("_used", used).where(F.forall("_used", lambda i: F.get("_met", i))).drop("_met", "_used")

@@ -52,23 +52,23 @@ def resolve_gazetteer(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
     length-blocked similarity join).  Zone: best above 75 among that city's
     zones; it replaces the typed zone.  Area: best above 90 among that zone's
     areas against the whole address, an area named as whole tokens in the
-    address scoring 100.  The city itself is never rewritten.  Zones and
+    address scoring 100.  The city itself is never rewritten; all cities of its name count.  Zones and
     areas are joined by their parent id, so no step compares everything with
     everything.
     """
     triples = places.select("city", "zone", "address").distinct()
-    cities = gazetteer.groupBy(F.col("city").alias("g_city")).agg(F.min("city_id").alias("city_id"))
+    cities = gazetteer.select(F.col("city").alias("g_city")).distinct()
     city_vals = triples.select("city").distinct().where(F.col("city").isNotNull())
-    exact = city_vals.join(cities, city_vals["city"] == cities["g_city"]).select("city", "city_id")
+    exact = city_vals.join(cities, city_vals["city"] == cities["g_city"]).select("city", "g_city")
     open_cities = city_vals.join(exact, "city", "left_anti")
     fuzzy = fuzzy_best_match(
         open_cities.select(F.col("city").alias("left_key")), cities, "left_key", "g_city", CITY_MIN_SCORE, strict=True
-    ).join(cities, F.col("best_key") == F.col("g_city")).select(F.col("left_key").alias("city"), "city_id")
+    ).select(F.col("left_key").alias("city"), F.col("best_key").alias("g_city"))
     city_map = exact.unionByName(fuzzy)
 
-    zones = gazetteer.where(F.col("zone_id").isNotNull()).select("city_id", "zone_id", F.col("zone").alias("g_zone")).distinct()
+    zones = gazetteer.where(F.col("zone_id").isNotNull()).select(F.col("city").alias("g_city"), "zone_id", F.col("zone").alias("g_zone")).distinct()
     zone_vals = triples.select("city", "zone").distinct().join(city_map, "city")
-    zpairs = zone_vals.join(zones, "city_id")
+    zpairs = zone_vals.join(zones, "g_city")
     zscore = match_score(normalize_for_match(F.col("zone")), normalize_for_match(F.col("g_zone")))
     zone_map = _best(zpairs, ["city", "zone"], "g_zone", "zone_id", zscore, ZONE_MIN_SCORE, "zone_resolved")
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kartflow.functions.text import clean_text, digits_as_bigint, first_number, parse_wall_clock
+from kartflow.functions.text import clean_text, digits_as_bigint, first_number, parse_wall_clock, trim_ws
 from kartflow.sources.tables import ORDER_EXPORT_TEXT_COLUMNS
 
 # Order numbers of summary rows that exports mix in among real lines.
@@ -22,13 +22,17 @@ ORDER_LINE_COLUMNS = [
 ]
 
 
-def drop_junk_rows(raw: DataFrame, columns=None, min_filled: int = MIN_FILLED_CELLS) -> DataFrame:
-    """Drop near-empty rows and summary rows (``Total``, ``Summary (...)``)."""
+def is_junk(columns=None, min_filled: int = MIN_FILLED_CELLS) -> F.Column:
+    """Whether a row is near-empty or a summary row (``Total``, ``Summary (...)``)."""
     columns = ORDER_EXPORT_TEXT_COLUMNS if columns is None else columns
     filled = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in columns])
     number = F.lower(F.col("order_number"))
     is_summary = reduce(lambda a, b: a | b, [number.contains(w) for w in JUNK_ORDER_WORDS])
-    return raw.where((filled >= min_filled) & ~F.coalesce(is_summary, F.lit(False)))
+    return (filled < min_filled) | F.coalesce(is_summary, F.lit(False))
+
+
+def drop_junk_rows(raw: DataFrame, columns=None, min_filled: int = MIN_FILLED_CELLS) -> DataFrame:
+    return raw.where(~is_junk(columns, min_filled))
 
 
 def drop_reexported_rows(raw: DataFrame, columns=None, file_col: str = "source_file") -> DataFrame:
@@ -38,9 +42,13 @@ def drop_reexported_rows(raw: DataFrame, columns=None, file_col: str = "source_f
     One window per distinct row holds its first file: one scan, one shuffle.
     The hash comes first among the keys so that sorting seldom compares texts.
     """
+    return raw.withColumn("_first_file", _first_file(columns, file_col)).where(F.col("_first_file") == F.col(file_col)).drop("_first_file")
+
+
+def _first_file(columns, file_col: str, *apart: F.Column) -> F.Column:
+    """The earliest-sorting file that holds the same row (and the same ``apart``)."""
     columns = ORDER_EXPORT_TEXT_COLUMNS if columns is None else columns
-    same_row = Window.partitionBy(F.xxhash64(*columns), *columns)
-    return raw.withColumn("_first_file", F.min(file_col).over(same_row)).where(F.col("_first_file") == F.col(file_col)).drop("_first_file")
+    return F.min(file_col).over(Window.partitionBy(*apart, F.xxhash64(*columns), *columns))
 
 
 def conform_order_lines(raw: DataFrame) -> DataFrame:
@@ -71,6 +79,27 @@ def ingest_order_exports(raw: DataFrame) -> DataFrame:
     return conform_order_lines(drop_reexported_rows(drop_junk_rows(raw)))
 
 
+def judge_export_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows with ``reason``: ``junk`` or ``repeated`` where ingestion drops them, else null."""
+    junk = is_junk()
+    first = _first_file(None, "source_file", junk)
+    return raw.withColumn("_first_file", first).withColumn(
+        "reason", F.when(junk, F.lit("junk")).when(F.col("_first_file") < F.col("source_file"), F.lit("repeated"))).drop("_first_file")
+
+
+def audit_order_exports(judged: DataFrame) -> DataFrame:
+    """Per export file: rows landed, dropped and kept, and kept rows with values that cannot be read."""
+    has_text = lambda c: F.coalesce(trim_ws(c) != "", F.lit(False))
+    unread = lambda c: has_text(c) & ~F.regexp_replace(c, ",", "").rlike("[0-9]")
+    kept = F.col("reason").isNull()
+    return judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(F.col("reason") == "junk").alias("junk"),
+        F.count_if(F.col("reason") == "repeated").alias("repeated"), F.count_if(kept).alias("kept"),
+        F.count_if(kept & digits_as_bigint("order_number").isNull()).alias("no_order_id"),
+        F.count_if(kept & has_text("order_date") & parse_wall_clock("order_date").isNull()).alias("bad_dates"),
+        F.count_if(kept & (unread("item_cost") | unread("quantity") | unread("order_total"))).alias("bad_numbers"))
+
+
 def distinct_orders(lines: DataFrame) -> DataFrame:
     """One row per order id: the values of its lowest-``line_seq`` row."""
     keep = ["line_seq", "order_ts", "status", "customer_name", "phone", "order_total", "payment_method"]

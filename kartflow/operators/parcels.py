@@ -32,7 +32,7 @@ def with_parcel_key(lines: DataFrame) -> DataFrame:
     return lines.withColumn("parcel_key", key)
 
 
-def _is_paid(method) -> F.Column:
+def is_paid(method) -> F.Column:
     m = F.lower(F.coalesce(method, F.lit("")))
     cond = F.lit(False)
     for kw in PAID_KEYWORDS:
@@ -52,7 +52,7 @@ def _orders(keyed: DataFrame) -> DataFrame:
         "parcel_key", "order_id", F.col("_f.line_seq").alias("first_seq"),
         F.col("_f.order_total").alias("order_total"), F.col("_f.payment_method").alias("payment_method"),
         "trx_ids",
-    ).withColumn("paid", _is_paid(F.col("payment_method")))
+    ).withColumn("paid", is_paid(F.col("payment_method")))
 
 
 def _on_parcel(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -60,12 +60,17 @@ def rolling_means(series: DataFrame, key: str = "sku") -> DataFrame:
 
 
 def daily_anomalies(series: DataFrame, key: str = "sku") -> DataFrame:
+    """Points more than 1.5 standard deviations from their series' mean.
+
+    The order of a sum changes a score in its last digits, so scores are
+    rounded before they are compared: a point at exactly 1.5 never counts.
+    """
     w = Window.partitionBy(key)
     s = F.stddev_samp("y").over(w)
     z = series.withColumns(
         {"_m": F.avg("y").over(w), "_s": F.when(s == 0, F.lit(1.0)).otherwise(s)}
     ).withColumn("_z", (F.col("y") - F.col("_m")) / F.col("_s"))
-    hits = z.where((F.col("n") >= ANOMALY_MIN_POINTS) & (F.abs("_z") > ANOMALY_Z))
+    hits = z.where((F.col("n") >= ANOMALY_MIN_POINTS) & (F.round(F.abs("_z"), 9) > ANOMALY_Z))
     return hits.select(
         key, "day", F.col("y").alias("value"),
         F.when(F.col("y") > F.col("_m"), F.lit("High")).otherwise(F.lit("Low")).alias("type"),

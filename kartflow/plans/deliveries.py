@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kartflow.operators import deliveries as D
+from kartflow.operators.orders import distinct_orders
+from kartflow.plans.sales import order_lines
 from kartflow.sources.sinks import write_table
 from kartflow.sources.tables import read_table
 
@@ -27,6 +29,14 @@ def extract_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_table(D.extract_deliveries(documents(spark, tables_dir)), spark, "deliveries", out_dir)
 
 
+def reconcile_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the courier's consignments with the shop's orders and write the result."""
+    orders = distinct_orders(order_lines(spark, tables_dir))
+    records = D.extract_deliveries(documents(spark, tables_dir))
+    found = D.reconcile_deliveries(records, read_table(spark, tables_dir, "delivery_dumps"), orders)
+    return write_table(found, spark, "reconciliation", out_dir)
+
+
 # Reference SQL (DuckDB): loose delivery records, fields found by pattern in each record's text.
 EXTRACT_DELIVERIES_LOOSE_SQL = r"""
 WITH r AS (

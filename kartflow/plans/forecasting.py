@@ -90,7 +90,7 @@ DAILY_ANOMALIES_SQL = (
     "CASE WHEN stddev_samp(y) OVER (PARTITION BY sku) = 0 THEN 1.0 ELSE stddev_samp(y) OVER (PARTITION BY sku) END AS sd "
     "FROM (" + SKU_SERIES_SQL + ") q) "
     "SELECT sku, day, y AS value, CASE WHEN y > m THEN 'High' ELSE 'Low' END AS type, abs((y - m) / sd) AS score "
-    "FROM s WHERE n >= 5 AND abs((y - m) / sd) > 1.5"
+    "FROM s WHERE n >= 5 AND round(abs((y - m) / sd), 9) > 1.5"
 )
 
 # Reference SQL (DuckDB): fitted values of the eight formulas for series of

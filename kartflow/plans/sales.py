@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kartflow.operators import orders as O
 from kartflow.operators import sales as S
 from kartflow.sources.tables import read_table
-from kartflow.session import cut_lineage
+from kartflow.session import cut_lineage, fresh_output
 from kartflow.sources.sinks import write_table
 
 
@@ -33,6 +33,14 @@ def ingest_order_exports(spark: SparkSession, tables_dir: str, out_dir: str | No
     return write_table(order_lines(spark, tables_dir), spark, "order_lines", out_dir)
 
 
+def audit_order_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit every landed export file; writes the dropped rows with their reason, and the audit."""
+    root = out_dir or fresh_output(spark, "audit_order_exports")
+    judged = O.judge_export_rows(read_table(spark, tables_dir, "order_export_lines"))
+    write_table(judged.where(F.col("reason").isNotNull()), spark, "quarantine", f"{root}/quarantine")
+    return write_table(O.audit_order_exports(judged), spark, "audit", f"{root}/audit")
+
+
 def standardize_sales(spark, tables_dir):
     return sales_lines(spark, tables_dir)
 

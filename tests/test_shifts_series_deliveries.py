@@ -105,3 +105,12 @@ def test_strict_delivery_example(spark):
     assert r["payment_status"] == "Unpaid" and r["action"] == "View, POD"
     both = {(r["doc_id"], r["parser"]) for r in D.extract_deliveries(docs).collect()}
     assert both == {(1, "strict"), (3, "loose")}
+
+
+def test_a_point_at_the_threshold_is_no_anomaly(spark):
+    ys = [6, 6, -6, -6, 0, 0, 0, 0, 0, 0]  # mean 0 and standard deviation 4; scaled by sevenths, sums are inexact
+    rows = [(f"k{k}", dt.date(2026, 1, 1) + dt.timedelta(days=i), i, (y + 50) * (k + 1) / 7, len(ys)) for k in range(60) for i, y in enumerate(ys)]
+    series = spark.createDataFrame(rows, "sku string, day date, x int, y double, n int")
+    for parts in (1, 3, 7):
+        assert TS.daily_anomalies(series.repartition(parts)).count() == 0
+    assert TS.daily_anomalies(series.withColumn("y", F.when(F.col("x") == 0, F.col("y") * 1.001).otherwise(F.col("y")))).count() == 60
