@@ -17,12 +17,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartflow.llm.texts import CACHED_WORDS, text_bytes, text_function
+from kartflow.llm.texts import CACHED_WORDS, small_batches, text_bytes, texts_function
 from kartflow.sources.sinks import write_table
 
 #: On 170 MB of text, unseen texts take 6 % fewer bits with 6 bytes than with 4, and 2 % fewer than with 5; a 7th
@@ -34,7 +33,7 @@ GRAMS_AT_ONCE = 1 << 18
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
-FREQUENT = 1 << 22
+FREQUENT = 1 << 21
 FREQUENT_WORDS = 1 << 18
 #: A word's pseudo-count in the unigram baseline.
 SMOOTHING = 0.1
@@ -51,6 +50,13 @@ def byte_grams(text: bytes) -> np.ndarray:
     return grams
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal numbers start."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 def count_corpus(documents: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
     """Counts of all words (``word`` set; the empty word is a text's end) and byte grams (``gram`` set) of the corpus.
 
@@ -59,7 +65,11 @@ def count_corpus(documents: DataFrame, training: Column, text_col: str = "text")
 
     def rows(words: list[dict[bytes, int]], grams: list[list[np.ndarray]]):
         for is_training, (counts, arrays) in enumerate(zip(words, grams)):
-            keys, n = np.unique(np.concatenate(arrays or [np.zeros(0, np.int64)]), return_counts=True)
+            ordered = np.concatenate(arrays or [np.zeros(0, np.int64)])
+            arrays.clear()
+            ordered.sort()
+            first = _starts(ordered)
+            keys, n = ordered[first], np.diff(first, append=len(ordered))
             total = np.concatenate([np.fromiter(counts.values(), np.int64, len(counts)), n])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*(w.decode("utf-8", "replace") for w in counts), *[None] * len(keys)], pa.string()),
@@ -240,7 +250,8 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     document and joined with the whole model.
     """
     spark = documents.sparkSession
-    counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
+    with small_batches(spark):
+        counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
     words = counts.where("word is not null").select("word", "n_train", "n_all")
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
     spread = total + SMOOTHING * (distinct + 1)
@@ -251,35 +262,54 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     top_grams = _most_frequent(scores, frequent).select("gram", "score").toArrow()
     known_words = spark.sparkContext.broadcast({
         w.encode(): n for w, n in zip(top_words["word"].to_pylist(), top_words["n_train"].to_pylist())})
-    # the index hashes its grams at the first look-up and keeps that for the worker's later tasks
-    known_grams = spark.sparkContext.broadcast((pd.Index(top_grams["gram"].to_numpy()), np.append(top_grams["score"].to_numpy(), 0.0)))
+    top_grams = top_grams.sort_by("gram")
+    known_grams = spark.sparkContext.broadcast((top_grams["gram"].to_numpy(), top_grams["score"].to_numpy()))
 
     def start():
-        found = {w: (math.log10((n + SMOOTHING) / spread), int(n > 0)) for w, n in known_words.value.items()}
-        index, values = known_grams.value
+        grams, gram_scores = known_grams.value
 
-        def of_text(text: bytes):
+        def of_words(text: bytes) -> tuple[tuple, list]:
             tokens = Counter(text.lower().split())
             tokens[b""] = 1
             base, known, rare = 0.0, 0, []
             for word, n in tokens.items():
-                entry = found.get(word)
-                if entry is None:
+                in_training = known_words.value.get(word)
+                if in_training is None:
                     rare.append((word.decode("utf-8", "replace"), n, 0, 0, 0.0, 0.0))
                 else:
-                    base += n * entry[0]
-                    known += n * entry[1]
-            keys = byte_grams(text)
-            at = index.get_indexer(keys)
-            missed, n_missed = np.unique(keys[at < 0], return_counts=True)
-            rare += [(f"\n{g}", n, 0, 0, 0.0, 0.0) for g, n in zip(missed.tolist(), n_missed.tolist())]
-            return [(None, 1, sum(tokens.values()), known, base, float(values[at].sum())), *rare]
-
-        return of_text
+                    base += n * math.log10((in_training + SMOOTHING) / spread)
+                    known += n * (in_training > 0)
+            return (sum(tokens.values()), known, base), rare
+
+        def of_texts(texts: list[bytes]) -> list[list[tuple]]:
+            rows = []
+            for at in range(0, len(texts), 256):
+                some = texts[at: at + 256]
+                words = [of_words(text) for text in some]
+                # a text's number in the last byte: once sorted, each gram is looked up once for all the texts
+                keys = np.concatenate([byte_grams(text).view(np.uint64) << np.uint64(8) | np.uint64(i) for i, text in enumerate(some)])
+                keys.sort()
+                text_no, keys = (keys & np.uint64(255)).astype(np.int64), (keys >> np.uint64(8)).view(np.int64)
+                first = _starts(keys)
+                distinct, n = keys[first], np.diff(first, append=len(keys))
+                place = np.minimum(np.searchsorted(grams, distinct), max(0, len(grams) - 1))
+                found = grams[place] == distinct if len(grams) else np.zeros(len(distinct), bool)
+                each = np.zeros(len(distinct))
+                each[found] = gram_scores[place[found]]
+                sums = np.bincount(text_no, np.repeat(each, n), len(some))
+                missed = np.repeat(~found, n)
+                pairs = keys[missed] << 8 | text_no[missed]
+                first = _starts(pairs)
+                for pair, count in zip(pairs[first].view(np.uint64).tolist(), np.diff(first, append=len(pairs)).tolist()):
+                    words[pair & 255][1].append((f"\n{pair >> 8}", count, 0, 0, 0.0, 0.0))
+                rows += [[(None, 1, *totals, float(score)), *rare] for (totals, rare), score in zip(words, sums)]
+            return rows
+
+        return of_texts
 
     entries = documents.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"), F.octet_length(text_bytes(text_col)).alias("n_bytes"),
-        text_function(pa.list_(ENTRY), start)(text_bytes(text_col)).alias("entries"),
+        texts_function(pa.list_(ENTRY), start)(text_bytes(text_col)).alias("entries"),
     ).select("doc_id", "text_hash", "n_bytes", F.inline("entries"))
     # no word holds a line break, so these keys of the documents' own sums meet nothing
     own = F.concat(F.lit("\nown "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text_hash").cast("string"))

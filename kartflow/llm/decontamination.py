@@ -40,11 +40,11 @@ def _mix(numbers: np.ndarray) -> np.ndarray:
     return x
 
 
-def shingle_keys(word_ids: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each run of five words."""
-    keys = np.zeros(max(0, len(word_ids) - SHINGLE + 1), np.uint64)
-    for i in range(SHINGLE):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + _mix(word_ids[i: len(word_ids) - SHINGLE + 1 + i] + 2)
+def shingle_keys(word_ids: np.ndarray, width: int = SHINGLE) -> np.ndarray:
+    """A 64-bit key for each run of ``width`` words."""
+    keys = np.zeros(max(0, len(word_ids) - width + 1), np.uint64)
+    for i in range(width if len(keys) else 0):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + _mix(word_ids[i: len(word_ids) - width + 1 + i] + 2)
     return _mix(keys)
 
 
@@ -61,15 +61,18 @@ def weighted_similarity(left: Counter, right: Counter) -> float:
 
 
 class ItemIndex:
-    """Items by the values of their fingerprints' blocks."""
+    """Items by the values of their fingerprints' blocks; those of fewer than five words, one shingle each, by that shingle."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.vocabulary: dict[bytes, int] = {}
-        self.items, self.places = [], defaultdict(set)
+        self.items, self.places, self.short = [], defaultdict(set), defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = text.translate(TO_WORDS).split()
+            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], np.int64)
+            if 0 < len(words) < SHINGLE:
+                self.short[len(words)][int(shingle_keys(ids, len(words))[0])].append(item_id)
             if len(words) >= SHINGLE:
-                keys = shingle_keys(np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], np.int64))
+                keys = shingle_keys(ids)
                 for offset, key in enumerate(keys.tolist()):
                     self.places[key].add((offset, len(words)))
                 self.items.append((item_id, simhash(keys), Counter(keys.tolist())))
@@ -89,10 +92,11 @@ class ItemIndex:
         """The best window of every item that the text holds."""
         words = text.translate(TO_WORDS).split()
         ids = np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
+        whole = self._find_short(ids)
         unknown = np.concatenate([[0], np.cumsum(ids < 0)])
         runs = np.flatnonzero(unknown[SHINGLE:] == unknown[:-SHINGLE]) if len(words) >= SHINGLE else ()
         if not len(runs):
-            return []
+            return sorted(whole)
         keys = shingle_keys(ids)
         at = np.searchsorted(self.shingles, keys[runs])
         hits = runs[(at < len(self.shingles)) & (self.shingles[np.minimum(at, len(self.shingles) - 1)] == keys[runs])]
@@ -109,7 +113,17 @@ class ItemIndex:
                 similarity = weighted_similarity(counted, shingles)
                 if similarity >= MIN_SIMILARITY and (item_id not in best or similarity > best[item_id][0]):
                     best[item_id] = similarity, begin, size
-        return [(item_id, begin, size, similarity) for item_id, (similarity, begin, size) in sorted(best.items())]
+        return sorted([*whole, *((item_id, begin, size, similarity) for item_id, (similarity, begin, size) in best.items())])
+
+    def _find_short(self, ids: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """The first place of every item of fewer than five words."""
+        found = []
+        for width, items in self.short.items():
+            keys = shingle_keys(ids, width)
+            at, first = np.unique(keys, return_index=True)
+            for i in np.flatnonzero(np.isin(at, np.array(list(items), np.uint64))):
+                found += [(item_id, int(first[i]), width, 1.0) for item_id in items[int(at[i])]]
+        return found
 
 
 def _found(items: list[tuple[int, bytes]], text_col: str) -> Column:
@@ -128,8 +142,9 @@ def _item_blocks(benchmark: DataFrame):
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, start_word, n_words, similarity`` of each benchmark item (item_id, text) that a document holds.
 
-    Case and punctuation do not matter.  Items of fewer than five words are not
-    searched for, nor are null ids; documents without a match return no row.
+    Case and punctuation do not matter.  Items of fewer than five words must
+    stand in the text as they are.  Items without words or with a null id are not
+    searched for; documents without a match return no row.
     """
     parts = [documents.select(F.col(id_col).alias("doc_id"), _found(items, text_col).alias("found")).select("doc_id", F.inline("found"))
              for items in [*_item_blocks(benchmark)] or [[]]]

@@ -10,6 +10,7 @@ is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,27 +26,27 @@ TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 1
 LICENSES = [
     ("mit", r"mit|expat", ""),
     ("apache-1.1", r"apache (?:software )?(?:license )?(?:version )?1 1", "apache"),
-    ("apache-2", r"apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?", "apache"),
-    ("gpl-1", r"(?:gnu )?(?:gpl|general public license) (?:version |v)?1(?: 0)?", "g"),
-    ("gpl-2", r"(?:gnu )?(?:gpl|general public license) (?:version |v)?2(?: 0)?", "g"),
-    ("gpl-3", r"(?:gnu )?(?:gpl|general public license) (?:version |v)?3(?: 0)?", "g"),
-    ("lgpl-2", r"(?:gnu )?(?:lgpl|library general public license) (?:version |v)?2(?: 0)?", "l"),
-    ("lgpl-2.1", r"(?:gnu )?(?:lgpl|lesser general public license) (?:version |v)?2 1", "l"),
-    ("lgpl-3", r"(?:gnu )?(?:lgpl|lesser general public license) (?:version |v)?3(?: 0)?", "l"),
-    ("agpl-3", r"(?:gnu )?(?:agpl|affero general public license) (?:version |v)?3(?: 0)?", "a"),
+    ("apache-2", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?", "apache"),
+    ("gpl-1", r"(?:gnu )?(?:gpl|general public license) ?(?:version |v ?)?1(?: 0)?", "g"),
+    ("gpl-2", r"(?:gnu )?(?:gpl|general public license) ?(?:version |v ?)?2(?: 0)?", "g"),
+    ("gpl-3", r"(?:gnu )?(?:gpl|general public license) ?(?:version |v ?)?3(?: 0)?", "g"),
+    ("lgpl-2", r"(?:gnu )?(?:lgpl|library general public license) ?(?:version |v ?)?2(?: 0)?", "l"),
+    ("lgpl-2.1", r"(?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v ?)?2 1", "l"),
+    ("lgpl-3", r"(?:gnu )?(?:lgpl|lesser general public license) ?(?:version |v ?)?3(?: 0)?", "l"),
+    ("agpl-3", r"(?:gnu )?(?:agpl|affero general public license) ?(?:version |v ?)?3(?: 0)?", "a"),
     ("gfdl", r"(?:gnu )?(?:gfdl|free documentation license)", "f"),
     ("bsd-2-clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd"),
     ("bsd-3-clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", "bsd"),
     ("bsd-4-clause", r"(?:bsd 4 clause|4 clause bsd|original bsd)", "bsd"),
     ("bsd-0-clause", r"(?:0bsd|zero clause bsd|bsd zero clause)", "bsd"),
     ("isc", r"isc", "isc"),
-    ("mpl-1.1", r"(?:mpl|mozilla public license) (?:version |v)?1 1", "m"),
-    ("mpl-2", r"(?:mpl|mozilla public license) (?:version |v)?2(?: 0)?", "m"),
-    ("epl-1", r"(?:epl|eclipse public license) (?:version |v)?1(?: 0)?", "e"),
-    ("epl-2", r"(?:epl|eclipse public license) (?:version |v)?2(?: 0)?", "e"),
+    ("mpl-1.1", r"(?:mpl|mozilla public license) ?(?:version |v ?)?1 1", "m"),
+    ("mpl-2", r"(?:mpl|mozilla public license) ?(?:version |v ?)?2(?: 0)?", "m"),
+    ("epl-1", r"(?:epl|eclipse public license) ?(?:version |v ?)?1(?: 0)?", "e"),
+    ("epl-2", r"(?:epl|eclipse public license) ?(?:version |v ?)?2(?: 0)?", "e"),
     ("cddl-1", r"(?:cddl|common development and distribution license)(?: version| v)?(?: ?1)?(?: 0)?", "d"),
     ("cpl-1", r"(?:cpl|common public license)(?: version| v)?(?: ?1)?(?: 0)?", "c"),
-    ("eupl-1.2", r"(?:eupl|european union public licen[cs]e) (?:version |v)?1 2", "eu"),
+    ("eupl-1.2", r"(?:eupl|european union public licen[cs]e) ?(?:version |v ?)?1 2", "eu"),
     ("artistic-1", r"artistic(?: license)? 1(?: 0)?", "artistic"),
     ("artistic-2", r"artistic(?: license)? 2(?: 0)?", "artistic"),
     ("bsl-1", r"(?:boost software license|bsl 1 0)", "b"),
@@ -90,6 +91,39 @@ SENTENCES = [
     ("all-rights-reserved", r"all rights reserved", "rights reserved"),
 ]
 
+#: The GNU licenses: label, name and version, as in their titles and in the notices that apply them.
+GNU = [("gpl-1", "general", "1"), ("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "library general", "2"),
+       ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3")]
+
+#: Titles that name a license by themselves: label, title, keyword.
+TITLES = [(label, rf"gnu {name} public license (?:as published by the free software foundation )?(?:either )?(?:version |v ?)?{version}", "gnu")
+          for label, name, version in GNU] + [
+    ("gfdl", r"gnu free documentation license", "gnu"),
+    ("apache-1.1", r"apache software license (?:version |v ?)?1 1", "apache"),
+    ("apache-2", r"apache license (?:version |v ?)?2(?: 0)?", "apache"),
+    ("mpl-1.1", r"mozilla public license (?:version |v ?)?1 1", "mozilla"),
+    ("mpl-2", r"mozilla public license (?:version |v ?)?2(?: 0)?", "mozilla"),
+    ("epl-1", r"eclipse public license (?:version |v ?)?1(?: 0)?", "eclipse"),
+    ("epl-2", r"eclipse public license (?:version |v ?)?2(?: 0)?", "eclipse"),
+    ("cddl-1", r"common development and distribution license", "distribution"),
+    ("cpl-1", r"common public license", "common"),
+    ("eupl-1.2", r"european union public licen[cs]e (?:version |v ?)?1 2", "european"),
+    ("artistic-1", r"artistic license 1(?: 0)?", "artistic"),
+    ("artistic-2", r"artistic license 2(?: 0)?", "artistic"),
+    ("bsl-1", r"boost software license", "boost"),
+    ("psf-2", r"python software foundation license", "python"),
+    ("ofl-1.1", r"sil open font license", "font"),
+    ("odbl-1", r"open (?:data commons open )?database license", "database"),
+    ("ms-pl", r"microsoft public license", "microsoft"),
+    ("cc0", r"cc0 1 0|creative commons zero", "c"),
+    ("cc-by-nc-nd", r"creative commons attribution non ?commercial no ?deriv(?:s|atives)", "commons"),
+    ("cc-by-nc-sa", r"creative commons attribution non ?commercial share ?alike", "commons"),
+    ("cc-by-nc", r"creative commons attribution non ?commercial", "commons"),
+    ("cc-by-nd", r"creative commons attribution no ?deriv(?:s|atives)", "commons"),
+    ("cc-by-sa", r"creative commons attribution share ?alike", "commons"),
+    ("cc-by", r"creative commons attribution", "commons"),
+]
+
 DETECTION = pa.struct([("rule", pa.string()), ("label", pa.string()), ("start", pa.int64()), ("n_words", pa.int64()),
                        ("score", pa.float64()), ("kept", pa.bool_())])
 SCAN = pa.struct([("n_words", pa.int64()), ("detections", pa.list_(DETECTION))])
@@ -108,12 +142,12 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """License sentences first, then every license in every wording, the most telling wording first."""
+    """License sentences first, then every license in every wording, the most telling wording first, and bare titles last."""
     rules = [Rule(f"text:{label}:{i}", label, pattern, (keyword,), 0, 1.0) for i, (label, pattern, keyword) in enumerate(SENTENCES)]
     for order, (wording, around, keyword, score) in enumerate(WORDINGS, start=1):
         rules += [Rule(f"{wording}:{label}", label, around.format(f"(?:{name})"), (keyword, part), order, score)
                   for label, name, part in LICENSES]
-    return rules
+    return rules + [Rule(f"named:{label}", label, title, (keyword,), len(WORDINGS) + 1, 0.6) for label, title, keyword in TITLES]
 
 
 def phrase_rules(phrases: dict[str, str]) -> list[Rule]:
@@ -146,12 +180,14 @@ def scan(rules: list[Rule], text_col: str = "text") -> Column:
                 for rank, rule, pattern, keywords in by_gate[gate]:
                     if all(k in line for k in keywords[1:]):
                         found += [(rule.priority, m.start() - m.end(1), rank, m.start(), m.end(1), rule) for m in pattern.finditer(line)]
-            kept: list[tuple[int, int]] = []
-            spans = []
+            # kept spans that lie in no other one: in order of their starts and so of their ends
+            begins, ends, spans = [], [], []
             for _, _, rank, begin, end, rule in sorted(found, key=lambda f: f[:4]):
-                stays = not any(a <= begin and end <= b for a, b in kept)
+                at = bisect_right(begins, begin)
+                stays = not at or ends[at - 1] < end
                 if stays:
-                    kept.append((begin, end))
+                    first, last = bisect_left(begins, begin), bisect_right(ends, end)
+                    begins[first:last], ends[first:last] = [begin], [end]
                 spans.append((begin, end, rank, rule, stays))
             detections, at, word = [], 0, -1
             for begin, end, _, rule, stays in sorted(spans, key=lambda s: s[:3]):

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartflow.llm.texts import WordCache, keep_where, text_bytes, text_function
+from kartflow.llm.texts import WordCache, keep_where, one_of, text_bytes, text_function
 
 BUCKETS = 1 << 16
 #: Weight of the raw frequencies in the target multinomial, in n-grams.
@@ -79,7 +79,10 @@ def fit_ratio(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     The raw side covers every document; the target side every document whose
     ``doc_id`` is in ``trusted``.  Without trusted texts every ratio is 0.
     """
-    target = count_ngrams(documents.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    ids = trusted.select("doc_id").where("doc_id is not null")
+    maybe_trusted = one_of(ids.select(F.xxhash64(F.col("doc_id").cast("string"))))(F.xxhash64(F.col("doc_id").cast("string")))
+    # only the texts that pass the filter are shuffled for the exact join, in the same way at every size
+    target = count_ngrams(documents.select("doc_id", "text").where(maybe_trusted).join(ids.hint("merge"), "doc_id", "left_semi"))
     if not target.any():
         return np.zeros(BUCKETS, np.float32)
     raw = count_ngrams(documents)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -15,6 +17,37 @@ CACHED_WORDS = 300_000
 #: Bytes of text that a task works on at once, or one text if it is longer.
 TEXTS_AT_ONCE = 4 << 20
 
+#: Bits of a filter of numbers.
+FILTER_BITS = 1 << 25
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m"):
+    """Jobs that run inside hand rows to Python in batches of this size, so that wide rows don't fill a worker's memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def one_of(numbers: DataFrame) -> Callable[[Column], Column]:
+    """A test of fixed size, true for every number in the only column of ``numbers`` and for few others."""
+    slots = numbers.toDF("slot").select(F.pmod("slot", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.expr("slot div 63").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 63)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 63 + 1, np.int64)
+    bits[slots["word"].to_numpy()] = slots["bits"].to_numpy()
+    known = numbers.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        slot = values.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array(known.value[slot // 63] >> slot % 63 & 1 == 1)
+
+    return test
+
 
 def text_bytes(text_col: str = "text") -> Column:
     """The UTF-8 bytes of a text; a null text is an empty one."""

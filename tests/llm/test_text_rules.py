@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from re import _parser
 
@@ -39,10 +40,35 @@ def test_longer_and_earlier_rules_win(spark):
     texts = ["SPDX-License-Identifier: Apache-2.0", "Licensed under CC BY-NC-SA 4.0", "Redistribution and use in source and binary forms, with or "
              "without modification, are permitted.", "GNU General Public License, version 3", "plain prose"]
     scanned = license_scan.summarize(license_scan.scan_licenses(_docs(spark, texts), license_scan.signature_rules()), {})
-    assert [r["labels"] for r in scanned.orderBy("doc_id").collect()] == ["apache-2", "cc-by-nc-sa", "bsd-2-clause", "", ""]
+    assert [r["labels"] for r in scanned.orderBy("doc_id").collect()] == ["apache-2", "cc-by-nc-sa", "bsd-2-clause", "gpl-3", ""]
     assert len(license_scan.signature_rules()) > 200
 
 
+COMMON = {
+    "GNU GENERAL PUBLIC LICENSE Version 3": "gpl-3", "Licensed under GPLv3": "gpl-3", "licensed under LGPLv2.1": "lgpl-2.1",
+    "Apache License Version 2.0, January 2004": "apache-2", "the Mozilla Public License, v. 2.0": "mpl-2", "GNU Lesser General Public License v2.1": "lgpl-2.1",
+    "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": "agpl-3",
+    "GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2",
+    "Eclipse Public License - v 2.0": "epl-2", "The MIT License (MIT)": "mit", "BSD 3-Clause License": "bsd-3-clause", "ISC License": "isc",
+    "Boost Software License - Version 1.0": "bsl-1", "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+    "CC0 1.0 Universal": "cc0", "European Union Public Licence v. 1.2": "eupl-1.2", "zlib License": "zlib", "The Artistic License 2.0": "artistic-2",
+    "SIL OPEN FONT LICENSE Version 1.1": "ofl-1.1", "GNU Free Documentation License": "gfdl", "Microsoft Public License (Ms-PL)": "ms-pl",
+    "the general public needs no license version 3": "", "Apache 2 helicopters": ""}
+
+
+def test_common_titles_and_notices(spark):
+    scanned = license_scan.summarize(license_scan.scan_licenses(_docs(spark, list(COMMON)), license_scan.signature_rules()), {})
+    assert dict(zip(COMMON, (r["labels"] for r in scanned.orderBy("doc_id").collect()))) == COMMON
+
+
+def test_many_mentions_in_one_text(spark):
+    text = "Licensed under the MIT License. GPLv3! " * 50_000
+    began = time.monotonic()
+    found = license_scan.scan_licenses(_docs(spark, [text]), license_scan.signature_rules()).first()["detections"]
+    # "licensed under the mit", "under the mit license" and "license gplv3" lie in no other detection
+    assert sum(d["kept"] for d in found) == 150_000 and time.monotonic() - began < 60
+
+
 def _forms(pattern):
     """Every text that a pattern of letters, choices and optional parts matches."""
     forms = [""]
@@ -110,7 +136,7 @@ def test_benchmark_items_are_found(spark):
     rnd = random.Random(3)
     vocabulary = [f"w{i}" for i in range(60)]
     items = [" ".join(rnd.choices(vocabulary, k=rnd.randrange(12, 50))) for _ in range(40)]
-    benchmark = spark.createDataFrame([*enumerate(items), (98, "too short"), (99, None), (None, items[0])], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (98, "w1 zebra"), (97, "  "), (99, None), (None, items[0])], "item_id long, text string")
     texts, wanted = list(ODD), set()
     for i in range(200):
         words = rnd.choices(vocabulary, k=rnd.randrange(200))
@@ -122,6 +148,8 @@ def test_benchmark_items_are_found(spark):
             words[len(words) // 3:len(words) // 3] = [" ".join(inside).upper() + "."]
             wanted.add((len(texts), item))
         texts.append(", ".join(words))
+    wanted |= {(len(texts), 98), (len(texts) + 1, 98)}
+    texts += ["the W1, Zebra", "w1 zebra", "w1 the zebra"]
     docs = _docs(spark, texts)
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == wanted
