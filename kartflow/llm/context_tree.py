@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartflow.llm.texts import CACHED_WORDS, small_batches, text_bytes, texts_function
+from kartflow.llm.texts import limit_batches, text_bytes, texts_function
 from kartflow.sources.sinks import write_table
 
 #: On 170 MB of text, unseen texts take 6 % fewer bits with 6 bytes than with 4, and 2 % fewer than with 5; a 7th
@@ -30,6 +30,10 @@ DEPTH = 6
 NEAR = 3
 #: Grams that a task weights at a time, or one group of them if it is larger.
 GRAMS_AT_ONCE = 1 << 18
+#: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
+WORDS_AT_ONCE = 300_000
+GRAMS_COUNTED = 3 << 20
+GRAMS_WAITING = 1 << 22
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
@@ -57,39 +61,74 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+class GramCounts:
+    """Distinct grams in order, with their counts.  New ones wait until there are enough to merge."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.grams, self.n, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+    def add(self, grams: np.ndarray) -> None:
+        self.waiting.append(grams)
+        self.size += len(grams)
+        if self.size > GRAMS_WAITING:
+            self.add_waiting()
+
+    def add_waiting(self) -> None:
+        if not self.waiting:
+            return
+        ordered = np.concatenate(self.waiting)
+        self.waiting, self.size = [], 0
+        ordered.sort()
+        first = _starts(ordered)
+        new, n = ordered[first], np.diff(first, append=len(ordered))
+        place = np.searchsorted(self.grams, new)
+        known = np.zeros(len(new), bool)
+        if len(self.grams):
+            np.equal(self.grams[np.minimum(place, len(self.grams) - 1)], new, out=known)
+        self.n[place[known]] += n[known]
+        self.grams, self.n = (np.insert(old, place[~known], added[~known]) for old, added in ((self.grams, new), (self.n, n)))
+
+
 def count_corpus(documents: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
     """Counts of all words (``word`` set; the empty word is a text's end) and byte grams (``gram`` set) of the corpus.
 
     ``n_train`` counts the rows where ``training`` is true, ``n_all`` every row.
     """
 
-    def rows(words: list[dict[bytes, int]], grams: list[list[np.ndarray]]):
-        for is_training, (counts, arrays) in enumerate(zip(words, grams)):
-            ordered = np.concatenate(arrays or [np.zeros(0, np.int64)])
-            arrays.clear()
-            ordered.sort()
-            first = _starts(ordered)
-            keys, n = ordered[first], np.diff(first, append=len(ordered))
-            total = np.concatenate([np.fromiter(counts.values(), np.int64, len(counts)), n])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*(w.decode("utf-8", "replace") for w in counts), *[None] * len(keys)], pa.string()),
-                 pa.array(np.concatenate([np.zeros(len(counts), np.int64), keys]), mask=np.arange(len(total)) < len(counts)),
-                 pa.array(total * is_training), pa.array(total)],
-                names=["word", "gram", "n_train", "n_all"])
+    names = ["word", "gram", "n_train", "n_all"]
+
+    def rows(values: pa.Array, kind: str, n: np.ndarray, is_training: int) -> Iterator[pa.RecordBatch]:
+        columns = {"word": pa.nulls(len(n), pa.string()), "gram": pa.nulls(len(n), pa.int64()), "n_train": pa.array(n * is_training), "n_all": pa.array(n)}
+        yield from pa.table(columns | {kind: values}).select(names).to_batches(max_chunksize=1 << 18)
+
+    def word_rows(counts: Counter, is_training: int) -> Iterator[pa.RecordBatch]:
+        words = pa.array((w.decode("utf-8", "replace") for w in counts), pa.string())
+        yield from rows(words, "word", np.fromiter(counts.values(), np.int64, len(counts)), is_training)
+        counts.clear()
+
+    def gram_rows(counts: GramCounts, is_training: int) -> Iterator[pa.RecordBatch]:
+        counts.add_waiting()
+        yield from rows(pa.array(counts.grams), "gram", counts.n, is_training)
+        counts.clear()
 
     def count(batches):
-        words, grams, size = [Counter(), Counter()], [[], []], 0
+        words, grams = [Counter(), Counter()], [GramCounts(), GramCounts()]
         for batch in batches:
             for is_training, scalar in zip(batch.column("training").to_pylist(), batch.column("text")):
                 text = scalar.as_py()
                 words[is_training].update(text.lower().split())
                 words[is_training][b""] += 1
-                grams[is_training].append(byte_grams(text))
-                size += len(text) + 1
-                if size > 8 << 20 or len(words[0]) + len(words[1]) > CACHED_WORDS:
-                    yield from rows(words, grams)
-                    words, grams, size = [Counter(), Counter()], [[], []], 0
-        yield from rows(words, grams)
+                grams[is_training].add(byte_grams(text))
+                if len(words[is_training]) > WORDS_AT_ONCE:
+                    yield from word_rows(words[is_training], is_training)
+                if len(grams[is_training].grams) > GRAMS_COUNTED:
+                    yield from gram_rows(grams[is_training], is_training)
+        for is_training in (0, 1):
+            yield from word_rows(words[is_training], is_training)
+            yield from gram_rows(grams[is_training], is_training)
 
     counted = documents.select(text_bytes(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
         count, "word string, gram long, n_train long, n_all long")
@@ -222,8 +261,8 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return grouped.select("gram", "n_train", "n_all").mapInArrow(score, "gram long, n_all long, score double")
 
 
-def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
-    """The rows whose ``n_all`` is so high that at most ``limit`` rows have as much."""
+def _by_frequency(table: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``n_all`` is so high that at most ``limit`` rows have as much, and the others."""
     seen, least = 0, None
     sizes = table.groupBy("n_all").count().orderBy(F.desc("n_all")).limit(limit)
     for row in sizes.toLocalIterator():
@@ -231,7 +270,7 @@ def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
         if seen > limit:
             break
         least = row["n_all"]
-    return table.where(F.col("n_all") >= least) if least is not None else table.limit(0)
+    return (table.where(F.col("n_all") >= least), table.where(F.col("n_all") < least)) if least is not None else (table.limit(0), table)
 
 
 def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -247,19 +286,20 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
 
     Tasks look up the ``frequent`` most frequent grams, and as many words but
     no more than ``FREQUENT_WORDS``, in memory; the others are summed per
-    document and joined with the whole model.
+    document and joined with the rest of the model.
     """
     spark = documents.sparkSession
-    with small_batches(spark):
-        counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
+    limit_batches(spark)
+    counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
     words = counts.where("word is not null").select("word", "n_train", "n_all")
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
     spread = total + SMOOTHING * (distinct + 1)
     grams = counts.where("gram is not null").select("gram", "n_train", "n_all")
     scores = write_table(gram_scores(grams), spark, "gram-scores")
 
-    top_words = _most_frequent(words, min(frequent, FREQUENT_WORDS)).select("word", "n_train").toArrow()
-    top_grams = _most_frequent(scores, frequent).select("gram", "score").toArrow()
+    top_words, rare_words = _by_frequency(words, min(frequent, FREQUENT_WORDS))
+    top_grams, rare_grams = _by_frequency(scores, frequent)
+    top_words, top_grams = top_words.select("word", "n_train").toArrow(), top_grams.select("gram", "score").toArrow()
     known_words = spark.sparkContext.broadcast({
         w.encode(): n for w, n in zip(top_words["word"].to_pylist(), top_words["n_train"].to_pylist())})
     top_grams = top_grams.sort_by("gram")
@@ -313,9 +353,9 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     ).select("doc_id", "text_hash", "n_bytes", F.inline("entries"))
     # no word holds a line break, so these keys of the documents' own sums meet nothing
     own = F.concat(F.lit("\nown "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text_hash").cast("string"))
-    model = words.select(F.col("word").alias("key"), F.log10((F.col("n_train") + SMOOTHING) / spread).alias("each_base"),
+    model = rare_words.select(F.col("word").alias("key"), F.log10((F.col("n_train") + SMOOTHING) / spread).alias("each_base"),
                          (F.col("n_train") > 0).cast("long").alias("each_known"), F.lit(0.0).alias("each_score")).unionByName(
-        scores.select(F.concat(F.lit("\n"), F.col("gram").cast("string")).alias("key"), F.lit(0.0).alias("each_base"),
+        rare_grams.select(F.concat(F.lit("\n"), F.col("gram").cast("string")).alias("key"), F.lit(0.0).alias("each_base"),
                       F.lit(0).cast("long").alias("each_known"), F.col("score").alias("each_score")))
     joined = entries.withColumn("is_own", F.col("key").isNull().cast("long")).withColumn("key", F.coalesce("key", own)).join(model, "key", "left")
     n, each = F.col("n") * (1 - F.col("is_own")), lambda c: F.coalesce(c, F.lit(0))

@@ -11,6 +11,7 @@ from kartflow.llm import (
     context_tree, dataset_manifest, decontamination, license_scan, quality_rating, quality_rules, secret_scan, sharding,
     similar_documents as similar, source_audit, token_trie, toxicity, url_filter,
 )
+from kartflow.llm.texts import limit_batches
 
 SHARDS = 16
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -21,6 +22,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

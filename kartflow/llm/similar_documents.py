@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartflow.llm.components import connected_components
-from kartflow.llm.texts import WordCache, small_batches, text_bytes, text_function
+from kartflow.llm.texts import WordCache, limit_batches, text_bytes, text_function
 from kartflow.sources.sinks import write_table
 
 SHINGLE = 5
@@ -251,12 +251,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     is compared with the least changed set of an index key it shares; then all
     pairs that are left between different classes.
     """
-    with small_batches(documents.sparkSession):
-        return _classes(documents, id_col, text_col)
-
-
-def _classes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = documents.sparkSession
+    limit_batches(spark)
     survey = write_table(_survey(documents, id_col, text_col), spark, "document-sets")
     sets = survey.where("bucket is null").select("doc_id", "set_id", "n_shingles")
     by_key = Window.partitionBy("key")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 #: Distinct words that a task keeps results for at a time; beyond it the cache starts anew.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+#: Distinct words that a task counts before it hands them on.
+COUNTED_WORDS = 300_000
 #: Bytes of text that a task works on at once, or one text if it is longer.
 TEXTS_AT_ONCE = 4 << 20
 
@@ -21,16 +22,13 @@ TEXTS_AT_ONCE = 4 << 20
 FILTER_BITS = 1 << 25
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m"):
-    """Jobs that run inside hand rows to Python in batches of this size, so that wide rows don't fill a worker's memory."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """From now on the session hands rows to Python in batches of this size.
+
+    Whole texts make wide rows; by default a batch of them takes many times as
+    much, in the worker and, outside its heap, in the JVM.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def one_of(numbers: DataFrame) -> Callable[[Column], Column]:
@@ -116,9 +114,9 @@ def count_words(documents: DataFrame, letters: bytes, by: list[str], text_col: s
                 n.update(words)
                 texts.update(distinct)
                 added += len(distinct)
-                if added > CACHED_WORDS:
+                if added > COUNTED_WORDS:
                     added = sum(len(n) for n, _ in counts.values())
-                    if added > CACHED_WORDS // 2:
+                    if added > COUNTED_WORDS // 2:
                         yield from rows(counts)
                         counts.clear()
                         added = 0
