@@ -32,8 +32,8 @@ NEAR = 3
 GRAMS_AT_ONCE = 1 << 18
 #: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
 WORDS_AT_ONCE = 300_000
-GRAMS_COUNTED = 3 << 20
-GRAMS_WAITING = 1 << 22
+GRAMS_COUNTED = 1 << 21
+GRAMS_WAITING = 1 << 21
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
