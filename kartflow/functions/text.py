@@ -101,6 +101,16 @@ def normalize_phone(c) -> Column:
     )
 
 
+def customer_phone(c) -> Column:
+    """Phone number as a customer's key, whether typed with country code or not.
+
+    ``+8801000000108``, ``1000000108`` and ``01000-000108`` are one customer;
+    no digits or null gives ''.
+    """
+    local = F.regexp_replace(normalize_phone(c), "^88", "")
+    return F.when(normalize_phone(c) == "", F.lit("")).when(local.startswith("0"), local).otherwise(F.concat(F.lit("0"), local))
+
+
 def normalize_sku(c) -> Column:
     """SKU join key: ASCII letters and digits only, upper-cased ('' when none)."""
     return F.upper(F.coalesce(F.regexp_replace(col_(c), r"[^A-Za-z0-9]", ""), F.lit("")))

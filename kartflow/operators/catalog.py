@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartflow.functions.taxonomy import STORAGE_RULEBOOK, classify_by_rulebook, classify_category, classify_subcategory
-from kartflow.functions.text import first_number, split_product_name, trim_ws
+from kartflow.functions.text import first_number, normalize_sku, split_product_name, trim_ws
+from kartflow.operators.sales import MISSING_SKU
 
 LOW_STOCK_UNITS = 10
 RISK_FACTOR = 1.5
@@ -203,6 +204,23 @@ def load_stock_snapshot(rows: DataFrame) -> DataFrame:
     )
 
 
+def stock_runout(snapshot: DataFrame, sales: DataFrame, days: int = 30) -> DataFrame:
+    """How many days each stocked item lasts at its rate of sale before the snapshot.
+
+    Items are SKUs compared by letters and digits only.  ``days_left`` is 0
+    when nothing is in stock, and null when nothing was sold in the ``days``
+    before the snapshot was taken.
+    """
+    stocked = snapshot.withColumn("sku_key", normalize_sku("sku")).where(F.col("sku_key") != "").groupBy("sku_key").agg(
+        F.min_by("product", "row_id").alias("product"), F.sum("stock").alias("stock"))
+    taken = snapshot.agg(F.max("taken_at").cast("timestamp_ntz")).scalar()
+    recent = sales.where((F.col("sku") != MISSING_SKU) & (F.col("order_ts") < taken) & (F.col("order_ts") >= taken - F.make_dt_interval(F.lit(days))))
+    sold = recent.groupBy(normalize_sku("sku").alias("sku_key")).agg(F.sum("quantity").alias("sold"))
+    left = F.when(F.col("stock") <= 0, F.lit(0.0)).when(F.col("sold") > 0, F.col("stock") * days / F.col("sold").cast("double"))
+    return stocked.join(sold, "sku_key", "left").select(
+        "sku_key", "product", "stock", F.coalesce("sold", F.lit(0)).cast("decimal(22,3)").alias("sold"), left.alias("days_left"))
+
+
 def bundle_availability(pairs: DataFrame, snapshot: DataFrame, top: int = 5) -> DataFrame:
     """For the most frequent product pairs: share fully in stock and the
     orphan rate (stocked halves of broken pairs over snapshot products)."""

@@ -161,6 +161,13 @@ def extract_deliveries(docs: DataFrame, stores=None) -> DataFrame:
     return a.unionByName(b).select("doc_id", "record_no", "parser", *STRICT_COLUMNS[2:])
 
 
+def latest_records(records: DataFrame, documents: DataFrame, values) -> DataFrame:
+    """Each consignment once, with the ``values`` of its record in the latest paste."""
+    pasted = records.join(documents.select("doc_id", "pasted_at"), "doc_id")
+    return pasted.groupBy("consignment_id").agg(
+        F.max_by(F.struct(*values), F.struct("pasted_at", "doc_id", "record_no")).alias("_r")).select("consignment_id", "_r.*")
+
+
 def reconcile_deliveries(records: DataFrame, documents: DataFrame, orders: DataFrame) -> DataFrame:
     """Each consignment's cash on delivery against what its orders still owe.
 
@@ -169,9 +176,7 @@ def reconcile_deliveries(records: DataFrame, documents: DataFrame, orders: DataF
     nothing; ``amount_due`` and ``difference`` are null where no order is known.
     """
     values = ["order_id", "delivery_status", "payment_status", "cod_amount", "charge"]
-    pasted = records.join(documents.select("doc_id", "pasted_at"), "doc_id")
-    latest = pasted.groupBy("consignment_id").agg(
-        F.max_by(F.struct(*values), F.struct("pasted_at", "doc_id", "record_no")).alias("_r")).select("consignment_id", "_r.*")
+    latest = latest_records(records, documents, values)
     numbers = F.transform(F.regexp_extract_all("order_id", F.lit("([0-9]+)"), 1), lambda n: n.try_cast("bigint"))
     named = latest.select("consignment_id", F.explode(F.array_distinct(numbers)).alias("order_id"))
     owed = F.when(~is_paid(F.col("payment_method")), F.col("order_total"))

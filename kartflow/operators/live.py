@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kartflow.functions.text import first_number, parse_wall_clock
+from kartflow.functions.text import clean_text, first_number, parse_wall_clock
 from kartflow.functions.times import at_time, ntz
+from kartflow.operators.sales import compare_periods, standardize_sales
 
 ORDER_STATUSES = ["processing", "completed", "shipped", "on-hold", "pending", "confirmed"]
 OPEN_FEED_STATUSES = ["on-hold", "pending", "confirmed"]
@@ -17,6 +18,7 @@ BANNER_OPEN_STATUSES = ["processing", "on-hold", "pending"]
 RECENT_DAYS = 5
 DEFAULT_AS_OF = dt.datetime(2026, 4, 30, 20, 0, 0)
 BACKLOG_ALERT_HOURS = 12
+MICROS_PER_HOUR = 3_600_000_000
 
 DOC_COLUMNS = [
     "id", "date_created", "status", "total", "payment_method_title", "transaction_id",
@@ -96,11 +98,11 @@ def merge_order_feeds(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def shift_partitions(feed: DataFrame, bounds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Active / previous / backlog flags of each live line (they may overlap).
+def flag_shifts(feed: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The live lines with active / previous / backlog flags (they may overlap).
 
-    ``bounds`` is the one shift_bounds row of ``as_of``'s date; its values
-    enter as scalar subqueries.
+    ``bounds`` is the one shift_bounds row of the day; its values enter as
+    scalar subqueries.
     """
     j = feed.withColumns(
         {c: bounds.select(c).scalar() for c in ["cutoff", "shift_start", "previous_start"]}
@@ -115,16 +117,80 @@ def shift_partitions(feed: DataFrame, bounds: DataFrame, as_of=DEFAULT_AS_OF) ->
     )
     previous = st.isin("completed", "shipped") & (ts >= F.col("previous_start")) & (ts < F.col("shift_start"))
     backlog = st.isin("on-hold", "pending") | ((st == "processing") & (ts > cut15))
-    view = F.when(F.hour(ntz(as_of)) < 6, F.lit("Backlog")).otherwise(F.lit("Today"))
     return j.select(
-        "order_id", "item_pos", "status", "order_ts",
+        *feed.columns,
         F.coalesce(active, F.lit(False)).alias("active"),
         F.coalesce(previous, F.lit(False)).alias("previous"),
         F.coalesce(backlog, F.lit(False)).alias("backlog"),
-        view.alias("default_view"),
     )
 
 
+def shift_partitions(feed: DataFrame, bounds: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each live line's shift flags and the view to open at ``as_of``."""
+    view = F.when(F.hour(ntz(as_of)) < 6, F.lit("Backlog")).otherwise(F.lit("Today"))
+    return flag_shifts(feed, bounds).select(
+        "order_id", "item_pos", "status", "order_ts", "active", "previous", "backlog", view.alias("default_view")
+    )
+
+
+def compare_shifts(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the active shift sells against the previous one: (by category, KPIs).
+
+    ``flagged`` are the lines of ``flag_shifts``.  A group sold in one of the
+    shifts only counts 0 in the other.
+    """
+    shift = F.when(F.col("active"), F.lit("current")).when(F.col("previous"), F.lit("previous"))
+    lines = conform_store_lines(flagged.withColumn("_period", shift).where(F.col("_period").isNotNull()))
+    sold = standardize_sales(lines, keep=["_period"])
+    of = lambda period, c, dtype: F.coalesce(F.sum(F.when(F.col("_period") == period, F.col(c))), F.lit(0)).cast(dtype)
+    by_category = sold.groupBy("category", "sub_category").agg(
+        of("current", "quantity", "decimal(22,3)").alias("quantity"), of("current", "amount", "decimal(28,4)").alias("amount"),
+        of("previous", "quantity", "decimal(22,3)").alias("prev_quantity"), of("previous", "amount", "decimal(28,4)").alias("prev_amount"),
+    )
+    return by_category, compare_periods(sold)
+
+
+def conform_store_lines(lines: DataFrame) -> DataFrame:
+    """Polled order lines in the form of landed export lines.
+
+    Text is trimmed and null where empty, the status is in lower case and a
+    missing number is 0.  Columns that the lines lack are null.
+    """
+    text = ["status", "customer_name", "phone", "address", "city", "state", "item_name", "sku", "payment_method", "trx_id"]
+    there = set(lines.columns)
+    cleaned = {c: clean_text(c) if c in there else F.lit(None).cast("string") for c in text}
+    numbers = {c: F.coalesce(F.col(c), F.lit(0).cast(t)) for c, t in
+               [("unit_price", "decimal(18,4)"), ("quantity", "decimal(12,3)"), ("order_total", "decimal(18,4)")]}
+    return lines.withColumns(cleaned | numbers | {"status": F.lower(cleaned["status"]), "line_seq": F.lit(None).cast("bigint")})
+
+
+def status_flow(docs: DataFrame) -> DataFrame:
+    """How long orders stay in each status and which status follows.
+
+    Consecutive polls of an order with one status are one stay, which lasts
+    until the first poll of the next.  An order's last stay has no next status
+    and no duration.  Stays are counted per duration first, so that the median
+    needs no group's values in memory.
+    """
+    polls = docs.select("id", "polled_at", "status").distinct()
+    by_time = Window.partitionBy("id").orderBy("polled_at", "status")
+    before = F.lag(F.struct("status")).over(by_time)
+    stays = polls.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("status")))
+    lasted = F.unix_micros(F.lead("polled_at").over(by_time)) - F.unix_micros("polled_at")
+    stays = stays.select("id", "status", F.lead("status").over(by_time).alias("next_status"), lasted.alias("micros"))
+    pair = ["status", "next_status"]
+    per_order = stays.groupBy(*pair, "id", "micros").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_order.groupBy(*pair).agg(F.sum("n").alias("stays"), F.count_distinct("id").alias("orders"), F.max("micros").alias("longest"))
+    lengths = per_order.groupBy(*pair, "micros").agg(F.sum("n").alias("n"))
+    upto = lengths.withColumn("_upto", F.sum("n").over(Window.partitionBy(*pair).orderBy("micros").rowsBetween(Window.unboundedPreceding, 0)))
+    known = totals.select(*[F.col(c).alias("_" + c) for c in pair], "stays", "orders", "longest")
+    same = F.col("status").eqNullSafe(F.col("_status")) & F.col("next_status").eqNullSafe(F.col("_next_status"))
+    middle = lambda place: F.min(F.when(F.col("_upto") >= place, F.col("micros")))
+    return upto.join(known, same).groupBy(*pair, "stays", "orders", "longest").agg(
+        ((middle(F.ceil(F.col("stays") / 2)) + middle(F.floor(F.col("stays") / 2) + 1)) / 2 / MICROS_PER_HOUR).alias("median_hours")
+    ).select(*pair, "stays", "orders", "median_hours", (F.col("longest") / MICROS_PER_HOUR).alias("longest_hours"))
+
+
 def status_counts(feed: DataFrame) -> DataFrame:
     """Banner numbers: distinct orders, revenue and distinct open orders."""
     agg = feed.agg(

@@ -26,13 +26,14 @@ MISSING_SKU = "N/A"
 TOTAL_LABEL = "TOTAL SALES (Summary)"
 
 
-def standardize_sales(lines: DataFrame) -> DataFrame:
+def standardize_sales(lines: DataFrame, keep=()) -> DataFrame:
     """Canonical order lines -> sales lines.
 
     Null names become ``Unknown Product``; "choose any" placeholder lines are
     dropped; negative quantity becomes 0 (negative prices stay); a missing SKU
     is ``N/A`` and a missing status ``completed``.  Adds category,
-    sub-category, base product, size, identity and amount.
+    sub-category, base product, size, identity and amount; columns named in
+    ``keep`` come last, unchanged.
     """
     name = F.coalesce(F.col("item_name"), F.lit(UNKNOWN_PRODUCT))
     df = lines.withColumn("item_name", name).where(~F.lower(F.col("item_name")).contains(DROPPED_NAME_PHRASE))
@@ -57,7 +58,7 @@ def standardize_sales(lines: DataFrame) -> DataFrame:
     return df.select(
         "line_seq", "order_id", "order_ts", "status", "customer_name", "phone", "address", "city",
         "state", "item_name", "sku", "unit_price", "quantity", "order_total", "payment_method",
-        "trx_id", "category", "sub_category", "base_product", "size", "identity", "amount",
+        "trx_id", "category", "sub_category", "base_product", "size", "identity", "amount", *keep,
     )
 
 
@@ -244,7 +245,11 @@ def period_deltas(sales: DataFrame, current=CURRENT_PERIOD, previous=PREVIOUS_PE
 
     ``previous`` and ``delta`` are null when the previous period has no line.
     """
-    tagged = tag_period(sales, {"current": current, "previous": previous})
+    return compare_periods(tag_period(sales, {"current": current, "previous": previous}))
+
+
+def compare_periods(tagged: DataFrame) -> DataFrame:
+    """The KPIs of the lines whose ``_period`` is ``current`` and ``previous``, and their change."""
     per = _kpis_from_orders(_order_level(tagged, ["_period"]), ["_period"])
     long = per.select(
         "_period",
@@ -253,7 +258,7 @@ def period_deltas(sales: DataFrame, current=CURRENT_PERIOD, previous=PREVIOUS_PE
         ).alias("_kv"),
     ).select("_period", "_kv.kpi", "_kv.v")
     # The four KPI names always appear, even when neither period has a line.
-    names = sales.sparkSession.range(len(KPI_NAMES)).select(
+    names = tagged.sparkSession.range(len(KPI_NAMES)).select(
         F.element_at(F.array(*[F.lit(k) for k in KPI_NAMES]), (F.col("id") + 1).cast("int")).alias("kpi"),
         F.col("id").alias("_order"),
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kartflow.functions.times import ntz
 from kartflow.operators import live as L
 from kartflow.operators import shifts as H
-from kartflow.plans.sales import SALES_LINES_SQL, sales_lines
+from kartflow.plans.sales import SALES_LINES_SQL, sales_lines, sales_lines_sql
+from kartflow.session import cut_lineage, fresh_output
 from kartflow.sources.sinks import write_table
 from kartflow.sources.tables import read_table
 
@@ -46,10 +47,28 @@ def shift_bounds(spark, tables_dir):
     return H.shift_bounds(holidays(spark, tables_dir), H.day_range(spark))
 
 
-def shift_partitions(spark, tables_dir, as_of=L.DEFAULT_AS_OF):
+def _bounds_of(spark, tables_dir, as_of):
     day = spark.range(1).select(F.to_date(ntz(as_of)).alias("day"))
-    bounds = H.shift_bounds(holidays(spark, tables_dir), day)
-    return L.shift_partitions(merge_order_feeds(spark, tables_dir), bounds, as_of)
+    return H.shift_bounds(holidays(spark, tables_dir), day)
+
+
+def shift_partitions(spark, tables_dir, as_of=L.DEFAULT_AS_OF):
+    return L.shift_partitions(merge_order_feeds(spark, tables_dir), _bounds_of(spark, tables_dir, as_of), as_of)
+
+
+def live_shift_report(spark: SparkSession, tables_dir: str, as_of=L.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """What the current shift sells by category against the previous shift; writes that and both shifts' KPIs."""
+    feed = L.merge_order_feeds(store_order_lines(spark, tables_dir), as_of)
+    flagged = cut_lineage(L.flag_shifts(feed, _bounds_of(spark, tables_dir, as_of)).where("active or previous"))
+    by_category, kpis = L.compare_shifts(flagged)
+    root = out_dir or fresh_output(spark, "live_shift_report")
+    write_table(kpis, spark, "kpis", f"{root}/kpis")
+    return write_table(by_category, spark, "categories", f"{root}/categories")
+
+
+def status_flow(spark, tables_dir):
+    """How long orders stay in each status, and which follows."""
+    return L.status_flow(read_table(spark, tables_dir, "store_orders"))
 
 
 def shift_history(spark, tables_dir):
@@ -216,3 +235,30 @@ SHIFT_HISTORY_SQL = (
     "sum(l.quantity) AS items, sum(l.amount) AS revenue "
     "FROM l JOIN cal c ON c.day = l.d0 JOIN starts st ON st.shift_day = c.shift_day GROUP BY c.shift_day, st.first_day"
 )
+
+# Reference SQL: what the shift at 2026-04-30 20:00 sells by category against the previous one.
+LIVE_SHIFT_REPORT_SQL = (
+    "WITH fl AS (" + SHIFT_PARTITIONS_SQL + "), sl AS (" + sales_lines_sql(
+        "SELECT fe.order_id * 1000 + fe.item_pos AS line_seq, fe.order_id, fe.order_ts, fe.status, customer_name, phone, NULL AS address, NULL AS city, "
+        "NULL AS state, item_name, sku, coalesce(unit_price, 0) AS unit_price, coalesce(quantity, 0) AS quantity, order_total, payment_method, "
+        "NULL AS trx_id FROM (" + MERGE_ORDER_FEEDS_SQL + ") fe") + ") "
+    "SELECT category, sub_category, coalesce(sum(quantity) FILTER (WHERE active), 0) AS quantity, coalesce(sum(amount) FILTER (WHERE active), 0) AS amount, "
+    "coalesce(sum(quantity) FILTER (WHERE previous), 0) AS prev_quantity, coalesce(sum(amount) FILTER (WHERE previous), 0) AS prev_amount "
+    "FROM sl JOIN fl ON sl.line_seq = fl.order_id * 1000 + fl.item_pos WHERE active OR previous GROUP BY category, sub_category"
+)
+
+# Reference SQL: stays of orders in each status, by the status that follows.
+STATUS_FLOW_SQL = r"""
+WITH p AS (SELECT DISTINCT id, polled_at, status FROM store_orders),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at, status::BLOB)
+    - row_number() OVER (PARTITION BY id, status ORDER BY polled_at) AS run FROM p
+),
+s AS (SELECT id, status, min(polled_at) AS since FROM g GROUP BY id, status, run),
+n AS (
+  SELECT id, status, lead(status) OVER w AS next_status, epoch_us(lead(since) OVER w) - epoch_us(since) AS us
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY since, status::BLOB)
+)
+SELECT status, next_status, count(*) AS stays, count(DISTINCT id) AS orders, median(us / 3.6e9) AS median_hours, max(us / 3.6e9) AS longest_hours
+FROM n GROUP BY status, next_status
+"""

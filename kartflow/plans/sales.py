@@ -264,7 +264,11 @@ def _reference_sql(name: str) -> str:
 
 
 # Reference SQL: sales lines (classification, split names, amount).
-SALES_LINES_SQL = _reference_sql("sales_reference.sql").replace("__ORDER_LINES__", ORDER_LINES_SQL)
+def sales_lines_sql(order_lines_sql: str) -> str:
+    return _reference_sql("sales_reference.sql").replace("__ORDER_LINES__", order_lines_sql)
+
+
+SALES_LINES_SQL = sales_lines_sql(ORDER_LINES_SQL)
 
 # Reference SQL: quantity and amount by category and sub-category.
 CATEGORY_SUMMARY_SQL = (
