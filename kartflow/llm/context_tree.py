@@ -33,7 +33,10 @@ GRAMS_AT_ONCE = 1 << 18
 #: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
 WORDS_AT_ONCE = 300_000
 GRAMS_COUNTED = 1 << 21
-GRAMS_WAITING = 1 << 21
+GRAMS_WAITING = 1 << 20
+#: Rows that a task hands to Spark at a time, and bytes of text or grams that it gets at a time.
+ROWS_AT_ONCE = 1 << 17
+BATCH_SIZE = "2m"
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
@@ -101,8 +104,10 @@ def count_corpus(documents: DataFrame, training: Column, text_col: str = "text")
     names = ["word", "gram", "n_train", "n_all"]
 
     def rows(values: pa.Array, kind: str, n: np.ndarray, is_training: int) -> Iterator[pa.RecordBatch]:
-        columns = {"word": pa.nulls(len(n), pa.string()), "gram": pa.nulls(len(n), pa.int64()), "n_train": pa.array(n * is_training), "n_all": pa.array(n)}
-        yield from pa.table(columns | {kind: values}).select(names).to_batches(max_chunksize=1 << 18)
+        for at in range(0, len(n), ROWS_AT_ONCE):
+            some = n[at: at + ROWS_AT_ONCE]
+            columns = {"word": pa.nulls(len(some), pa.string()), "gram": pa.nulls(len(some), pa.int64()), "n_train": some * is_training, "n_all": some}
+            yield pa.RecordBatch.from_pydict(columns | {kind: values.slice(at, ROWS_AT_ONCE)}).select(names)
 
     def word_rows(counts: Counter, is_training: int) -> Iterator[pa.RecordBatch]:
         words = pa.array((w.decode("utf-8", "replace") for w in counts), pa.string())
@@ -289,7 +294,7 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     document and joined with the rest of the model.
     """
     spark = documents.sparkSession
-    limit_batches(spark)
+    limit_batches(spark, BATCH_SIZE)
     counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
     words = counts.where("word is not null").select("word", "n_train", "n_all")
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
