@@ -31,12 +31,14 @@ NEAR = 3
 #: Grams that a task weights at a time, or one group of them if it is larger.
 GRAMS_AT_ONCE = 1 << 18
 #: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
-WORDS_AT_ONCE = 300_000
-GRAMS_COUNTED = 1 << 21
-GRAMS_WAITING = 1 << 20
+WORDS_AT_ONCE = 150_000
+GRAMS_COUNTED = 1 << 20
+GRAMS_WAITING = 1 << 19
 #: Rows that a task hands to Spark at a time, and bytes of text or grams that it gets at a time.
-ROWS_AT_ONCE = 1 << 17
+ROWS_AT_ONCE = 1 << 16
 BATCH_SIZE = "2m"
+#: Bytes of text whose grams a task looks up together.
+TEXTS_SCORED = 1 << 19
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
@@ -354,7 +356,7 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
 
     entries = documents.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"), F.octet_length(text_bytes(text_col)).alias("n_bytes"),
-        texts_function(pa.list_(ENTRY), start)(text_bytes(text_col)).alias("entries"),
+        texts_function(pa.list_(ENTRY), start, TEXTS_SCORED)(text_bytes(text_col)).alias("entries"),
     ).select("doc_id", "text_hash", "n_bytes", F.inline("entries"))
     # no word holds a line break, so these keys of the documents' own sums meet nothing
     own = F.concat(F.lit("\nown "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text_hash").cast("string"))

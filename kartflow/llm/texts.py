@@ -67,8 +67,9 @@ def text_function(result: pa.DataType, start: Callable[[], Callable[[bytes], obj
     return texts_function(result, start_many)
 
 
-def texts_function(result: pa.DataType, start: Callable[[], Callable[[list[bytes]], list]]) -> Callable[[Column], Column]:
-    """As ``text_function``, for functions that gain from seeing some texts together: a list of them at a time."""
+def texts_function(result: pa.DataType, start: Callable[[], Callable[[list[bytes]], list]],
+                   at_once: int = TEXTS_AT_ONCE) -> Callable[[Column], Column]:
+    """As ``text_function``, for functions that gain from seeing some texts together: a list of ``at_once`` bytes or one longer text at a time."""
 
     @F.arrow_udf(from_arrow_type(result))
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,7 +79,7 @@ def texts_function(result: pa.DataType, start: Callable[[], Callable[[list[bytes
             for text in array:
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
-                if size > TEXTS_AT_ONCE:
+                if size > at_once:
                     parts.append(pa.array(of_texts(texts), result))
                     texts, size = [], 0
             parts.append(pa.array(of_texts(texts), result))
