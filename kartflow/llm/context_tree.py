@@ -14,14 +14,16 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kartflow.llm.texts import limit_batches, text_bytes, texts_function
+from kartflow.llm.texts import limit_batches, text_bytes
 from kartflow.sources.sinks import write_table
 
 #: On 170 MB of text, unseen texts take 6 % fewer bits with 6 bytes than with 4, and 2 % fewer than with 5; a 7th
@@ -37,8 +39,12 @@ GRAMS_WAITING = 1 << 19
 #: Rows that a task hands to Spark at a time, and bytes of text or grams that it gets at a time.
 ROWS_AT_ONCE = 1 << 16
 BATCH_SIZE = "2m"
-#: Bytes of text whose grams a task looks up together.
-TEXTS_SCORED = 1 << 19
+#: Parts of the gram counts for each shuffle partition, and how many of them a task hands on at a time.
+PARTS_PER_PARTITION = 8
+PARTS_AT_ONCE = 128
+#: Bytes of text, and texts, whose grams a task looks up together.
+BYTES_SCORED = 1 << 19
+TEXTS_SCORED = 256
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
@@ -46,8 +52,9 @@ FREQUENT = 1 << 21
 FREQUENT_WORDS = 1 << 18
 #: A word's pseudo-count in the unigram baseline.
 SMOOTHING = 0.1
-ENTRY = pa.struct([("key", pa.string()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                   ("base", pa.float64()), ("score", pa.float64())])
+#: Stands for the word in the keys of grams: no word holds a line break.
+NO_WORD = "\n"
+FOUND = "word string, gram long, n long, n_tokens long, n_known long, base double, score double"
 
 
 def byte_grams(text: bytes) -> np.ndarray:
@@ -97,29 +104,52 @@ class GramCounts:
         self.grams, self.n = (np.insert(old, place[~known], added[~known]) for old, added in ((self.grams, new), (self.n, n)))
 
 
+def _in_order(grams: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct grams in order, and the sums of their counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = _starts(grams)
+    return [grams[first], *(np.add.reduceat(n[order], first) for n in counts)]
+
+
+def _in_slices(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (table.slice(at, ROWS_AT_ONCE) for at in range(0, table.num_rows, ROWS_AT_ONCE))
+
+
 def count_corpus(documents: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
     """Counts of all words (``word`` set; the empty word is a text's end) and byte grams (``gram`` set) of the corpus.
 
     ``n_train`` counts the rows where ``training`` is true, ``n_all`` every row.
-    """
-
-    names = ["word", "gram", "n_train", "n_all"]
+    A gram has one row; a word has partial sums in several rows.
 
-    def rows(values: pa.Array, kind: str, n: np.ndarray, is_training: int) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(n), ROWS_AT_ONCE):
-            some = n[at: at + ROWS_AT_ONCE]
-            columns = {"word": pa.nulls(len(some), pa.string()), "gram": pa.nulls(len(some), pa.int64()), "n_train": some * is_training, "n_all": some}
-            yield pa.RecordBatch.from_pydict(columns | {kind: values.slice(at, ROWS_AT_ONCE)}).select(names)
+    Tasks hand grams on as packed arrays, dealt by hash into several parts for each shuffle
+    partition; so Spark moves few rows, and a task adds up one part at a time.
+    """
+    n_parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = ["word", "part", "training", "n", "grams", "counts"]
+    summed = ["word", "gram", "n_train", "n_all"]
 
-    def word_rows(counts: Counter, is_training: int) -> Iterator[pa.RecordBatch]:
+    def word_rows(counts: Counter, is_training: bool) -> Iterator[pa.RecordBatch]:
+        size = len(counts)
         words = pa.array((w.decode("utf-8", "replace") for w in counts), pa.string())
-        yield from rows(words, "word", np.fromiter(counts.values(), np.int64, len(counts)), is_training)
+        yield from _in_slices(pa.RecordBatch.from_arrays(
+            [words, pa.nulls(size, pa.int32()), pa.repeat(is_training, size), pa.array(counts.values(), pa.int64()),
+             pa.nulls(size, pa.binary()), pa.nulls(size, pa.binary())], names=packed))
         counts.clear()
 
-    def gram_rows(counts: GramCounts, is_training: int) -> Iterator[pa.RecordBatch]:
+    def gram_rows(counts: GramCounts, is_training: bool) -> Iterator[pa.RecordBatch]:
         counts.add_waiting()
-        yield from rows(pa.array(counts.grams), "gram", counts.n, is_training)
+        part = ((counts.grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
+        order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=n_parts))
+        grams, n = counts.grams[order], counts.n[order]
         counts.clear()
+        for at in range(0, n_parts, PARTS_AT_ONCE):
+            pieces = [(i, slice(ends[i - 1] if i else 0, ends[i])) for i in range(at, min(at + PARTS_AT_ONCE, n_parts))]
+            pieces = [(i, piece) for i, piece in pieces if piece.start < piece.stop]
+            size = len(pieces)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(size, pa.string()), pa.array([i for i, _ in pieces], pa.int32()), pa.repeat(is_training, size), pa.nulls(size, pa.int64()),
+                 *(pa.array([x[piece].tobytes() for _, piece in pieces], pa.binary()) for x in (grams, n))], names=packed)
 
     def count(batches):
         words, grams = [Counter(), Counter()], [GramCounts(), GramCounts()]
@@ -133,13 +163,38 @@ def count_corpus(documents: DataFrame, training: Column, text_col: str = "text")
                     yield from word_rows(words[is_training], is_training)
                 if len(grams[is_training].grams) > GRAMS_COUNTED:
                     yield from gram_rows(grams[is_training], is_training)
-        for is_training in (0, 1):
+        for is_training in (False, True):
             yield from word_rows(words[is_training], is_training)
             yield from gram_rows(grams[is_training], is_training)
 
-    counted = documents.select(text_bytes(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        count, "word string, gram long, n_train long, n_all long")
-    return counted.groupBy("word", "gram").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))
+    def part_rows(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        if waiting:
+            grams, n_train, n_all = _in_order(*map(np.concatenate, zip(*waiting)))
+            yield from _in_slices(pa.RecordBatch.from_arrays(
+                [pa.nulls(len(grams), pa.string()), pa.array(grams), pa.array(n_train), pa.array(n_all)], names=summed))
+
+    def add_up(batches):
+        current, waiting, size = None, [], 0
+        for batch in batches:
+            words = batch.filter(batch.column("part").is_null())
+            n = words.column("n").to_numpy(zero_copy_only=False).astype(np.int64)
+            n_train = n * words.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([words.column("word"), pa.nulls(len(n), pa.int64()), pa.array(n_train), pa.array(n)], names=summed)
+            parts = batch.filter(batch.column("part").is_valid())
+            for part, is_training, grams, counts in zip(*(parts.column(name).to_pylist() for name in ("part", "training", "grams", "counts"))):
+                if part != current:
+                    yield from part_rows(waiting)
+                    current, waiting, size = part, [], 0
+                n = np.frombuffer(counts, np.int64)
+                waiting.append((np.frombuffer(grams, np.int64), n * is_training, n))
+                size += len(n)
+                if size > GRAMS_COUNTED:
+                    waiting, size = [tuple(_in_order(*map(np.concatenate, zip(*waiting))))], 0
+        yield from part_rows(waiting)
+
+    return documents.select(text_bytes(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
+        count, "word string, part int, training boolean, n long, grams binary, counts binary",
+    ).repartition("part", "word").sortWithinPartitions("part").mapInArrow(add_up, "word string, gram long, n_train long, n_all long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -298,7 +353,8 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     spark = documents.sparkSession
     limit_batches(spark, BATCH_SIZE)
     counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
-    words = counts.where("word is not null").select("word", "n_train", "n_all")
+    words = write_table(counts.where("word is not null").groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")),
+                        spark, "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
     spread = total + SMOOTHING * (distinct + 1)
     grams = counts.where("gram is not null").select("gram", "n_train", "n_all")
@@ -307,68 +363,82 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     top_words, rare_words = _by_frequency(words, min(frequent, FREQUENT_WORDS))
     top_grams, rare_grams = _by_frequency(scores, frequent)
     top_words, top_grams = top_words.select("word", "n_train").toArrow(), top_grams.select("gram", "score").toArrow()
+    base_of = lambda n_train: math.log10((n_train + SMOOTHING) / spread)
     known_words = spark.sparkContext.broadcast({
-        w.encode(): n for w, n in zip(top_words["word"].to_pylist(), top_words["n_train"].to_pylist())})
+        w.encode(): base_of(n) for w, n in zip(top_words["word"].to_pylist(), top_words["n_train"].to_pylist())})
     top_grams = top_grams.sort_by("gram")
     known_grams = spark.sparkContext.broadcast((top_grams["gram"].to_numpy(), top_grams["score"].to_numpy()))
-
-    def start():
+    unseen = base_of(0)
+
+    def look_up_words(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[int, str, int]]]:
+        """Each text's tokens, known tokens and base score, and its words that are not in memory."""
+        totals, rare = np.zeros((3, len(texts))), []
+        for i, text in enumerate(texts):
+            tokens = [*text.lower().split(), b""]
+            base = np.array(list(map(known_words.value.get, tokens)), float)
+            missed = np.isnan(base)
+            if missed.any():
+                rare += ((i, word.decode("utf-8", "replace"), n) for word, n in Counter(compress(tokens, missed)).items())
+                base = base[~missed]
+            totals[:, i] = len(tokens), np.count_nonzero(base > unseen), base.sum()
+        return totals, rare
+
+    def look_up_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's score, and its grams that are not in memory: the text's number, the gram and its count."""
         grams, gram_scores = known_grams.value
-
-        def of_words(text: bytes) -> tuple[tuple, list]:
-            tokens = Counter(text.lower().split())
-            tokens[b""] = 1
-            base, known, rare = 0.0, 0, []
-            for word, n in tokens.items():
-                in_training = known_words.value.get(word)
-                if in_training is None:
-                    rare.append((word.decode("utf-8", "replace"), n, 0, 0, 0.0, 0.0))
-                else:
-                    base += n * math.log10((in_training + SMOOTHING) / spread)
-                    known += n * (in_training > 0)
-            return (sum(tokens.values()), known, base), rare
-
-        def of_texts(texts: list[bytes]) -> list[list[tuple]]:
-            rows = []
-            for at in range(0, len(texts), 256):
-                some = texts[at: at + 256]
-                words = [of_words(text) for text in some]
-                # a text's number in the last byte: once sorted, each gram is looked up once for all the texts
-                keys = np.concatenate([byte_grams(text).view(np.uint64) << np.uint64(8) | np.uint64(i) for i, text in enumerate(some)])
-                keys.sort()
-                text_no, keys = (keys & np.uint64(255)).astype(np.int64), (keys >> np.uint64(8)).view(np.int64)
-                first = _starts(keys)
-                distinct, n = keys[first], np.diff(first, append=len(keys))
-                place = np.minimum(np.searchsorted(grams, distinct), max(0, len(grams) - 1))
-                found = grams[place] == distinct if len(grams) else np.zeros(len(distinct), bool)
-                each = np.zeros(len(distinct))
-                each[found] = gram_scores[place[found]]
-                sums = np.bincount(text_no, np.repeat(each, n), len(some))
-                missed = np.repeat(~found, n)
-                pairs = keys[missed] << 8 | text_no[missed]
-                first = _starts(pairs)
-                for pair, count in zip(pairs[first].view(np.uint64).tolist(), np.diff(first, append=len(pairs)).tolist()):
-                    words[pair & 255][1].append((f"\n{pair >> 8}", count, 0, 0, 0.0, 0.0))
-                rows += [[(None, 1, *totals, float(score)), *rare] for (totals, rare), score in zip(words, sums)]
-            return rows
-
-        return of_texts
-
-    entries = documents.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"), F.octet_length(text_bytes(text_col)).alias("n_bytes"),
-        texts_function(pa.list_(ENTRY), start, TEXTS_SCORED)(text_bytes(text_col)).alias("entries"),
-    ).select("doc_id", "text_hash", "n_bytes", F.inline("entries"))
-    # no word holds a line break, so these keys of the documents' own sums meet nothing
-    own = F.concat(F.lit("\nown "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text_hash").cast("string"))
-    model = rare_words.select(F.col("word").alias("key"), F.log10((F.col("n_train") + SMOOTHING) / spread).alias("each_base"),
-                         (F.col("n_train") > 0).cast("long").alias("each_known"), F.lit(0.0).alias("each_score")).unionByName(
-        rare_grams.select(F.concat(F.lit("\n"), F.col("gram").cast("string")).alias("key"), F.lit(0.0).alias("each_base"),
-                      F.lit(0).cast("long").alias("each_known"), F.col("score").alias("each_score")))
-    joined = entries.withColumn("is_own", F.col("key").isNull().cast("long")).withColumn("key", F.coalesce("key", own)).join(model, "key", "left")
-    n, each = F.col("n") * (1 - F.col("is_own")), lambda c: F.coalesce(c, F.lit(0))
-    sums = joined.groupBy("doc_id", "text_hash", "n_bytes").agg(
-        F.sum("is_own").alias("copies"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + n * each("each_known")).alias("n_known"),
-        F.sum(F.col("base") + n * each("each_base")).alias("base_score"), F.sum(F.col("score") + n * each("each_score")).alias("score"))
+        # a text's number in the last byte: once sorted, each gram is looked up once for all the texts
+        keys = np.concatenate([byte_grams(text).view(np.uint64) << np.uint64(8) | np.uint64(i) for i, text in enumerate(texts)])
+        keys.sort()
+        text_no, keys = (keys & np.uint64(255)).astype(np.int64), (keys >> np.uint64(8)).view(np.int64)
+        first = _starts(keys)
+        distinct, n = keys[first], np.diff(first, append=len(keys))
+        place = np.minimum(np.searchsorted(grams, distinct), max(0, len(grams) - 1))
+        found = grams[place] == distinct if len(grams) else np.zeros(len(distinct), bool)
+        each = np.zeros(len(distinct))
+        each[found] = gram_scores[place[found]]
+        sums = np.bincount(text_no, np.repeat(each, n), len(texts))
+        missed = np.repeat(~found, n)
+        keys, text_no = keys[missed], text_no[missed]
+        first = _starts(keys << 8 | text_no)
+        return sums, text_no[first], keys[first], np.diff(first, append=len(keys))
+
+    def look_up(batches):
+        for batch in batches:
+            ids, at, waiting, size = batch.select(["doc_id", "text_hash", "n_bytes"]), 0, [], 0
+            for i, scalar in enumerate(batch.column("text"), 1):
+                waiting.append(scalar.as_py())
+                size += len(waiting[-1])
+                if size < BYTES_SCORED and len(waiting) < TEXTS_SCORED and i < batch.num_rows:
+                    continue
+                (n_tokens, n_known, base), rare = look_up_words(waiting)
+                score, gram_text, grams, n_grams = look_up_grams(waiting)
+                own, others = len(waiting), len(rare) + len(grams)
+                text_no, words, n_words = zip(*rare) if rare else ((), (), ())
+                rows = ids.take(pa.array(at + np.concatenate([np.arange(own), np.array(text_no, np.int64), gram_text])))
+                yield from _in_slices(pa.RecordBatch.from_arrays([
+                    *rows.columns,
+                    pa.concat_arrays([pa.nulls(own, pa.string()), pa.array(words, pa.string()), pa.repeat(NO_WORD, len(grams))]),
+                    pa.concat_arrays([pa.nulls(own + len(rare), pa.int64()), pa.array(grams)]),
+                    pa.array(np.concatenate([np.zeros(own, np.int64), np.array(n_words, np.int64), n_grams])),
+                    *(pa.array(np.append(x, np.zeros(others)).astype(kind)) for x, kind in (
+                        (n_tokens, np.int64), (n_known, np.int64), (base, np.float64), (score, np.float64)))],
+                    names=[*rows.schema.names, *(field.split()[0] for field in FOUND.split(", "))]))
+                at, waiting, size = i, [], 0
+
+    texts = documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"),
+                             F.octet_length(text_bytes(text_col)).alias("n_bytes"), text_bytes(text_col).alias("text"))
+    # a text's own sums have no word and meet nothing
+    own_key = F.when(F.col("word").isNull(), F.xxhash64("doc_id", "text_hash"))
+    found = texts.mapInArrow(look_up, StructType([*texts.schema.fields[:3], *StructType.fromDDL(FOUND)])).withColumn(
+        "key", F.coalesce("gram", own_key, F.xxhash64("word")))
+    model = rare_words.select(F.xxhash64("word").alias("key"), "word", F.log10((F.col("n_train") + SMOOTHING) / spread).alias("each_base"),
+                              (F.col("n_train") > 0).cast("long").alias("each_known"), F.lit(0.0).alias("each_score")).unionByName(
+        rare_grams.select(F.col("gram").alias("key"), F.lit(NO_WORD).alias("word"), F.lit(0.0).alias("each_base"),
+                          F.lit(0).cast("long").alias("each_known"), F.col("score").alias("each_score")))
+    each = lambda c: F.col("n") * F.coalesce(c, F.lit(0))
+    sums = found.join(model, ["key", "word"], "left").groupBy("doc_id", "text_hash", "n_bytes").agg(
+        F.count_if(F.col("word").isNull()).alias("copies"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + each("each_known")).alias("n_known"),
+        F.sum(F.col("base") + each("each_base")).alias("base_score"), F.sum(F.col("score") + each("each_score")).alias("score"))
     # rows that repeat id and text were summed together; each of them gets its own row again
     share = lambda c: F.col(c) / F.col("copies")
     return sums.select(
