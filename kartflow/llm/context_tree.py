@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import compress
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,11 @@ GRAMS_AT_ONCE = 1 << 18
 #: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
 WORDS_AT_ONCE = 150_000
 GRAMS_COUNTED = 1 << 20
-GRAMS_WAITING = 1 << 19
+GRAMS_WAITING = 1 << 20
 #: Rows that a task hands to Spark at a time, and bytes of text or grams that it gets at a time.
 ROWS_AT_ONCE = 1 << 16
 BATCH_SIZE = "2m"
-#: Parts of the gram counts for each shuffle partition, and how many of them a task hands on at a time.
+#: Parts of the counts for each shuffle partition, and how many of them a task hands on at a time.
 PARTS_PER_PARTITION = 8
 PARTS_AT_ONCE = 128
 #: Bytes of text, and texts, whose grams a task looks up together.
@@ -116,40 +117,51 @@ def _in_slices(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (table.slice(at, ROWS_AT_ONCE) for at in range(0, table.num_rows, ROWS_AT_ONCE))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next ones: alike bytes side by side compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def count_corpus(documents: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
     """Counts of all words (``word`` set; the empty word is a text's end) and byte grams (``gram`` set) of the corpus.
 
     ``n_train`` counts the rows where ``training`` is true, ``n_all`` every row.
-    A gram has one row; a word has partial sums in several rows.
 
-    Tasks hand grams on as packed arrays, dealt by hash into several parts for each shuffle
+    Tasks hand counts on as packed arrays, dealt by hash into several parts for each shuffle
     partition; so Spark moves few rows, and a task adds up one part at a time.
     """
     n_parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = ["word", "part", "training", "n", "grams", "counts"]
-    summed = ["word", "gram", "n_train", "n_all"]
+    packed, summed = ["part", "training", "words", "grams", "counts"], ["word", "gram", "n_train", "n_all"]
+
+    def packed_rows(hashes: np.ndarray, n: np.ndarray, is_training: bool, **values) -> Iterator[pa.RecordBatch]:
+        """``values`` has, for ``words`` or ``grams``, a function that packs those at the given places."""
+        part = (hashes % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
+        order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=n_parts)).tolist()
+        filled = [(i, order[start:end]) for i, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
+        for at in range(0, len(filled), PARTS_AT_ONCE):
+            some = filled[at: at + PARTS_AT_ONCE]
+            columns = {"part": pa.array([i for i, _ in some], pa.int32()), "training": pa.repeat(is_training, len(some)),
+                       "words": pa.nulls(len(some), pa.binary()), "grams": pa.nulls(len(some), pa.binary()),
+                       "counts": pa.array([_pack(n[places]) for _, places in some], pa.binary())}
+            columns |= {kind: pa.array([pack(places) for _, places in some], pa.binary()) for kind, pack in values.items()}
+            yield pa.RecordBatch.from_pydict(columns)
 
     def word_rows(counts: Counter, is_training: bool) -> Iterator[pa.RecordBatch]:
-        size = len(counts)
-        words = pa.array((w.decode("utf-8", "replace") for w in counts), pa.string())
-        yield from _in_slices(pa.RecordBatch.from_arrays(
-            [words, pa.nulls(size, pa.int32()), pa.repeat(is_training, size), pa.array(counts.values(), pa.int64()),
-             pa.nulls(size, pa.binary()), pa.nulls(size, pa.binary())], names=packed))
+        words, n = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
         counts.clear()
+        yield from packed_rows(np.fromiter(map(crc32, words), np.uint64, len(words)), n, is_training,
+                               words=lambda places: b"\n".join(map(words.__getitem__, places.tolist())))
 
     def gram_rows(counts: GramCounts, is_training: bool) -> Iterator[pa.RecordBatch]:
         counts.add_waiting()
-        part = ((counts.grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
-        order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=n_parts))
-        grams, n = counts.grams[order], counts.n[order]
+        grams, n = counts.grams, counts.n
         counts.clear()
-        for at in range(0, n_parts, PARTS_AT_ONCE):
-            pieces = [(i, slice(ends[i - 1] if i else 0, ends[i])) for i in range(at, min(at + PARTS_AT_ONCE, n_parts))]
-            pieces = [(i, piece) for i, piece in pieces if piece.start < piece.stop]
-            size = len(pieces)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(size, pa.string()), pa.array([i for i, _ in pieces], pa.int32()), pa.repeat(is_training, size), pa.nulls(size, pa.int64()),
-                 *(pa.array([x[piece].tobytes() for _, piece in pieces], pa.binary()) for x in (grams, n))], names=packed)
+        yield from packed_rows(grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32), n, is_training,
+                               grams=lambda places: _pack(grams[places]))
 
     def count(batches):
         words, grams = [Counter(), Counter()], [GramCounts(), GramCounts()]
@@ -167,34 +179,39 @@ def count_corpus(documents: DataFrame, training: Column, text_col: str = "text")
             yield from word_rows(words[is_training], is_training)
             yield from gram_rows(grams[is_training], is_training)
 
-    def part_rows(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    def part_rows(words: list[Counter], waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        if words[True] or words[False]:
+            distinct = list(words[True] | words[False])
+            n_train, others = (np.fromiter(map(counts.__getitem__, distinct), np.int64, len(distinct)) for counts in (words[True], words[False]))
+            yield from _in_slices(pa.RecordBatch.from_arrays(
+                [pa.array((w.decode("utf-8", "replace") for w in distinct), pa.string()), pa.nulls(len(distinct), pa.int64()),
+                 pa.array(n_train), pa.array(n_train + others)], names=summed))
         if waiting:
             grams, n_train, n_all = _in_order(*map(np.concatenate, zip(*waiting)))
             yield from _in_slices(pa.RecordBatch.from_arrays(
                 [pa.nulls(len(grams), pa.string()), pa.array(grams), pa.array(n_train), pa.array(n_all)], names=summed))
 
     def add_up(batches):
-        current, waiting, size = None, [], 0
+        current, words, waiting, size = None, [Counter(), Counter()], [], 0
         for batch in batches:
-            words = batch.filter(batch.column("part").is_null())
-            n = words.column("n").to_numpy(zero_copy_only=False).astype(np.int64)
-            n_train = n * words.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([words.column("word"), pa.nulls(len(n), pa.int64()), pa.array(n_train), pa.array(n)], names=summed)
-            parts = batch.filter(batch.column("part").is_valid())
-            for part, is_training, grams, counts in zip(*(parts.column(name).to_pylist() for name in ("part", "training", "grams", "counts"))):
+            for part, is_training, some_words, grams, counts in zip(*(batch.column(name).to_pylist() for name in packed)):
                 if part != current:
-                    yield from part_rows(waiting)
-                    current, waiting, size = part, [], 0
-                n = np.frombuffer(counts, np.int64)
-                waiting.append((np.frombuffer(grams, np.int64), n * is_training, n))
+                    yield from part_rows(words, waiting)
+                    current, words, waiting, size = part, [Counter(), Counter()], [], 0
+                n = _unpack(counts)
+                if grams is None:
+                    for word, times in zip(some_words.split(b"\n"), n.tolist()):
+                        words[is_training][word] += times
+                    continue
+                waiting.append((_unpack(grams), n * is_training, n))
                 size += len(n)
                 if size > GRAMS_COUNTED:
                     waiting, size = [tuple(_in_order(*map(np.concatenate, zip(*waiting))))], 0
-        yield from part_rows(waiting)
+        yield from part_rows(words, waiting)
 
     return documents.select(text_bytes(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        count, "word string, part int, training boolean, n long, grams binary, counts binary",
-    ).repartition("part", "word").sortWithinPartitions("part").mapInArrow(add_up, "word string, gram long, n_train long, n_all long")
+        count, "part int, training boolean, words binary, grams binary, counts binary",
+    ).repartition("part").sortWithinPartitions("part").mapInArrow(add_up, "word string, gram long, n_train long, n_all long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -353,8 +370,7 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
     spark = documents.sparkSession
     limit_batches(spark, BATCH_SIZE)
     counts = write_table(count_corpus(documents, training, text_col), spark, "corpus-counts")
-    words = write_table(counts.where("word is not null").groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")),
-                        spark, "word-counts")
+    words = counts.where("word is not null").select("word", "n_train", "n_all")
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count(F.when(F.col("n_train") > 0, 1))).first()
     spread = total + SMOOTHING * (distinct + 1)
     grams = counts.where("gram is not null").select("gram", "n_train", "n_all")
