@@ -34,9 +34,9 @@ NEAR = 3
 #: Grams that a task weights at a time, or one group of them if it is larger.
 GRAMS_AT_ONCE = 1 << 18
 #: Distinct words and grams that a task counts before it hands them on, and grams that it sorts at a time.
-WORDS_AT_ONCE = 150_000
-GRAMS_COUNTED = 1 << 20
-GRAMS_WAITING = 1 << 20
+WORDS_AT_ONCE = 500_000
+GRAMS_COUNTED = 1 << 21
+GRAMS_WAITING = 1 << 21
 #: Rows that a task hands to Spark at a time, and bytes of text or grams that it gets at a time.
 ROWS_AT_ONCE = 1 << 16
 BATCH_SIZE = "2m"
@@ -49,7 +49,7 @@ TEXTS_SCORED = 256
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
-FREQUENT = 1 << 21
+FREQUENT = 1 << 22
 FREQUENT_WORDS = 1 << 18
 #: A word's pseudo-count in the unigram baseline.
 SMOOTHING = 0.1
