@@ -49,7 +49,7 @@ TEXTS_SCORED = 256
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
 #: Grams, and words, that every task gets in memory: the most frequent ones; the others are joined.
-FREQUENT = 1 << 22
+FREQUENT = 1 << 21
 FREQUENT_WORDS = 1 << 18
 #: A word's pseudo-count in the unigram baseline.
 SMOOTHING = 0.1
