@@ -26,6 +26,26 @@ def test_dispatch_greedy_example(spark):
     assert out == {1: "L2", 2: "L2", 3: "L3", 4: I.NO_STOCK_LOCATION, 5: I.NO_ORDER_LOCATION}
 
 
+def test_dispatch_equals_choosing_place_by_place(spark):
+    rng = random.Random(5)
+    places = [(p, f"L{p}") for p in range(4)]
+    orders = {o: [sorted(rng.sample(places, rng.randint(0, 4))) for _ in range(rng.randint(1, 6))] for o in range(150)}
+    rows, want = [], {}
+    for order, covers in orders.items():
+        still_open = dict(enumerate(covers, len(rows)))
+        for seq, cover in still_open.items():
+            rows.append((seq, order, cover or None))
+            want[seq] = I.NO_STOCK_LOCATION
+        while any(still_open.values()):
+            best = min(places, key=lambda p: (-sum(p in c for c in still_open.values()), p))
+            for seq in [s for s, c in still_open.items() if best in c]:
+                want[seq] = best[1]
+                del still_open[seq]
+    df = spark.createDataFrame(rows, "line_seq bigint, order_id bigint, places array<struct<priority:int,location:string>>")
+    out = I.dispatch_lines(df.select("line_seq", "order_id"), df.where("places is not null").select("line_seq", "places"))
+    assert {r["line_seq"]: r["dispatch_from"] for r in out.collect()} == want
+
+
 def test_single_location_covering_order_wins_by_priority(spark):
     lines = spark.createDataFrame([_line(1, 9, "a"), _line(2, 9, "b")], LINE_SCHEMA)
     status = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "line_seq bigint, item_key string, requested bigint")
