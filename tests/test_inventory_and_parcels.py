@@ -46,6 +46,17 @@ def test_dispatch_equals_choosing_place_by_place(spark):
     assert {r["line_seq"]: r["dispatch_from"] for r in out.collect()} == want
 
 
+def test_lines_meet_their_stock_before_becoming_a_row_per_location(spark, capsys):
+    matched = spark.createDataFrame([(1, "a"), (2, None), (3, "gone")], "line_seq bigint, item_key string")
+    stock = spark.createDataFrame([("a", "L1", 5), ("a", "L9", 7)], "item_key string, location string, qty bigint")
+    locations = spark.createDataFrame([("L1", 1), ("L2", 2)], "location string, priority int")
+    out = I.attach_location_stock(matched, stock, locations)
+    assert sorted(map(tuple, out.collect())) == [(1, "L1", 1, 5), (1, "L2", 2, 0), (2, "L1", 1, 0), (2, "L2", 2, 0), (3, "L1", 1, 0), (3, "L2", 2, 0)]
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Join")  # the plan lists later steps first
+
+
 def test_single_location_covering_order_wins_by_priority(spark):
     lines = spark.createDataFrame([_line(1, 9, "a"), _line(2, 9, "b")], LINE_SCHEMA)
     status = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "line_seq bigint, item_key string, requested bigint")
