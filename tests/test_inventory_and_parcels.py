@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kartflow.operators import inventory as I
 from kartflow.operators import parcels as P
+from kartflow.plans.inventory import fulfillment_status
 from tests.test_sales_and_baskets import LINE_SCHEMA, _line
 
 
@@ -57,6 +58,12 @@ def test_lines_meet_their_stock_before_becoming_a_row_per_location(spark, capsys
     assert plan.index("Generate explode") < plan.index("Join")  # the plan lists later steps first
 
 
+def test_fulfilment_reads_the_exports_once(spark, tables_dir):
+    status = fulfillment_status(spark, tables_dir)
+    assert status.count() > 0
+    assert not [f for f in status.inputFiles() if "order_export_lines" in f]  # the lines were ingested and kept before
+
+
 def test_single_location_covering_order_wins_by_priority(spark):
     lines = spark.createDataFrame([_line(1, 9, "a"), _line(2, 9, "b")], LINE_SCHEMA)
     status = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "line_seq bigint, item_key string, requested bigint")
